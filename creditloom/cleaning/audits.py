@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from creditloom import schemas
 from creditloom.cleaning.customers import ERROR_CODES, accepted, identify, is_rejected, signal_columns, with_numbers
 from creditloom.cleaning.ledger import known_since, type_ledger
+from creditloom.functions.names import column
 from creditloom.functions.numbers import loose_number, or_zero, strict_number
 from creditloom.labels.rules import is_final
 from creditloom.months import MonthRange
-from creditloom.operators.columns import column, feature_values, with_columns_once
+from creditloom.operators.columns import feature_values, with_columns_once
 from creditloom.operators.quantiles import medians_to_date
 from creditloom.operators.reports import on_grid
 
@@ -30,18 +31,18 @@ def cleaning_impact(attributes: DataFrame, financials: DataFrame, clickstream: D
     return reduce(DataFrame.union, reports)
 
 
-def _impact_on(raw: DataFrame, source: str, names: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
+def _impact_on(raw: DataFrame, source: str, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
     text, number, name = F.col("value"), F.col("number"), F.col("feature")
-    cells = with_columns_once(feature_values(raw, names), {"number": read(text)})
+    cells = with_columns_once(feature_values(raw, names), {"number": read("value")})
     rejected = F.lit(False)
     for checked in {"age", *ERROR_CODES}.intersection(names):
         rejected |= (name == checked) & is_rejected(checked, number)
-    repaired = F.lit(False) if read is strict_number else number.isNotNull() & ~number.eqNullSafe(strict_number(text))
+    as_written = number if read is strict_number else strict_number("value")
     counts = {
         "row_count": F.count("*"),
         "null_rows": F.count_if(text.isNull()),
         "unreadable_rows": F.count_if(text.isNotNull() & number.isNull()),
-        "repaired_rows": F.count_if(repaired),
+        "repaired_rows": F.count_if(number.isNotNull() & ~number.eqNullSafe(as_written)),
         "rejected_rows": F.count_if(rejected),
     }
     report = cells.groupBy(name.alias("column_name")).agg(*(count.alias(label) for label, count in counts.items()))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.functions.dates import month_start, read_date
+from creditloom.functions.names import column
 from creditloom.functions.numbers import duration_in_months, finite, loose_number, strict_number
 from creditloom.functions.text import replace_placeholders, trimmed
 from creditloom.months import MonthRange
 from creditloom.operators.columns import (
-    column,
     normalize_names,
     numeric_columns,
     require_columns,
@@ -47,15 +47,15 @@ KEY_COLUMNS = ("customer_id", "snapshot_date")
 def identify(raw: DataFrame, table: str) -> DataFrame:
     """Normalise the column names, trim ``customer_id`` and read ``snapshot_date`` as a date."""
     rows = require_columns(normalize_names(raw), KEY_COLUMNS, table)
-    customer, day = (F.col(name).cast("string") for name in KEY_COLUMNS)
-    return with_columns_once(rows, {"customer_id": trimmed(customer), "snapshot_date": read_date(day)})
+    keys = {"customer_id": trimmed(F.col("customer_id").cast("string")), "snapshot_date": read_date("snapshot_date")}
+    return with_columns_once(rows, keys)
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
+def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
     """Turn those of the named columns that are present into doubles; text is read with ``read``."""
     typed, present = set(numeric_columns(rows)), set(rows.columns)
     return rows.withColumns(
-        {name: (finite if name in typed else read)(column(name)) for name in names if name in present}
+        {name: (finite if name in typed else read)(name) for name in names if name in present}
     )
 
 
@@ -104,7 +104,7 @@ def clean_financials(raw: DataFrame) -> DataFrame:
         if name in rows.columns
     }
     if "credit_history_age" in rows.columns:
-        texts["credit_history_months"] = duration_in_months(F.col("credit_history_age"))
+        texts["credit_history_months"] = duration_in_months("credit_history_age")
     cleaned = _filled(identify(rows, "financials"), medians).withColumns(texts)
     return _in_order(cleaned, [*schemas.FINANCIALS.names, "credit_history_months"])
 

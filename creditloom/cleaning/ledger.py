@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from creditloom import schemas
 from creditloom.cleaning.customers import with_numbers
 from creditloom.functions.dates import month_start, read_date
+from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
 from creditloom.months import MonthRange
-from creditloom.operators.columns import column, normalize_names, with_absent_as_null, with_columns_once
+from creditloom.operators.columns import normalize_names, with_absent_as_null, with_columns_once
 
 # What a posting says about its loan. Postings of one date are ranked on these columns in turn.
 POSTING_VALUES = ("customer_id", "loan_start_date", *schemas.LEDGER_COUNTERS, *schemas.LEDGER_AMOUNTS)
@@ -30,15 +31,18 @@ def type_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     rows = normalize_names(raw)
     dated_by = posting_date_column(rows.columns) or "snapshot_date"
     rows = with_absent_as_null(rows, schemas.LEDGER)
-    rows = with_columns_once(rows, {"post_date": read_date(column(dated_by).cast("string"))})
+    rows = with_columns_once(rows, {"post_date": read_date(dated_by)})
     typed = {name: F.col(name).try_cast("int") for name in schemas.LEDGER_COUNTERS}
-    typed["loan_start_date"] = read_date(F.col("loan_start_date").cast("string"))
-    return with_numbers(rows, schemas.LEDGER_AMOUNTS, strict_number).withColumns(typed).select(*POSTING_COLUMNS, *keep)
+    typed["loan_start_date"] = read_date("loan_start_date")
+    rows = with_numbers(rows, schemas.LEDGER_AMOUNTS, strict_number).withColumns(typed)
+    return rows.selectExpr(*POSTING_COLUMNS, *map(quoted, keep))
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """The postings. Rows are compared as delivered, so two spellings of a date are two postings."""
-    return type_ledger(raw.dropDuplicates())
+    rows = normalize_names(raw)
+    extras = [name for name in rows.columns if name not in (*POSTING_COLUMNS, "snapshot_date")]
+    return type_ledger(rows.distinct(), keep=extras)
 
 
 def dated(postings: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def dated(postings: DataFrame) -> DataFrame:
 
 
 def with_post_month(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("post_month", month_start(F.col("post_date")))
+    return postings.withColumn("post_month", month_start("post_date"))
 
 
 def known_since() -> Column:

@@ -5,7 +5,7 @@ file is its drop. Everything is parsed by column expressions, so files are worke
 whatever their headers are, and a file's header is interpreted once, not once per record.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ FILE_NAMES = {
     "clickstream": ("clickstream.csv",),
 }
 
+_PIECE_LINES = 5_000
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _HEADER_LINE = rf"(?s){_BYTE_ORDER_MARK}?+((?:{_LINE_END})*+)(.*?)(?:{_LINE_END}|\z)"
@@ -78,24 +79,32 @@ def records(files: DataFrame) -> DataFrame:
     ``fault`` is ``bad_quotes`` or ``too_many_fields`` for a malformed record, and else null.
     """
     numbered = (
-        files.where("is_readable")
-        .withColumn("_width", F.size("header"))
-        .select("*", F.posexplode(lines()).alias("line_no", "line_text"))
-        .withColumn("line_no", F.col("line_no") + 1)
+        _in_pieces(files.where("is_readable").withColumn("_width", F.size("header")))
+        .select("*", F.posexplode("_piece").alias("line_no", "line_text"))
+        .withColumn("line_no", F.col("_piece_no") * _PIECE_LINES + F.col("line_no") + 1)
         .where((F.col("line_no") > F.col("header_line_no")) & (F.col("line_text") != ""))
     )
-    split = with_columns_once(numbered.drop("file_text"), {"fields": split_fields(F.col("line_text"))})
+    split = with_columns_once(numbered.drop("_piece_no", "_piece"), {"fields": split_fields(F.col("line_text"))})
     fault = F.when(F.col("fields").isNull(), "bad_quotes").when(F.size("fields") > F.col("_width"), "too_many_fields")
     return split.withColumn("fault", fault).drop("_width")
 
 
-def sound_records(files: DataFrame, columns: Mapping[str, Column | str] | Sequence[str]) -> DataFrame:
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Deal the lines out to the tasks in pieces, so that one huge file isn't parsed by a single task."""
+    starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(_PIECE_LINES))
+    pieces = F.transform(starts, lambda start: F.slice("_lines", start, _PIECE_LINES))
+    cut = files.withColumn("_lines", lines()).select("*", F.posexplode(pieces).alias("_piece_no", "_piece"))
+    return cut.drop("file_text", "_lines").repartition("file_path", "_piece_no")
+
+
+def sound_records(files: DataFrame, names: Sequence[str], **named_by: str) -> DataFrame:
     """The :func:`records` that aren't malformed, with the fields under the wanted header names.
 
-    ``columns`` lists those names, or maps each output column to an expression for the name to take
-    it from. A value is null if it is a missing token or the file or the record lacks it.
+    ``named_by`` maps further output columns to the column of ``files`` that holds their header name.
+    A value is null if it is a missing token or the file or the record lacks it.
     """
-    wanted = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    positions = {output: F.array_position("header", name).cast("int") - 1 for output, name in wanted.items()}
-    sound = records(files.withColumns(positions)).where(F.col("fault").isNull())
-    return sound.withColumns({output: missing_as_null(F.get("fields", output)) for output in wanted})
+    outputs, wanted = [*names, *named_by], F.array(*map(F.lit, names), *named_by.values())
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    sound = records(files.withColumn("_positions", positions)).where(F.col("fault").isNull())
+    fields = {name: F.expr(f"get(fields, _positions[{index}])") for index, name in enumerate(outputs)}
+    return sound.withColumns(fields).withColumns({name: missing_as_null(name) for name in outputs}).drop("_positions")

@@ -25,7 +25,7 @@ def drop_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the malformed records aside in the quarantine table, and read it back."""
-    quarantine = Lake.scratch(spark).quarantine("malformed_records")
+    quarantine = Lake.scratch(spark).malformed_records
     return quarantine.replace(inspection.malformed_records(source_files(_files(spark, data_dir)))).drop("source")
 
 

@@ -10,7 +10,7 @@ from creditloom.drops.parsing import drop_path, sound_records, source_files
 from creditloom.errors import SchemaError
 from creditloom.functions.dates import ISO_DAY, read_date
 from creditloom.functions.numbers import or_zero, strict_number
-from creditloom.functions.text import missing_as_null, trimmed
+from creditloom.functions.text import MISSING_TOKENS, trimmed
 from creditloom.operators.columns import with_columns_once
 from creditloom.operators.quantiles import medians
 from creditloom.sources.catalog import Source
@@ -33,9 +33,9 @@ def dated_postings(files: DataFrame) -> DataFrame:
     first_date_name = F.get(F.filter("header", lambda name: name.contains("date")), 0)
     date_column = F.when(F.array_contains("header", "snapshot_date"), "snapshot_date").otherwise(first_date_name)
     ledgers = source_files(files, "lms").withColumn("date_column", date_column)
-    postings = sound_records(ledgers, {"loan_id": "loan_id", "date_text": F.col("date_column")})
+    postings = sound_records(ledgers, ["loan_id"], date_text="date_column")
     return postings.select(
-        "file_path", "line_no", "loan_id", "date_column", read_date(F.col("date_text")).alias("post_date")
+        "file_path", "line_no", "loan_id", "date_column", read_date("date_text").alias("post_date")
     )
 
 
@@ -46,8 +46,8 @@ def bronze_records(files: DataFrame, source: Source) -> DataFrame:
     a branch's additions are not lost and the table's schema never changes.
     """
     declared = source.schema.names
-    named_fields = F.transform(
-        "header", lambda name, index: F.struct(name.alias("name"), missing_as_null(F.get("fields", index)))
+    named_fields = F.zip_with(
+        "header", "fields", lambda name, text: F.struct(name.alias("name"), F.when(~text.isin(*MISSING_TOKENS), text))
     )
     others = F.map_from_entries(F.filter(named_fields, lambda field: ~field["name"].isin(declared)))
     own_files = files.where(F.col("source") == source.name)
@@ -70,14 +70,14 @@ def signal_medians_up_to(files: DataFrame, last: date) -> DataFrame:
 
     cells = visits.select("customer_id", "fields", F.posexplode("header").alias("position", "feature"))
     cells = cells.where(F.col("feature").startswith(schemas.SIGNAL_PREFIX))
-    values = with_columns_once(cells, {"value": strict_number(F.get("fields", "position"))})
+    values = with_columns_once(cells.withColumn("text", F.get("fields", "position")), {"value": strict_number("text")})
     every_signal = F.explode(F.lit(_signal_names(chosen)).cast("array<string>"))
     return (
         visits.select("customer_id")
         .distinct()
         .withColumn("feature", every_signal)
         .join(medians(values, ["customer_id", "feature"]).hint("merge"), ["customer_id", "feature"], "left")
-        .withColumn("value_count", or_zero(F.col("value_count")))
+        .withColumn("value_count", or_zero("value_count"))
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.customers import signal_columns
+from creditloom.functions.names import column
 from creditloom.months import MonthRange
-from creditloom.operators.columns import column
 from creditloom.operators.running_medians import running_medians
 from creditloom.operators.timeline import last_known
 

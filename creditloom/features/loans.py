@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.ledger import POSTING_VALUES, dated, known_since
-from creditloom.functions.numbers import finite, or_zero
+from creditloom.functions.numbers import or_zero, ratio
 from creditloom.labels.rules import is_overdue
 from creditloom.months import MonthRange
 from creditloom.operators.columns import with_columns_once
@@ -28,20 +28,9 @@ LAST_STATE = {
     "loan_amt_last": "loan_amt",
 }
 
-
-def payment_totals(counted: Column) -> list[Column]:
-    """Aggregates of payment behaviour over the ``counted`` postings; all null if there are none."""
-    return [
-        F.sum(F.when(counted, is_overdue().cast("int"))).alias("num_overdue"),
-        F.max(F.when(counted, F.col("overdue_amt"))).alias("max_overdue"),
-        F.sum(F.when(counted, or_zero(F.col("due_amt")))).alias("sum_due"),
-        F.sum(F.when(counted, or_zero(F.col("paid_amt")))).alias("sum_paid"),
-    ]
-
-
-def paid_to_due(paid: str, due: str) -> Column:
-    """The share of the amount due that was paid; null if nothing was due."""
-    return finite(F.try_divide(paid, due))
+# The payment totals of a digest, and how those of several months are combined.
+_MONTHLY_TOTALS = {"num_overdue": F.sum, "max_overdue": F.max, "sum_due": F.sum, "sum_paid": F.sum}
+_FIGURES = (*_MONTHLY_TOTALS, "paid_to_due")
 
 
 def latest_postings(postings: DataFrame, months: MonthRange) -> DataFrame:
@@ -59,6 +48,16 @@ def payment_features(postings: DataFrame, months: MonthRange) -> DataFrame:
     )
 
 
+def payment_windows(postings: DataFrame, months: MonthRange) -> DataFrame:
+    """The trailing payment behaviour alone, as one row per loan, month start and non-empty window."""
+    windows = (
+        F.struct(F.lit(length).alias("window_months"), *(F.col(f"{name}_{length}m").alias(name) for name in _FIGURES))
+        for length in TRAILING_WINDOWS
+    )
+    stacked = payment_features(postings, months).select("loan_id", "snapshot_date", F.inline(F.array(*windows)))
+    return stacked.where(F.col("num_overdue").isNotNull())
+
+
 def loan_features(postings: DataFrame, months: MonthRange) -> DataFrame:
     """:func:`latest_postings` and :func:`payment_features` side by side, from one pass and no join."""
     return _with_windows(_loan_months(postings, months, max(TRAILING_WINDOWS))).select(
@@ -77,7 +76,7 @@ def _loan_months(postings: DataFrame, months: MonthRange, lead_in: int = 0) -> D
         .agg(
             F.max(F.when(is_dated, F.struct("post_date", *POSTING_VALUES))).alias("dated"),
             F.max(F.when(~is_dated, F.struct("post_date", *POSTING_VALUES))).alias("undated"),
-            *payment_totals(is_dated),
+            *_payment_totals(is_dated),
         )
     )
     so_far = Window.partitionBy("loan_id").orderBy("known_from").rowsBetween(Window.unboundedPreceding, 0)
@@ -85,13 +84,22 @@ def _loan_months(postings: DataFrame, months: MonthRange, lead_in: int = 0) -> D
     return carry_forward(digests, "loan_id", months).withColumn("snapshot_date", months.start_of(F.col("month_no")))
 
 
+def _payment_totals(counted: Column) -> list[Column]:
+    """Aggregates of payment behaviour over the ``counted`` postings; all null if there are none."""
+    return [
+        F.sum(F.when(counted, is_overdue().cast("int"))).alias("num_overdue"),
+        F.max(F.when(counted, F.col("overdue_amt"))).alias("max_overdue"),
+        F.sum(F.when(counted, or_zero("due_amt"))).alias("sum_due"),
+        F.sum(F.when(counted, or_zero("paid_amt"))).alias("sum_paid"),
+    ]
+
+
 def _with_windows(loan_months: DataFrame) -> DataFrame:
     is_new = F.col("month_no") == F.col("known_from")
-    combine = {"num_overdue": F.sum, "max_overdue": F.max, "sum_due": F.sum, "sum_paid": F.sum}
     totals = {}
     for length in TRAILING_WINDOWS:
         trailing = Window.partitionBy("loan_id").orderBy("month_no").rowsBetween(1 - length, 0)
-        for name, aggregate in combine.items():
+        for name, aggregate in _MONTHLY_TOTALS.items():
             totals[f"{name}_{length}m"] = aggregate(F.when(is_new, F.col(name))).over(trailing)
     return loan_months.withColumns(totals).where(F.col("month_no") >= 0)
 
@@ -107,8 +115,8 @@ def _payment_behaviour() -> list[Column | str]:
     features = [last[value].alias(name) for name, value in LAST_STATE.items()]
     features.append(F.when(instalments_left < 0, 0).otherwise(instalments_left).alias("remaining_tenor"))
     for length in TRAILING_WINDOWS:
-        features += [f"{name}_{length}m" for name in ("num_overdue", "max_overdue", "sum_due", "sum_paid")]
-        features.append(paid_to_due(f"sum_paid_{length}m", f"sum_due_{length}m").alias(f"paid_to_due_{length}m"))
+        features += [f"{name}_{length}m" for name in _MONTHLY_TOTALS]
+        features.append(ratio(f"sum_paid_{length}m", f"sum_due_{length}m").alias(f"paid_to_due_{length}m"))
     return features
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns, with_numbers
 from creditloom.features.loans import loan_starts
 from creditloom.functions.dates import month_start
+from creditloom.functions.names import quoted
 from creditloom.functions.numbers import loose_number, or_zero
-from creditloom.operators.columns import quoted
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.skew import heavy_keys, salted_lookups
 
@@ -34,7 +34,7 @@ def features_at_origination(postings: DataFrame, raw_financials: DataFrame, raw_
         "loan_id",
         *_APPLICATION,
         "record.*",
-        or_zero(F.col("click_rows")).alias("click_rows"),
+        or_zero("click_rows").alias("click_rows"),
         F.coalesce("fe_means", no_means).alias("fe_means"),
     )
 

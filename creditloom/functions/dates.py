@@ -1,9 +1,12 @@
 """Dates read from text in the spellings that the source systems use."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.text import ascii_lower, whole_text
+from creditloom.functions.names import quoted
+from creditloom.functions.text import whole_text
 
 ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -24,25 +27,27 @@ _NUMERIC_SPELLINGS = {
 _NAMED_MONTH_SPELLING = whole_text(r"(\d\d?)-([A-Za-z]{3})-(\d\d)")
 
 
-def read_date(text: Column) -> Column:
+def read_date(name: str) -> Column:
     """Read ``M/D/YY``, ``M/D/YYYY``, ``YYYY-MM-DD`` (a time may follow) or ``D-Mon-YY``.
 
     Other text and impossible days give null. Each value is read on its own, and no session
     setting has a say, so the same text always gives the same date.
     """
-    iso = F.when(text.rlike(rf"\A{ISO_DAY}\z"), text)
+    text = f"string({quoted(name)})"
+    as_iso = {rf"\A{ISO_DAY}\z": text}
     for spelling, arrangement in _NUMERIC_SPELLINGS.items():
-        pattern = whole_text(spelling)
-        iso = iso.when(text.rlike(pattern), F.regexp_replace(text, pattern, arrangement))
-    return iso.when(text.rlike(_NAMED_MONTH_SPELLING), _named_month_as_iso(text)).try_cast("date")
+        as_iso[whole_text(spelling)] = f"regexp_replace({text}, r'{whole_text(spelling)}', '{arrangement}')"
+    as_iso[_NAMED_MONTH_SPELLING] = _named_month_as_iso(text)
+    cases = " ".join(f"WHEN {text} RLIKE r'{pattern}' THEN {iso}" for pattern, iso in as_iso.items())
+    return F.expr(f"try_cast(CASE {cases} END AS date)")
 
 
-def _named_month_as_iso(text: Column) -> Column:
-    day, month_name, short_year = (F.regexp_extract(text, _NAMED_MONTH_SPELLING, part) for part in (1, 2, 3))
-    year = (short_year.cast("int") + 31) % 100 + 1969
-    return F.concat_ws("-", year, F.find_in_set(ascii_lower(month_name), F.lit(_MONTH_NAMES)), day)
+def _named_month_as_iso(text: str) -> str:
+    day, month_name, short_year = (f"regexp_extract({text}, r'{_NAMED_MONTH_SPELLING}', {part})" for part in (1, 2, 3))
+    month = f"find_in_set(translate({month_name}, '{ascii_uppercase}', '{ascii_lowercase}'), '{_MONTH_NAMES}')"
+    return f"concat_ws('-', 1969 + pmod(int({short_year}) - 69, 100), {month}, {day})"
 
 
-def month_start(day: Column) -> Column:
+def month_start(day: Column | str) -> Column:
     """The first day of the month that holds ``day``."""
     return F.trunc(day, "month")

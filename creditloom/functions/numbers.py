@@ -3,51 +3,58 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.text import PADDING, trimmed, whole_text
-
-# Added to the divisor of the affordability ratios.
-RATIO_EPSILON = 1e-6
+from creditloom.functions.names import quoted
+from creditloom.functions.text import PADDING, WHITE_SPACE, whole_text
 
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 _ANY_DECIMAL = whole_text(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
 
-def finite(number: Column) -> Column:
-    """The number as a double, with null for NaN and the infinities."""
+def _if_finite(number: str) -> Column:
     # The remainder keeps finite numbers and makes the others NaN, evaluating its input only once.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
+
+
+def finite(name: str) -> Column:
+    """A numeric column as a double, with null for NaN and the infinities."""
+    return _if_finite(quoted(name))
 
 
-def loose_number(text: Column) -> Column:
+def loose_number(name: str) -> Column:
     """What remains of a text without its stray characters: ``$1,234.50_`` is 1234.5.
 
     Only digits, ``.`` and ``-`` are kept, so ``1e5`` reads as 15, and ``12-3`` as null.
     """
-    return finite(F.regexp_replace(text, r"[^0-9.\-]", "").try_cast("double"))
+    return _if_finite(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS double)")
 
 
-def strict_number(text: Column) -> Column:
+def strict_number(name: str) -> Column:
     """The text as a number if, once trimmed, it is a decimal with optional sign and exponent."""
+    text = quoted(name)
     # Nearly every value passes the first test, which costs a third of the full one.
-    digits = F.when(text.rlike(_PLAIN_DECIMAL), text).when(text.rlike(_ANY_DECIMAL), trimmed(text))
-    return finite(digits.cast("double"))
+    return _if_finite(
+        f"""double(CASE
+            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {text}
+            WHEN {text} RLIKE r'{_ANY_DECIMAL}' THEN btrim({text}, '{WHITE_SPACE}')
+        END)"""
+    )
 
 
-def duration_in_months(text: Column) -> Column:
+def duration_in_months(name: str) -> Column:
     """The months in a text like ``7 Years and 5 Months``; an absent unit counts as 0."""
 
     def amount(unit: str) -> Column:
-        digits = F.regexp_extract(text, rf"(?i)(?<!\d)(\d++){PADDING}{unit}", 1)
+        digits = F.regexp_extract(quoted(name), rf"(?i)(?<!\d)(\d++){PADDING}{unit}", 1)
         return F.concat(F.lit("0"), digits).try_cast("int")
 
     return F.try_add(F.try_multiply(amount("year"), F.lit(12)), amount("month"))
 
 
-def guarded_ratio(dividend: Column, divisor: Column) -> Column:
-    """``dividend / (divisor + 0.000001)``, or null where the divisor is 0."""
-    return finite(F.try_divide(dividend, F.when(divisor != 0, divisor + RATIO_EPSILON)))
+def ratio(dividend: str, divisor: str, epsilon: float = 0.0) -> Column:
+    """``dividend / (divisor + epsilon)`` of two columns, or null where the divisor is 0."""
+    return _if_finite(f"try_divide({quoted(dividend)}, nullif({quoted(divisor)}, 0) + {epsilon!r}D)")
 
 
-def or_zero(number: Column) -> Column:
+def or_zero(number: Column | str) -> Column:
     """The number, with 0 for null."""
     return F.coalesce(number, F.lit(0))

@@ -1,11 +1,13 @@
 """Trimming and whole-value replacement of text."""
 
-import string
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions.names import quoted
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
@@ -28,19 +30,15 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, which spares each JVM from loading its Unicode case tables."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def lowered(text: Column) -> Column:
-    """Lower-case any text, taking the cheap way for the usual all-ASCII one."""
-    return F.when(F.octet_length(text) == F.length(text), ascii_lower(text)).otherwise(F.lower(text))
+    """Lower-case any text. The usual all-ASCII one spares each JVM from loading its Unicode case tables."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
 
 
-def missing_as_null(text: Column) -> Column:
-    """Null for the texts that exports write for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def missing_as_null(name: str) -> Column:
+    """A text column with null for the tokens that exports write for a missing value."""
+    return F.expr(f"if({quoted(name)} IN {MISSING_TOKENS!r}, NULL, {quoted(name)})")
 
 
 def replace_placeholders(text: Column, meanings: Mapping[str, str], if_null: str) -> Column:

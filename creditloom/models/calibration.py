@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models.estimators import binary_label, ridge_logistic
+from creditloom.models.estimators import ridge_logistic
 from creditloom.monitoring.scores import labelled_scores, usable_scores
 from creditloom.operators.lineage import checkpoint
 from creditloom.schemas import LABEL, SCORE
@@ -28,7 +28,7 @@ def recalibrate_latest(scores: DataFrame, labels: DataFrame) -> DataFrame:
     calibrated = F.lit(None).cast("double")
     if lowest_label != highest_label:
         features = array_to_vector(F.array(_log_odds())).alias("features")
-        model = ridge_logistic(rows, tol=1e-12).fit(examples.select(features, binary_label(), "weight"))
+        model = ridge_logistic(rows, labelCol=LABEL, tol=1e-9).fit(examples.select(features, LABEL, "weight"))
         calibrated = 1 / (1 + F.exp(-model.intercept - float(model.coefficients[0]) * _log_odds()))
     return usable.where(F.col("snapshot_date") == newest).withColumn("calibrated_score", calibrated)
 

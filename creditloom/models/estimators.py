@@ -5,14 +5,16 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.scorer import Scorer, with_vectors
 from creditloom.models.training_set import TrainingSet
 from creditloom.schemas import LABEL
 
+# When the logistic regression stops.
 MAX_ITERATIONS = 1000
+TOLERANCE = 1e-4
 
 # The forest's settings.
 TREES = 200
@@ -24,11 +26,6 @@ SEED = 42
 _ROWS_PER_GRADIENT_TASK = 100_000
 
 
-def binary_label() -> Column:
-    """The label as MLlib wants it. Declaring two classes saves a pass, and allows one to be absent."""
-    return F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-
-
 def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     """Minimises the weighted sum of log losses plus half the sum of squared coefficients.
 
@@ -39,7 +36,7 @@ def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     )
 
 
-def fit_logistic(data: TrainingSet, scaled: bool = False, tolerance: float = 1e-6) -> Scorer:
+def fit_logistic(data: TrainingSet, scaled: bool = False, tolerance: float = TOLERANCE) -> Scorer:
     """A logistic regression on the inputs as they are or, if ``scaled``, standardised."""
     rows = data.training_sizes.rows
     stages = [StandardScaler(inputCol="features", outputCol="scaled", withMean=True)] if scaled else []
@@ -53,11 +50,19 @@ def fit_forest(
 ) -> Scorer:
     """A random forest; its score is the mean over the trees of the weighted share of defaults in a leaf."""
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, seed=SEED, weightCol="weight"
+        numTrees=trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=min_leaf_rows,
+        seed=SEED,
+        weightCol="weight",
+        # Remembering each row's node saves walking every tree from its root at each level.
+        cacheNodeIds=True,
     )
-    return Scorer(Pipeline(stages=[forest]).fit(_examples(data)), data.inputs, data.medians, "rf")
+    # Declaring two classes saves the pass that counts them, and keeps a score of 0 where no row defaults.
+    examples = _examples(data).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return Scorer(Pipeline(stages=[forest]).fit(examples), data.inputs, data.medians, "rf")
 
 
 def _examples(data: TrainingSet) -> DataFrame:
     rows = with_vectors(data.training_rows(), data.inputs, data.medians)
-    return rows.select("features", binary_label(), data.class_weight().alias("weight"))
+    return rows.select("features", F.col(LABEL).alias("label"), data.class_weight().alias("weight"))

@@ -27,7 +27,7 @@ def odds_ratios(data: TrainingSet) -> DataFrame:
     """
     rows = []
     if data.training_sizes.has_both:
-        scaler, regression = fit_logistic(data, scaled=True, tolerance=1e-10).pipeline.stages
+        scaler, regression = fit_logistic(data, scaled=True, tolerance=1e-8).pipeline.stages
         ratios = map(math.exp, regression.coefficients.toArray())
         rows = list(zip(data.inputs, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), ratios))
         rows.append(("(intercept)", None, None, math.exp(regression.intercept)))

@@ -119,7 +119,7 @@ def top_risk(scores: DataFrame, features: DataFrame, loans_per_month: int = 100)
 
     Spark turns the rank filter into a per-task limit before the shuffle, so no month is sorted whole.
     """
-    balances = features.select(*LOAN_MONTH, "customer_id", finite(F.col("balance")).alias("balance"))
+    balances = features.select(*LOAN_MONTH, "customer_id", finite("balance").alias("balance"))
     riskiest_first = Window.partitionBy("snapshot_date").orderBy(F.desc("balance_at_risk"), "loan_id")
     return (
         usable_scores(scores)

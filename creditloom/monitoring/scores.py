@@ -14,7 +14,7 @@ DEFAULT_THRESHOLD = 0.5
 def typed_scores(scores: DataFrame) -> DataFrame:
     """The keys and the score of every row, with null for NaN."""
     scores = require_columns(scores, (*LOAN_MONTH, SCORE), "the scores")
-    return scores.select(*LOAN_MONTH, finite(F.col(SCORE)).alias(SCORE))
+    return scores.select(*LOAN_MONTH, finite(SCORE).alias(SCORE))
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:

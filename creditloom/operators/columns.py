@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloom.errors import SchemaError
-
-
-def quoted(name: str) -> str:
-    """The name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column(name: str) -> Column:
-    """A column by its literal name, which may come from a file header and hold dots or spaces."""
-    return F.col(quoted(name))
+from creditloom.functions.names import quoted
 
 
 def normal_names(names: Iterable[str]) -> list[str]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.columns import column
+from creditloom.functions.names import column
 from creditloom.operators.reports import report_of
 
 _SIDE_FIGURES = ("mean", "squares", "least", "greatest")

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.columns import column, feature_values
+from creditloom.functions.names import column
+from creditloom.operators.columns import feature_values
 from creditloom.operators.running import running_totals
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.names import column
 from creditloom.months import MonthRange
-from creditloom.operators.columns import column
 
 _MONTHS_PER_WORD = 63
 

@@ -14,8 +14,8 @@ from creditloom.operators.lineage import checkpoint
 
 def vintage_curves(postings: DataFrame, months_followed: int = 24) -> DataFrame:
     """Per start month and months on book: the share of its loans that have ever been overdue."""
-    vintage = month_start(F.col("start_date"))
-    overdue_after = F.months_between(month_start(F.col("first_overdue_date")), vintage)
+    vintage = month_start("start_date")
+    overdue_after = F.months_between(month_start("first_overdue_date"), vintage)
     cohorts = loan_starts(postings).groupBy(vintage.alias("vintage"), overdue_after.alias("overdue_after")).count()
     overdue_by_now = F.when(F.col("overdue_after") <= F.col("months_on_book"), F.col("count"))
     return (
@@ -50,7 +50,7 @@ def spells(postings: DataFrame) -> DataFrame:
     overdue_days = (
         dated(postings)
         .groupBy("loan_id", "post_date")
-        .agg(F.max(or_zero(F.col("overdue_amt"))).alias("arrears"))
+        .agg(F.max(or_zero("overdue_amt")).alias("arrears"))
         .withColumn("opens_spell", F.lag("arrears", default=0).over(in_time) <= 0)
         .withColumn("next_date", F.lead("post_date").over(in_time))
         .where(F.col("arrears") > 0)

@@ -32,6 +32,8 @@ class Lake:
         )
         self.monitoring_summary = Table(spark, f"{gold}/monitor_store/summary", made_by="monitor")
         self.monitoring_history = Table(spark, f"{gold}/monitor_store/history", made_by="monitor")
+        self.malformed_records = Table(spark, f"{self.root}/quarantine/malformed_records")
+        self.rejected_changes = MonthlyTable(spark, f"{self.root}/quarantine/rejected_changes", "received_month")
         self.model_store_path = f"{self.root}/model_store"
 
     @classmethod
@@ -47,7 +49,3 @@ class Lake:
     def silver(self, source: Source) -> MonthlyTable:
         """The cleaned table of a customer source; the ledger's is ``loan_history``."""
         return MonthlyTable(self.spark, f"{self.root}/silver/{source.name}", "snapshot_month", made_by="silver")
-
-    def quarantine(self, name: str) -> Table:
-        """A table of input that was set aside instead of stopping a job."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}")

@@ -1,5 +1,6 @@
 """Parquet tables that jobs write and read back, whole or folder by folder."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import cached_property, partial
@@ -13,6 +14,8 @@ from creditloom.operators.reports import no_rows
 from creditloom.session import run_together
 from creditloom.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 FolderValue = int | date | None
 
 # Spark's names for the folder of null values and for the file log of a streaming sink.
@@ -90,6 +93,10 @@ class PartitionedTable(_Store):
         super().__init__(spark, path, schema, made_by)
         self.folder_column = folder_column
 
+    def folder_values(self) -> set[FolderValue]:
+        """The values that have a folder, from the folder names alone."""
+        return set(self._folders())
+
     def read(self, values: Collection[FolderValue] | None = None) -> DataFrame:
         """The rows of all folders, or of those with the given values; other folders aren't opened."""
         chosen = {value: name for value, name in self._folders().items() if values is None or value in values}
@@ -121,7 +128,7 @@ class PartitionedTable(_Store):
 
         # File names are unique to a write, so a folder that still has an old file got no new rows.
         stale = [value for value, old_file in old_files.items() if old_file and old_file.exists()]
-        without_rows = {*stale, *(set(covering) - self._folders().keys())}
+        without_rows = {*stale, *(set(covering) - self.folder_values())}
         if without_rows:
             nothing = no_rows(self.spark, rows.schema)
             run_together(self.spark, (partial(self.replace_folder, value, nothing) for value in without_rows))
@@ -140,7 +147,7 @@ class PartitionedTable(_Store):
         as long as ``combine`` is idempotent.
         """
         self._finish_merge()
-        stored = self._folders().keys()
+        stored = self.folder_values()
         if stored:
             changes = Table(self.spark, f"{self.path}/_merge/incoming").replace(changes)
             stored &= {value for (value,) in changes.select(self.folder_column).distinct().collect()}
@@ -187,8 +194,8 @@ class MonthlyTable(PartitionedTable):
     folder_type = T.DateType()
 
     def months(self) -> list[date]:
-        """The stored months in ascending order, from the folder names alone."""
-        return sorted(month for month in self._folders() if month is not None)
+        """The stored months in ascending order."""
+        return sorted(self.folder_values() - {None})
 
     def latest_month(self) -> date:
         months = self.months()
@@ -201,6 +208,12 @@ class MonthlyTable(PartitionedTable):
             raise self._missing(f"no snapshot {month}")
         return self.read([month])
 
+    def log_sizes(self, months: Collection[date]) -> None:
+        """Log the rows stored for each of the months. They are counted only if someone is listening."""
+        if log.isEnabledFor(logging.INFO):
+            sizes = dict(self.read(months).groupBy(self.folder_column).count().collect())
+            log.info("%s holds %s", self.path, ", ".join(f"{month:%Y-%m}: {sizes.get(month, 0)}" for month in months))
+
     def read_up_to(self, last: date) -> DataFrame:
         """The rows of all months up to and including ``last``."""
         months = [month for month in self.months() if month <= last]

@@ -1,6 +1,6 @@
 """Structured Streaming versions of the batch jobs, for tables that should not wait for the monthly run.
 
 Postings, visits and labels may come months late and must still count, so no job sets a watermark.
-Where merging is idempotent (newest wins, any default wins), the stored table is the only state.
-Counts and sums use Spark's state store, which makes them exactly-once.
+Where a batch can be applied twice without harm (newest wins, any default wins, repeats are dropped),
+the stored table is the only state. Running counts and sums use Spark's state store.
 """

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.cleaning.corrections import newest_versions, rejected_changes, winning_changes
-from creditloom.cleaning.ledger import clean_ledger, dated, type_ledger, with_post_month
-from creditloom.features.loans import TRAILING_WINDOWS, paid_to_due, payment_totals
+from creditloom.cleaning.ledger import dated, type_ledger, with_post_month
 from creditloom.functions.numbers import or_zero
 from creditloom.labels.rules import DEFAULT_HORIZON, is_leftover, is_overdue, label_loans
 from creditloom.months import MonthRange
 from creditloom.schemas import LABEL, LOAN_MONTH
 from creditloom.sources.stores import MonthlyTable, PartitionedTable
-from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, appending, batch_log, bucket_of, merging, replacing_by
-
-
-def distinct_postings(ledger: DataFrame, path: str) -> StreamJob:
-    """Append each posting once, however long after its first copy a repeat comes."""
-    return appending(with_post_month(clean_ledger(ledger)), path)
+from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, batch_log, bucket_of, merging, replacing_by
 
 
 def newest_changes(changes: DataFrame, path: str, rejects_path: str) -> StreamJob:
@@ -46,26 +40,9 @@ def labels(ledger: DataFrame, path: str, months: MonthRange, horizon: int = DEFA
     return merging(ledger, table, any_default_wins, lambda batch: label_loans(batch, months, horizon))
 
 
-def trailing_windows(ledger: DataFrame, path: str, months: MonthRange) -> StreamJob:
-    """Keep each loan's payment behaviour in the trailing windows of every month start."""
-    first, length = months.number_on_or_after(F.col("post_date")), F.col("window_months")
-    key = [*LOAN_MONTH, "window_months"]
-    windows = (
-        dated(clean_ledger(ledger))
-        .withColumn("window_months", F.explode(F.lit(list(TRAILING_WINDOWS))))
-        .withColumn("month_no", F.explode(F.sequence(first, first + length - 1)))
-        .where(F.col("month_no").between(0, len(months) - 1))
-        .withColumn("snapshot_date", months.start_of(F.col("month_no")))
-        .groupBy(*key)
-        .agg(*payment_totals(F.lit(True)))
-        .withColumn("paid_to_due", paid_to_due("sum_paid", "sum_due"))
-    )
-    return merging(windows, MonthlyTable(ledger.sparkSession, path, "snapshot_date", windows.schema), replacing_by(key))
-
-
 def default_watchlist(ledger: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """List the loans that have ever been overdue or ended with a balance, with their present arrears."""
-    arrears = or_zero(F.col("overdue_amt"))
+    arrears = or_zero("overdue_amt")
     listed = (
         dated(type_ledger(ledger))
         .groupBy("loan_id")

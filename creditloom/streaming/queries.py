@@ -11,7 +11,7 @@ from creditloom.monitoring.drift import Baseline
 from creditloom.months import DEFAULT_MONTHS
 from creditloom.operators.lineage import scratch_path
 from creditloom.sources.catalog import read_table, stream_table
-from creditloom.streaming import customers, deliveries, ledger, scores
+from creditloom.streaming import customers, deliveries, ledger, postings, scores
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger without repeated postings."""
-    return ledger.distinct_postings(_ledger(spark, data_dir), scratch_path(spark, "postings")).catch_up()
+    return postings.distinct_postings(_ledger(spark, data_dir), scratch_path(spark, "postings")).catch_up()
 
 
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's trailing three- and six-month payment features."""
-    return ledger.trailing_windows(_ledger(spark, data_dir), scratch_path(spark, "windows"), DEFAULT_MONTHS).catch_up()
+    job = postings.trailing_windows(_ledger(spark, data_dir), scratch_path(spark, "windows"), DEFAULT_MONTHS)
+    return job.catch_up()
 
 
 def stream_default_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

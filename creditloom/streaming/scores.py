@@ -7,15 +7,20 @@ from creditloom.models.registry import ModelStore
 from creditloom.monitoring.drift import Baseline
 from creditloom.monitoring.scores import DEFAULT_THRESHOLD, labelled_scores
 from creditloom.operators.psi import psi_level
-from creditloom.schemas import LABEL, SCORE
-from creditloom.sources.stores import Table
-from creditloom.streaming.jobs import StreamJob, appending, batch_log
+from creditloom.schemas import LABEL, PREDICTIONS, SCORE
+from creditloom.sources.stores import MonthlyTable, Table
+from creditloom.streaming.jobs import StreamJob, batch_log
 
 
 def scoring(features: DataFrame, models: ModelStore, path: str) -> StreamJob:
-    """Score feature rows with the stored model as they arrive, appending to one folder per month."""
+    """Score feature rows with the stored model as they arrive, appending to one folder per month.
+
+    The file sink's log keeps the files of a replayed batch from being read twice.
+    """
     scores = models.load().score(features, fill="training")
-    return appending(scores.hint("rebalance", "snapshot_date"), path, ["snapshot_date"])
+    writer = scores.hint("rebalance", "snapshot_date").writeStream.format("parquet").partitionBy("snapshot_date")
+    table = MonthlyTable(features.sparkSession, path, "snapshot_date", PREDICTIONS)
+    return StreamJob(writer.option("path", path), path, table.read)
 
 
 def drift(scores: DataFrame, baseline: Baseline, path: str) -> StreamJob:
