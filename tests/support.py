@@ -2,10 +2,17 @@
 
 import math
 import os
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.operators.reports import report_of
+from creditloom.plain_sql import statement
 
 INPUT_TABLES = (
     "loan_ledger",
@@ -24,6 +31,41 @@ def sample_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def frame(spark: SparkSession, schema, rows: Sequence[Sequence]) -> DataFrame:
+    return report_of(spark, rows, schema)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as tuples in a fixed order, nulls first."""
+    return [tuple(row) for row in result.orderBy(*result.columns).collect()]
+
+
+def data_files(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*.parquet") if "_merge" not in path.parts}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def pair_auc(scores, labels) -> float:
+    """The AUC by its definition, over all pairs of a default and a non-default that have a score."""
+    scores, labels = np.asarray(scores, dtype=float), np.asarray(labels)
+    return np.nanmean(np.sign(scores[labels == 1, None] - scores[labels == 0])) / 2 + 0.5
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), sql_session(data_dir).sql(statement(name)).to_arrow_table())
+
+
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection in which the input tables are views."""
     connection = duckdb.connect()
