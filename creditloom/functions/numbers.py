@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from creditloom.functions.names import quoted
 from creditloom.functions.text import PADDING, WHITE_SPACE, whole_text
 
-_PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
+_PLAIN_DECIMAL = r"\A-?\d{1,30}+(?:\.\d++)?\z"
 _ANY_DECIMAL = whole_text(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
 
-def _if_finite(number: str) -> Column:
+def _if_finite(number: str) -> str:
     # The remainder keeps finite numbers and makes the others NaN, evaluating its input only once.
-    return F.expr(f"nanvl({number} % double('inf'), NULL)")
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def finite(name: str) -> Column:
     """A numeric column as a double, with null for NaN and the infinities."""
-    return _if_finite(quoted(name))
+    number = f"double({quoted(name)})"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def loose_number(name: str) -> Column:
@@ -25,18 +26,19 @@ def loose_number(name: str) -> Column:
 
     Only digits, ``.`` and ``-`` are kept, so ``1e5`` reads as 15, and ``12-3`` as null.
     """
-    return _if_finite(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS double)")
+    return F.expr(_if_finite(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS double)"))
 
 
 def strict_number(name: str) -> Column:
     """The text as a number if, once trimmed, it is a decimal with optional sign and exponent."""
     text = quoted(name)
+    trimmed_number = _if_finite(f"double(btrim({text}, '{WHITE_SPACE}'))")
     # Nearly every value passes the first test, which costs a third of the full one.
-    return _if_finite(
-        f"""double(CASE
-            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {text}
-            WHEN {text} RLIKE r'{_ANY_DECIMAL}' THEN btrim({text}, '{WHITE_SPACE}')
-        END)"""
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN double({text})
+            WHEN {text} RLIKE r'{_ANY_DECIMAL}' THEN {trimmed_number}
+        END"""
     )
 
 
@@ -52,7 +54,7 @@ def duration_in_months(name: str) -> Column:
 
 def ratio(dividend: str, divisor: str, epsilon: float = 0.0) -> Column:
     """``dividend / (divisor + epsilon)`` of two columns, or null where the divisor is 0."""
-    return _if_finite(f"try_divide({quoted(dividend)}, nullif({quoted(divisor)}, 0) + {epsilon!r}D)")
+    return F.expr(_if_finite(f"try_divide({quoted(dividend)}, nullif({quoted(divisor)}, 0) + {epsilon!r}D)"))
 
 
 def or_zero(number: Column | str) -> Column:

@@ -10,7 +10,6 @@ from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
 from creditloom.operators.columns import feature_values, numeric_columns, require_columns
 from creditloom.operators.quantiles import medians
-from creditloom.operators.skew import broadcast_if_small
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 Medians = Mapping[str, float | None]
@@ -71,7 +70,9 @@ def filled(rows: DataFrame, fill: Medians) -> DataFrame:
 def filled_month_by_month(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Fill each row's nulls with the medians of its own ``snapshot_date``, for any number of months."""
     by_month = medians(feature_values(rows, inputs, ["snapshot_date"]), ["snapshot_date", "feature"])
-    wide = by_month.groupBy("snapshot_date").pivot("feature", list(inputs)).agg(F.max("median_value"))
-    lookup = broadcast_if_small(wide.select("snapshot_date", input_array(inputs).alias("_medians")))
+    by_input = F.map_from_entries(F.collect_list(F.struct("feature", "median_value"))).alias("by_input")
+    in_order = F.transform(F.lit(list(inputs)), lambda name: F.try_element_at("by_input", name)).alias("_medians")
+    # One row per month, so the calendar bounds the broadcast.
+    lookup = F.broadcast(by_month.groupBy("snapshot_date").agg(by_input).select("snapshot_date", in_order))
     fills = {name: F.expr(f"coalesce({quoted(name)}, _medians[{index}])") for index, name in enumerate(inputs)}
     return rows.join(lookup, "snapshot_date", "left").withColumns(fills).drop("_medians")

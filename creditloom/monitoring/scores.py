@@ -29,5 +29,6 @@ def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def limits_reached(limits: list[float]) -> Column:
-    """How many of the ``limits`` the score reaches or exceeds."""
-    return F.expr(" + ".join(f"int({SCORE} >= {limit!r}D)" for limit in limits))
+    """How many of the ascending ``limits`` a usable score reaches or exceeds."""
+    below_a_limit = " ".join(f"WHEN {SCORE} < {limit!r}D THEN {count}" for count, limit in enumerate(limits))
+    return F.expr(f"CASE {below_a_limit} ELSE {len(limits)} END")

@@ -63,8 +63,10 @@ def medians_to_date(values: DataFrame, by: Sequence[str], period: str, periods:
     names = [f"upto{number}" for number in range(periods)]
     counts = (
         values.where(F.col("value").isNotNull())
+        .groupBy(*by, "value", period)
+        .count()
         .groupBy(*by, "value")
-        .agg(*(F.expr(f"count_if({period} <= {number}) AS {name}") for number, name in enumerate(names)))
+        .agg(*(F.expr(f"sum(if({period} <= {number}, count, 0)) AS {name}") for number, name in enumerate(names)))
     )
     per_period = [
         F.expr(

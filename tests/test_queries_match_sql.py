@@ -1,22 +1,82 @@
 """Every query that SQL can state returns what its brute-force statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import creditloom
+from creditloom.errors import NoDataError
+from creditloom.plain_sql import statement
 from creditloom.query import all_queries
-from tests.support import assert_matches_sql
+from tests.support import INPUT_TABLES, assert_same_table, sql_session
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if any(Path(creditloom.__file__).parent.glob(f"*/sql/{name}.sql"))]
 
+# The reports that have their rows whatever the tables hold.
+FIXED_SIZES = {
+    "gold_backfill": 24,
+    "cleaning_impact_report": 36,
+    "lookahead_audit": 72,
+    "point_in_time_fill_medians": 120,
+    "approx_active_customers": 24,
+    "label_horizon_sweep": 96,
+    "training_medians": 50,
+    "approx_training_medians": 40,
+    "feature_leak_scan": 45,
+    "feature_correlations": 780,
+    "feature_set_ablation": 3,
+}
+NEED_A_MODEL = {
+    "train_and_select_model",
+    "score_latest_snapshot",
+    "score_all_snapshots",
+    "train_logreg",
+    "train_forest",
+    "forest_feature_importance",
+    "forest_parameter_search",
+    "stream_scoring",
+}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, samples, name):
-    assert_matches_sql(QUERIES[name](spark, samples), name, samples)
 
+@pytest.fixture(scope="module")
+def empty_dir(samples, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        pq.write_table(pq.read_schema(f"{samples}/{table}.parquet").empty_table(), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The pending result of each selected case. Small jobs leave most cores idle, so they run side by side."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["samples", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_the_result_is_that_of_the_statement(request, results, name, tables):
+    expected = sql_session(request.getfixturevalue(tables)).sql(statement(name)).to_arrow_table()
+    assert_same_table(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result_or_a_clear_error(results, name, tables):
+    if name in NEED_A_MODEL:
+        assert isinstance(results[name, tables].exception(), NoDataError)
+    else:
+        assert results[name, tables].result().num_rows == FIXED_SIZES.get(name, 0)
