@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning import audits
 from creditloom.months import DEFAULT_MONTHS
+from creditloom.operators.skew import spread
 from creditloom.sources.catalog import CUSTOMER_SOURCES, read_table
 
 
@@ -13,7 +14,7 @@ def _customer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def cleaning_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each numeric customer column are missing, unreadable, repaired or rejected."""
-    return audits.cleaning_impact(**_customer_tables(spark, data_dir))
+    return audits.cleaning_impact(*map(spread, _customer_tables(spark, data_dir).values()))
 
 
 def silver_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

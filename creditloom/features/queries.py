@@ -11,6 +11,7 @@ from creditloom.features.loans import latest_postings, payment_features
 from creditloom.features.origination import features_at_origination
 from creditloom.features.store import build_features
 from creditloom.months import DEFAULT_MONTHS
+from creditloom.operators.skew import spread
 from creditloom.session import run_together
 from creditloom.sources.catalog import read_table
 
@@ -24,11 +25,11 @@ def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return within_months(clean_financials(read_table(spark, data_dir, "customer_financials")), DEFAULT_MONTHS)
+    return within_months(clean_financials(spread(read_table(spark, data_dir, "customer_financials"))), DEFAULT_MONTHS)
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = within_months(clean_clickstream(read_table(spark, data_dir, "clickstream")), DEFAULT_MONTHS)
+    clicks = within_months(clean_clickstream(spread(read_table(spark, data_dir, "clickstream"))), DEFAULT_MONTHS)
     return clicks.where(F.col("customer_id").isNotNull())
 
 
@@ -72,7 +73,7 @@ def attribute_validity_intervals(spark: SparkSession, data_dir: str) -> DataFram
 def origination_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with only what was known of its borrower on the day it started."""
     financials, clicks = read_table(spark, data_dir, "customer_financials"), read_table(spark, data_dir, "clickstream")
-    return features_at_origination(_postings(spark, data_dir), financials, clicks)
+    return features_at_origination(_postings(spark, data_dir), financials, spread(clicks))
 
 
 def approx_click_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ MIN_LEAF_ROWS = 50
 SEED = 42
 
 # One pass of the optimiser over fewer rows than this takes less time than starting a task.
-_ROWS_PER_GRADIENT_TASK = 100_000
+_ROWS_PER_GRADIENT_TASK = 20_000
 
 
 def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:

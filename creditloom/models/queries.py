@@ -1,5 +1,7 @@
 """Model inputs, fits and studies over a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from creditloom.months import DEFAULT_MONTHS
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.quantiles import estimated_medians
+from creditloom.operators.skew import spread
 from creditloom.schemas import LABEL, LOAN_MONTH, SCORE
+from creditloom.session import run_together
 from creditloom.sources.catalog import read_table
 
 
 def read_model_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The monthly loan records that models train on, and their labels."""
-    return read_table(spark, data_dir, "loan_profiles"), read_table(spark, data_dir, "loan_outcomes")
+    return spread(read_table(spark, data_dir, "loan_profiles")), read_table(spark, data_dir, "loan_outcomes")
 
 
 def _training_set(spark: SparkSession, data_dir: str, with_leaks: bool = False) -> TrainingSet:
@@ -105,6 +109,13 @@ def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_forests(fitting_set(*read_model_book(spark, data_dir)))
 
 
+def unseen_loan_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both candidates' validation AUC on new loans, beside that on loans they have seen in training."""
+    data = fitting_set(*read_model_book(spark, data_dir))
+    candidates = run_together(spark, [partial(fit_logistic, data), partial(fit_forest, data)])
+    return studies.auc_by_familiarity(data, candidates)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC that monthly retraining would have reached in each month."""
     return studies.walk_forward(_training_set(spark, data_dir).pinned())

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,13 @@ from creditloom.features.customers import CLICK_FLAG
 from creditloom.models.estimators import fit_logistic
 from creditloom.models.inputs import LEAKING_COLUMNS
 from creditloom.models.scorer import Scorer
-from creditloom.models.selection import validated
+from creditloom.models.selection import run_trials
 from creditloom.models.training_set import TrainingSet
+from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import feature_values
 from creditloom.operators.quantiles import medians_to_date
 from creditloom.operators.reports import report_of
-from creditloom.schemas import SIGNAL_PREFIX
-from creditloom.session import run_together
+from creditloom.schemas import LABEL, SCORE, SIGNAL_PREFIX
 
 
 def odds_ratios(data: TrainingSet) -> DataFrame:
@@ -43,6 +43,21 @@ def feature_importance(data: TrainingSet, forest: Scorer) -> DataFrame:
     return report_of(data.rows.sparkSession, rows, "feature string, importance double, importance_rank int")
 
 
+def auc_by_familiarity(data: TrainingSet, scorers: Sequence[Scorer]) -> DataFrame:
+    """Each model's validation AUC on the loans that it was trained on in earlier months, and on new ones.
+
+    A split by time leaves most loans on both sides, with much the same inputs and often the same
+    label. A model that has memorised them looks better than it will be on new business.
+    """
+    seen = data.training_rows().select("loan_id", F.lit(True).alias("seen_in_training")).distinct()
+    marked = data.validation_rows().join(seen, "loan_id", "left").fillna(False, ["seen_in_training"])
+    scored = (
+        scorer.score_aligned(marked).select(F.lit(scorer.name).alias("model_name"), "seen_in_training", LABEL, SCORE)
+        for scorer in scorers
+    )
+    return auc_by(reduce(DataFrame.union, scored), ["model_name", "seen_in_training"])
+
+
 def walk_forward(data: TrainingSet) -> DataFrame:
     """Replay monthly retraining: each month but the first validates a model fitted on all before it.
 
@@ -91,9 +106,6 @@ def _logistic_aucs(variants: Sequence[TrainingSet]) -> list[float | None]:
         for number, data in enumerate(variants)
         if data.training_sizes.has_both and data.validation_sizes.has_both
     }
-    aucs = {}
-    if usable:
-        fits = [partial(fit_logistic, data, scaled=True) for data in usable.values()]
-        scorers = validated(list(zip(run_together(variants[0].rows.sparkSession, fits), usable.values())))
-        aucs = {number: scorer.val_auc for number, scorer in zip(usable, scorers)}
+    scorers = run_trials([(partial(fit_logistic, scaled=True), data) for data in usable.values()])
+    aucs = {number: scorer.val_auc for number, scorer in zip(usable, scorers)}
     return [aucs.get(number) for number in range(len(variants))]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.inputs import model_inputs
 from creditloom.monitoring import drift, estimates, history, performance
+from creditloom.operators.skew import spread
 from creditloom.sources.catalog import read_table
 
 
@@ -83,4 +84,4 @@ def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of every model input in every month against the first month."""
     profiles = read_table(spark, data_dir, "loan_profiles")
-    return drift.input_drift(profiles, model_inputs(profiles))
+    return drift.input_drift(spread(profiles), model_inputs(profiles))

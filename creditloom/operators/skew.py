@@ -1,4 +1,4 @@
-"""Size-checked broadcasts, and joins that survive a key holding a large share of the rows."""
+"""Keeping work even: size-checked broadcasts, and joins that survive a key with a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 
@@ -14,6 +14,15 @@ BROADCAST_ROWS = 200_000
 KEY_ROWS = 250_000
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if it lies in too few files and blocks to keep them busy.
+
+    This pays before costly work on every row. A table of any real size is passed on untouched.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side and mark it for broadcast if it turns out small; else it is shuffled."""
     kept = checkpoint(rows)
@@ -44,8 +53,8 @@ def salted_lookups(
     by the column ``spread_by``, and only their lookup rows are copied, once per part. Rows with a
     null key match nothing, so they are spread freely. ``rows`` is shuffled once for all the joins.
     """
-    key, spread = on[0], F.xxhash64(spread_by)
-    salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_parts"))
+    key, scatter = on[0], F.xxhash64(spread_by)
+    salt = F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, "_parts"))
     joined = _with_parts(rows, key, heavy).withColumn("_salt", salt).drop("_parts")
     for lookup in lookups:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))

@@ -44,7 +44,7 @@ def ingest_files(files: DataFrame, path: str) -> StreamJob:
         finally:
             batch.unpersist()
 
-    return StreamJob(described.writeStream.foreachBatch(store), path, partial(_ingest_report, tables))
+    return StreamJob(spark, described.writeStream.foreachBatch(store), path, partial(_ingest_report, tables))
 
 
 def _ingest_report(tables: Mapping[str, PartitionedTable]) -> DataFrame:

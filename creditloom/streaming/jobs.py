@@ -1,9 +1,11 @@
 """A stream together with the table it keeps, and the ways a stream writes to a table exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,18 +17,43 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # The folders of a table without a time column. A batch rewrites only those that its keys fall in.
 DEFAULT_BUCKETS = 8
 
+# State without a watermark outgrows the heap, so it is kept in RocksDB, which uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those state settings that the session leaves open, just while a stream takes its copy of them."""
+    with _settings_lock:
+        left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run. Its progress is kept under ``path``, so it resumes where it stopped."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     path: str
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="10 minutes"``."""
-        return self.writer.option("checkpointLocation", f"{self.path}/_progress").trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return self.writer.option("checkpointLocation", f"{self.path}/_progress").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has arrived, stop, and return the stored result."""
@@ -42,7 +69,7 @@ def merging(
 ) -> StreamJob:
     """Merge each batch of new or updated rows into ``table``; an idempotent ``combine`` makes replays harmless."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(per_batch(batch), combine))
-    return StreamJob(writer, table.path, lambda: table.read().drop("bucket"))
+    return StreamJob(table.spark, writer, table.path, lambda: table.read().drop("bucket"))
 
 
 def replacing_by(key: Sequence[str]) -> Combine:

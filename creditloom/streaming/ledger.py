@@ -27,7 +27,7 @@ def newest_changes(changes: DataFrame, path: str, rejects_path: str) -> StreamJo
         table.merge(with_post_month(winning_changes(batch)), newer_wins)
         rejects.replace_folder(batch_id, rejected_changes(batch))
 
-    return StreamJob(changes.writeStream.foreachBatch(store), path, table.read)
+    return StreamJob(table.spark, changes.writeStream.foreachBatch(store), path, table.read)
 
 
 def labels(ledger: DataFrame, path: str, months: MonthRange, horizon: int = DEFAULT_HORIZON) -> StreamJob:

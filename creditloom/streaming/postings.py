@@ -20,7 +20,7 @@ def distinct_postings(ledger: DataFrame, path: str) -> StreamJob:
     """Append each posting to a table once."""
     stored = batch_log(_fingerprinted(ledger), path)
     writer = ledger.writeStream.foreachBatch(lambda batch, batch_id: _append_unseen(stored, batch, batch_id))
-    return StreamJob(writer, path, lambda: stored.read().drop("fingerprint", "batch_id"))
+    return StreamJob(stored.spark, writer, path, lambda: stored.read().drop("fingerprint", "batch_id"))
 
 
 def trailing_windows(ledger: DataFrame, path: str, months: MonthRange) -> StreamJob:
@@ -41,7 +41,7 @@ def trailing_windows(ledger: DataFrame, path: str, months: MonthRange) -> Stream
             changed = of_those_loans.join(changed.hint("merge"), key, "left_semi")
         windows.merge(changed, replacing_by(key))
 
-    return StreamJob(ledger.writeStream.foreachBatch(update), path, windows.read)
+    return StreamJob(stored.spark, ledger.writeStream.foreachBatch(update), path, windows.read)
 
 
 def _fingerprinted(raw: DataFrame) -> DataFrame:

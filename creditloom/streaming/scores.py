@@ -20,7 +20,7 @@ def scoring(features: DataFrame, models: ModelStore, path: str) -> StreamJob:
     scores = models.load().score(features, fill="training")
     writer = scores.hint("rebalance", "snapshot_date").writeStream.format("parquet").partitionBy("snapshot_date")
     table = MonthlyTable(features.sparkSession, path, "snapshot_date", PREDICTIONS)
-    return StreamJob(writer.option("path", path), path, table.read)
+    return StreamJob(table.spark, writer.option("path", path), path, table.read)
 
 
 def drift(scores: DataFrame, baseline: Baseline, path: str) -> StreamJob:
@@ -30,7 +30,7 @@ def drift(scores: DataFrame, baseline: Baseline, path: str) -> StreamJob:
     )
     table = Table(scores.sparkSession, f"{path}/drift", monthly.schema)
     writer = monthly.writeStream.outputMode("complete").foreachBatch(lambda months, _: table.replace(months))
-    return StreamJob(writer, path, table.read)
+    return StreamJob(table.spark, writer, path, table.read)
 
 
 def outcome_metrics(scores: DataFrame, labels: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD) -> StreamJob:
@@ -63,4 +63,4 @@ def outcome_metrics(scores: DataFrame, labels: DataFrame, path: str, threshold:
         batch_sums.replace_folder(batch_id, sums_of(pairs))
         table.replace(means_of(batch_sums.read()))
 
-    return StreamJob(paired.writeStream.foreachBatch(store), path, table.read)
+    return StreamJob(table.spark, paired.writeStream.foreachBatch(store), path, table.read)

@@ -178,6 +178,15 @@ def test_a_forest_ignores_validation_labels_leaks_and_row_order(book, newest):
     assert first == second
 
 
+def test_new_loans_are_judged_apart_from_those_seen_in_training(spark, samples, labelled, inputs):
+    exact = ExactModel(labelled, inputs, labelled.snapshot_date.max(), scaled=False)
+    found = queries.unseen_loan_auc(spark, samples).toPandas().set_index(["model_name", "seen_in_training"])
+    assert len(found) == 4
+    for seen, rows in exact.validation.groupby(exact.validation.loan_id.isin(exact.training.loan_id)):
+        assert found.positives["rf", seen] + found.negatives["rf", seen] == len(rows)
+        assert found.auc["logreg", seen] == pytest.approx(pair_auc(exact.scores(rows), rows.label_default), abs=0.002)
+
+
 def test_feature_importance_ranks_all_inputs(spark, samples, inputs):
     ranking = queries.forest_feature_importance(spark, samples).orderBy("importance_rank").toPandas()
     assert sorted(ranking.feature) == sorted(inputs)

@@ -38,6 +38,7 @@ NEED_A_MODEL = {
     "train_forest",
     "forest_feature_importance",
     "forest_parameter_search",
+    "unseen_loan_auc",
     "stream_scoring",
 }
 

@@ -92,9 +92,11 @@ def test_trailing_windows(feed, out, odd_dir, run_in_parts):
     assert_matches_sql(result, "stream_trailing_windows", odd_dir)
 
 
-def test_default_watchlist(feed, out, odd_dir, run_in_parts):
+def test_default_watchlist(spark, feed, out, odd_dir, run_in_parts):
     result = run_in_parts(lambda part: ledger.default_watchlist(feed.stream("loan_ledger", part), out))
     assert_matches_sql(result, "stream_default_watchlist", odd_dir)
+    assert list(Path(out, "_progress", "state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_latest_affordability(feed, out, odd_dir, run_in_parts):
