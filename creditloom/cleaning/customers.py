@@ -82,8 +82,8 @@ def clean_attributes(raw: DataFrame) -> DataFrame:
     The median is that of every readable age in the table, the impossible ones included.
     """
     rows = with_absent_as_null(normalize_names(raw), schemas.ATTRIBUTES).drop(*schemas.PERSONAL_COLUMNS)
-    rows = with_numbers(rows, ["age"], loose_number)
-    occupation = replace_placeholders(trimmed(F.col("occupation")), PLACEHOLDERS["occupation"], UNKNOWN)
+    rows = with_numbers(rows, ["age"], loose_number).withColumn("occupation", trimmed(F.col("occupation")))
+    occupation = replace_placeholders(F.col("occupation"), PLACEHOLDERS["occupation"], UNKNOWN)
     cleaned = _filled(identify(rows, "attributes"), column_medians(rows, ["age"])).withColumn("occupation", occupation)
     return _in_order(cleaned, schemas.ATTRIBUTES.names)
 

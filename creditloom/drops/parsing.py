@@ -23,9 +23,10 @@ FILE_NAMES = {
 }
 
 _PIECE_LINES = 5_000
+_PIECE = rf"(?:[^\n]*+\n){{1,{_PIECE_LINES}}}+"
 _LINE_END = r"\r?\n"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_HEADER_LINE = rf"(?s){_BYTE_ORDER_MARK}?+((?:{_LINE_END})*+)(.*?)(?:{_LINE_END}|\z)"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_HEADER_LINE = rf"(?s)\A{_BYTE_ORDER_MARK}?+((?:{_LINE_END})*+)(.*?)(?:{_LINE_END}|\z)"
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,14 @@ def source_name() -> Column:
 
 def lines() -> Column:
     """All lines of a file without their line ends, the empty ones included."""
-    return F.split(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), _LINE_END)
+    return F.split(_plain_text(), "\n")
+
+
+def _plain_text() -> Column:
+    """A file's text without a byte-order mark and with LF for every line end."""
+    text = F.col("file_text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
 
 
 def source_files(files: DataFrame, source: str | None = None) -> DataFrame:
@@ -62,7 +70,7 @@ def source_files(files: DataFrame, source: str | None = None) -> DataFrame:
     files = files.withColumn("source", source_name())
     files = files.where(F.col("source") == source if source else F.col("source").isNotNull())
     line = F.col("_header_line")
-    names = F.transform(F.when(line != "", split_fields(line)), lambda name: lowered(trimmed(name)))
+    names = F.transform(F.transform(F.when(line != "", split_fields(line)), trimmed), lowered)
     empty_lines_before = F.regexp_count(F.regexp_extract("file_text", _HEADER_LINE, 1), F.lit(r"\n"))
     described = with_columns_once(
         files.withColumn("_header_line", F.regexp_extract("file_text", _HEADER_LINE, 2)),
@@ -80,7 +88,7 @@ def records(files: DataFrame) -> DataFrame:
     """
     numbered = (
         _in_pieces(files.where("is_readable").withColumn("_width", F.size("header")))
-        .select("*", F.posexplode("_piece").alias("line_no", "line_text"))
+        .select("*", F.posexplode(F.split("_piece", "\n")).alias("line_no", "line_text"))
         .withColumn("line_no", F.col("_piece_no") * _PIECE_LINES + F.col("line_no") + 1)
         .where((F.col("line_no") > F.col("header_line_no")) & (F.col("line_text") != ""))
     )
@@ -91,10 +99,11 @@ def records(files: DataFrame) -> DataFrame:
 
 def _in_pieces(files: DataFrame) -> DataFrame:
     """Deal the lines out to the tasks in pieces, so that one huge file isn't parsed by a single task."""
-    starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(_PIECE_LINES))
-    pieces = F.transform(starts, lambda start: F.slice("_lines", start, _PIECE_LINES))
-    cut = files.withColumn("_lines", lines()).select("*", F.posexplode(pieces).alias("_piece_no", "_piece"))
-    return cut.drop("file_text", "_lines").repartition("file_path", "_piece_no")
+    pieces = F.regexp_extract_all(F.concat(_plain_text(), F.lit("\n")), F.lit(_PIECE), 0)
+    cut = files.select("*", F.posexplode(pieces).alias("_piece_no", "_piece"))
+    # Naming the number keeps Spark from merging partitions that compress well but are slow to parse.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.drop("file_text").repartition(tasks, "file_path", "_piece_no")
 
 
 def sound_records(files: DataFrame, names: Sequence[str], **named_by: str) -> DataFrame:

@@ -67,17 +67,21 @@ def signal_medians_up_to(files: DataFrame, last: date) -> DataFrame:
     chosen = source_files(files.where(folder_date <= last), "clickstream").where("is_readable")
     visits = sound_records(chosen, ["customer_id"]).where(F.col("customer_id").isNotNull())
     visits = visits.withColumn("customer_id", trimmed(F.col("customer_id")))
-
     cells = visits.select("customer_id", "fields", F.posexplode("header").alias("position", "feature"))
-    cells = cells.where(F.col("feature").startswith(schemas.SIGNAL_PREFIX))
-    values = with_columns_once(cells.withColumn("text", F.get("fields", "position")), {"value": strict_number("text")})
-    every_signal = F.explode(F.lit(_signal_names(chosen)).cast("array<string>"))
+
+    # The id's own cell gets a value too, which keeps a customer in the result who has no other.
+    is_id, is_signal = F.col("feature") == "customer_id", F.col("feature").startswith(schemas.SIGNAL_PREFIX)
+    value = F.when(is_signal, strict_number("text")).when(is_id, 0.0)
+    values = with_columns_once(cells.withColumn("text", F.get("fields", "position")), {"value": value})
+    by_signal = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("value_count", "median_value"))))
+    found = F.try_element_at("by_signal", F.col("feature"))
     return (
-        visits.select("customer_id")
-        .distinct()
-        .withColumn("feature", every_signal)
-        .join(medians(values, ["customer_id", "feature"]).hint("merge"), ["customer_id", "feature"], "left")
-        .withColumn("value_count", or_zero("value_count"))
+        medians(values, ["customer_id", "feature"])
+        .groupBy("customer_id")
+        .agg(by_signal.alias("by_signal"))
+        .withColumn("feature", F.explode(F.lit(_signal_names(chosen)).cast("array<string>")))
+        .withColumns({"value_count": or_zero(found["value_count"]), "median_value": found["median_value"]})
+        .drop("by_signal")
     )
 
 

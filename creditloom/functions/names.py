@@ -1,5 +1,7 @@
 """Column names that come from file headers, and so may hold dots, spaces or backticks."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The column that has exactly this name."""
     return F.expr(quoted(name))
+
+
+def array_of(names: Iterable[str]) -> Column:
+    """An array of the columns that have these names."""
+    return F.expr(f"array({', '.join(map(quoted, names))})")

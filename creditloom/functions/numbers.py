@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
-from creditloom.functions.text import PADDING, WHITE_SPACE, whole_text
+from creditloom.functions.text import PADDING, whole_text
 
 _PLAIN_DECIMAL = r"\A-?\d{1,30}+(?:\.\d++)?\z"
 _ANY_DECIMAL = whole_text(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
@@ -32,7 +32,8 @@ def loose_number(name: str) -> Column:
 def strict_number(name: str) -> Column:
     """The text as a number if, once trimmed, it is a decimal with optional sign and exponent."""
     text = quoted(name)
-    trimmed_number = _if_finite(f"double(btrim({text}, '{WHITE_SPACE}'))")
+    padding = f"translate({text}, '0123456789+-.eE', '')"
+    trimmed_number = _if_finite(f"double(btrim({text}, {padding}))")
     # Nearly every value passes the first test, which costs a third of the full one.
     return F.expr(
         f"""CASE

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-PADDING = r"\p{IsWhite_Space}*+"
+_WHITE_SPACE = r"\p{IsWhite_Space}"
+PADDING = f"{_WHITE_SPACE}*+"
 
 # The texts that CSV exports write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
@@ -27,7 +22,8 @@ def whole_text(pattern: str) -> str:
 
 def trimmed(text: Column) -> Column:
     """The text without outer white space; unlike ``trim``, also tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # The look-behind tries each inner run of white space once, which keeps the time linear.
+    return F.regexp_replace(text, rf"\A{_WHITE_SPACE}++|{_WHITE_SPACE}(?<!{_WHITE_SPACE}{{2}}){PADDING}\z", "")
 
 
 def lowered(text: Column) -> Column:

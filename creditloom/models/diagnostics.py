@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.models.inputs import LEAKING_COLUMNS, aligned, filled, gap_count, input_array
+from creditloom.functions.names import array_of
+from creditloom.models.inputs import LEAKING_COLUMNS, aligned, filled, gap_count
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import feature_values
@@ -31,7 +32,7 @@ def batch_matrix(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     fill = column_medians(rows, inputs)
     fillable = [name for name in inputs if fill[name] is not None]
     complete = filled(rows.withColumn("filled_count", gap_count(fillable)), fill)
-    return complete.select(*LOAN_MONTH, input_array(inputs).alias("features"), "filled_count")
+    return complete.select(*LOAN_MONTH, array_of(inputs).alias("features"), "filled_count")
 
 
 def leak_scan(data: TrainingSet) -> DataFrame:

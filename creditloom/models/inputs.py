@@ -52,10 +52,6 @@ def aligned(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return with_numbers(features, inputs, strict_number).select(*LOAN_MONTH, *values)
 
 
-def input_array(inputs: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(map(quoted, inputs))})")
-
-
 def gap_count(inputs: Sequence[str]) -> Column:
     """How many of a row's inputs are null."""
     return F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NULL)" for name in inputs)]))

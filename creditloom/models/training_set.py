@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.errors import NoDataError
-from creditloom.models.inputs import Medians, aligned, filled, input_array, model_inputs
+from creditloom.functions.names import array_of
+from creditloom.models.inputs import Medians, aligned, filled, model_inputs
 from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.quantiles import column_medians
@@ -124,7 +125,7 @@ class TrainingSet:
     def matrix(self) -> DataFrame:
         """Every labelled row with its ``split``, its ``class_weight`` and its gap-filled ``features``."""
         weight = F.when(self.is_training(), self.class_weight()).alias("class_weight")
-        features = input_array(self.inputs).alias("features")
+        features = array_of(self.inputs).alias("features")
         return filled(self.rows, self.medians).select(*LOAN_MONTH, self.split(), LABEL, weight, features)
 
 

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.names import column
-from creditloom.operators.columns import feature_values
+from creditloom.functions.names import array_of, column
 from creditloom.operators.running import running_totals
 
 
@@ -50,8 +49,9 @@ def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each double column, all from one pass; ``None`` for a column without values."""
-    found = medians(feature_values(rows, columns), ["feature"]).collect() if columns else []
-    return dict.fromkeys(columns) | {row.feature: row.median_value for row in found}
+    cells = rows.select(F.posexplode(array_of(columns)).alias("position", "value"))
+    found = medians(cells, ["position"]).collect() if columns else []
+    return dict.fromkeys(columns) | {columns[row.position]: row.median_value for row in found}
 
 
 def medians_to_date(values: DataFrame, by: Sequence[str], period: str, periods: int) -> DataFrame:

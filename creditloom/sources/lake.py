@@ -30,8 +30,9 @@ class Lake:
         self.predictions = MonthlyTable(
             spark, f"{gold}/prediction_store", "snapshot_date", schemas.PREDICTIONS, "score"
         )
-        self.monitoring_summary = Table(spark, f"{gold}/monitor_store/summary", made_by="monitor")
-        self.monitoring_history = Table(spark, f"{gold}/monitor_store/history", made_by="monitor")
+        self.monitor_store_path = f"{gold}/monitor_store"
+        self.monitoring_summary = Table(spark, f"{self.monitor_store_path}/summary", made_by="monitor")
+        self.monitoring_history = Table(spark, f"{self.monitor_store_path}/history", made_by="monitor")
         self.malformed_records = Table(spark, f"{self.root}/quarantine/malformed_records")
         self.rejected_changes = MonthlyTable(spark, f"{self.root}/quarantine/rejected_changes", "received_month")
         self.model_store_path = f"{self.root}/model_store"

@@ -11,6 +11,7 @@ from creditloom.monitoring.drift import Baseline
 from creditloom.months import DEFAULT_MONTHS
 from creditloom.operators.lineage import scratch_path
 from creditloom.sources.catalog import read_table, stream_table
+from creditloom.sources.lake import Lake
 from creditloom.streaming import customers, deliveries, ledger, postings, scores
 
 
@@ -42,7 +43,7 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store, revised as postings come in."""
-    return ledger.labels(_ledger(spark, data_dir), scratch_path(spark, "label-store"), DEFAULT_MONTHS).catch_up()
+    return ledger.labels(_ledger(spark, data_dir), Lake.scratch(spark).labels.path, DEFAULT_MONTHS).catch_up()
 
 
 def stream_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +72,21 @@ def stream_click_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_outcome_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's accuracy and default rates, from a stream of scores and a stream of labels."""
     labels = stream_table(spark, data_dir, "loan_outcomes", schemas.LABELS)
-    return scores.outcome_metrics(_scores(spark, data_dir), labels, scratch_path(spark, "monitor-store")).catch_up()
+    path = f"{Lake.scratch(spark).monitor_store_path}/live_outcomes"
+    return scores.outcome_metrics(_scores(spark, data_dir), labels, path).catch_up()
 
 
 def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of incoming scores against the first scored month."""
     baseline = Baseline.earliest(read_table(spark, data_dir, "past_scores"))
-    return scores.drift(_scores(spark, data_dir), baseline, scratch_path(spark, "monitor-store")).catch_up()
+    path = f"{Lake.scratch(spark).monitor_store_path}/live_drift"
+    return scores.drift(_scores(spark, data_dir), baseline, path).catch_up()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan record scored on arrival by a stored logistic regression."""
-    profiles, outcomes = read_model_book(spark, data_dir)
-    models = ModelStore(spark, scratch_path(spark, "model-store"))
+    lake, (profiles, outcomes) = Lake.scratch(spark), read_model_book(spark, data_dir)
+    models = ModelStore(spark, lake.model_store_path)
     models.save(fit_logistic(fitting_set(profiles, outcomes)))
     arriving = stream_table(spark, data_dir, "loan_profiles", profiles.schema)
-    return scores.scoring(arriving, models, scratch_path(spark, "prediction-store")).catch_up()
+    return scores.scoring(arriving, models, lake.predictions.path).catch_up()

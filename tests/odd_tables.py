@@ -22,7 +22,8 @@ DATES = [
     *("2022-06-30", "7/1/22", "7/2/2022", "2022-12-31", "2023-01-01", "1/1/23", "01/02/2023", "31-JAN-23"),
     *("2023-02-01 23:59:59", " 2023-03-01\xa0", "3/15/23", "2023-07-01", "1-jul-23", "7/2/23", "2023-08-31"),
     *("2/29/24", "2024-03-01", "8/31/2024", "2024-12-01", "12/2/24", "31-Dec-24", "2025-01-01", "6/1/25", "6/2/25"),
-    *("1/1/69", "12/31/68", "2/29/23", "13/5/23", "2023-1-5", "2023-01-05T10:00:00", "5-Foo-23", "soon", "", None),
+    *("0001-01-01", "1582-10-10", "1/1/69", "12/31/68", "9999-12-31"),
+    *("2/29/23", "13/5/23", "2023-1-5", "2023-01-05T10:00:00", "5-Foo-23", "soon", "", None),
 ]
 AMOUNTS = [0.0, 0.0, -0.0, 100.0, 100.0, 250.5, -100.0, NAN, INF, None]
 LOOSE_NUMBERS = ["3", "3", "0", "-1", "-3", "-100", "7_", "$1,234.50", "1e5", ".5", "5.", "12-3", "-", "", "NA", None]
@@ -32,7 +33,7 @@ MONTHS = [date(2023, 1, 1), date(2023, 2, 1), date(2023, 4, 1), date(2023, 5, 1)
 _TEXT_CHOICES = {
     "customer_id": PADDED_CUSTOMERS,
     "snapshot_date": DATES,
-    "name": ['Doe, "J"', "two\nlines", "back\\slash\\", "#first", None],
+    "name": ['Doe, "J"', "two\nlines", "two\r\nlines\r", "back\\slash\\", "#first", None],
     "ssn": ["000-00-0000", None],
     "age": ["17", "18", "30", "30_", "74", "75", "-500", "old", None],
     "occupation": ["Baker", " Baker\t", "baker", "Café", "_", " _ ", "_____", "", "null", None],
