@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.cleaning.customers import ERROR_CODES, accepted, identify, is_rejected, signal_columns, with_numbers
-from creditloom.cleaning.ledger import known_since, type_ledger
+from creditloom.cleaning.customers import ERROR_CODES, accepted, identify, is_rejected, signal_columns
+from creditloom.cleaning.ledger import is_final, known_since, type_ledger
 from creditloom.functions.names import column
 from creditloom.functions.numbers import loose_number, or_zero, strict_number
-from creditloom.labels.rules import is_final
 from creditloom.months import MonthRange
-from creditloom.operators.columns import feature_values, with_columns_once
+from creditloom.operators.columns import feature_values, with_columns_once, with_numbers
 from creditloom.operators.quantiles import medians_to_date
 from creditloom.operators.reports import on_grid
 

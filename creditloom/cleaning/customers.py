@@ -1,6 +1,6 @@
 """Cleaning of the three customer tables: attributes, financials and clickstream."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from creditloom import schemas
 from creditloom.functions.dates import month_start, read_date
 from creditloom.functions.names import column
-from creditloom.functions.numbers import duration_in_months, finite, loose_number, strict_number
+from creditloom.functions.numbers import duration_in_months, loose_number, strict_number
 from creditloom.functions.text import replace_placeholders, trimmed
 from creditloom.months import MonthRange
 from creditloom.operators.columns import (
     normalize_names,
-    numeric_columns,
     require_columns,
     with_absent_as_null,
     with_columns_once,
+    with_numbers,
 )
 from creditloom.operators.quantiles import column_medians
 
@@ -51,14 +51,6 @@ def identify(raw: DataFrame, table: str) -> DataFrame:
     return with_columns_once(rows, keys)
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
-    """Turn those of the named columns that are present into doubles; text is read with ``read``."""
-    typed, present = set(numeric_columns(rows)), set(rows.columns)
-    return rows.withColumns(
-        {name: (finite if name in typed else read)(name) for name in names if name in present}
-    )
-
-
 def is_rejected(name: str, number: Column) -> Column:
     """Whether cleaning refuses this value of the named column, although it is a number."""
     if name == "age":

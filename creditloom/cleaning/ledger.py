@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.cleaning.customers import with_numbers
 from creditloom.functions.dates import month_start, read_date
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
 from creditloom.months import MonthRange
-from creditloom.operators.columns import normalize_names, with_absent_as_null, with_columns_once
+from creditloom.operators.columns import normalize_names, with_absent_as_null, with_columns_once, with_numbers
 
 # What a posting says about its loan. Postings of one date are ranked on these columns in turn.
 POSTING_VALUES = ("customer_id", "loan_start_date", *schemas.LEDGER_COUNTERS, *schemas.LEDGER_AMOUNTS)
@@ -50,7 +49,23 @@ def dated(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("loan_id").isNotNull() & F.col("post_date").isNotNull())
 
 
+def is_overdue() -> Column:
+    """Whether a posting leaves arrears. Like the next two, this is false rather than null for unknown values."""
+    return F.coalesce(F.col("overdue_amt") > 0, F.lit(False))
+
+
+def is_final() -> Column:
+    """Whether a posting is that of the loan's last instalment."""
+    return F.coalesce(F.col("installment_num") == F.col("tenure"), F.lit(False))
+
+
+def is_leftover() -> Column:
+    """Whether a posting is the final instalment and still leaves a balance."""
+    return is_final() & F.coalesce(F.col("balance") > 0, F.lit(False))
+
+
 def with_post_month(postings: DataFrame) -> DataFrame:
+    """Add the month of each posting, which is null for an undated one."""
     return postings.withColumn("post_month", month_start("post_date"))
 
 

@@ -49,13 +49,14 @@ def validate_headers(files: DataFrame) -> DataFrame:
         *(F.when(F.col("source") == source, F.lit(sorted(names))) for source, names in REQUIRED_COLUMNS.items()),
         F.array(),
     )
-    seen_before = F.filter("header", lambda name, index: F.array_position("header", name) <= index)
-    checked = source_files(files).select(
+    same_as_before = F.filter("header", lambda name, index: name == F.get("header", index - 1))
+    headers = source_files(files).withColumn("header", F.sort_array("header"))
+    checked = headers.select(
         "file_path",
         "source",
         F.size("header").alias("column_count"),
         F.array_except(required, "header").alias("missing_columns"),
-        F.sort_array(F.array_distinct(seen_before)).alias("repeated_columns"),
+        F.array_distinct(same_as_before).alias("repeated_columns"),
     )
     complaints = F.size("missing_columns") + F.size("repeated_columns")
     return checked.withColumn("is_valid", (F.col("column_count") > 0) & (complaints == 0))

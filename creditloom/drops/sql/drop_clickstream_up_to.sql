@@ -7,7 +7,9 @@ WITH chosen AS (
         >= TRY_CAST(regexp_extract(file_path, '(?:^|/)snapshot_date=(\d{4}-\d\d-\d\d)/[^/]*$', 1) AS DATE)
 ),
 readings AS (
-    SELECT cells[list_position(names, 'customer_id')] AS visitor, feature, cells[list_position(names, feature)] AS reading
+    SELECT
+        cells[list_position(names, 'customer_id')] AS visitor,
+        feature, cells[list_position(names, feature)] AS reading
     FROM (
         SELECT *, unnest((SELECT list_distinct(flatten(list(names))) FROM chosen)) AS feature
         FROM source_records SEMI JOIN chosen USING (file_path)

@@ -7,9 +7,8 @@ shuffle. All windows run over those digests, so a loan with any number of postin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.ledger import POSTING_VALUES, dated, known_since
+from creditloom.cleaning.ledger import POSTING_VALUES, dated, is_overdue, known_since
 from creditloom.functions.numbers import or_zero, ratio
-from creditloom.labels.rules import is_overdue
 from creditloom.months import MonthRange
 from creditloom.operators.columns import with_columns_once
 from creditloom.operators.timeline import carry_forward

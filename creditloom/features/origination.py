@@ -8,11 +8,12 @@ holds a large share of both the loans and the visits.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns, with_numbers
+from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns
 from creditloom.features.loans import loan_starts
 from creditloom.functions.dates import month_start
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import loose_number, or_zero
+from creditloom.operators.columns import with_numbers
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.skew import heavy_keys, salted_lookups
 

@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.customers import with_numbers
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
-from creditloom.operators.columns import feature_values, numeric_columns, require_columns
+from creditloom.operators.columns import feature_values, numeric_columns, require_columns, with_numbers
 from creditloom.operators.quantiles import medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 

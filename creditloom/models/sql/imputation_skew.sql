@@ -7,4 +7,5 @@ FROM (
     WHERE is_input
     GROUP BY ALL
 )
-LEFT JOIN (SELECT feature, median(value) AS train_median FROM profile_values WHERE is_training GROUP BY ALL) USING (feature)
+LEFT JOIN (SELECT feature, median(value) AS train_median FROM profile_values WHERE is_training GROUP BY ALL)
+    USING (feature)

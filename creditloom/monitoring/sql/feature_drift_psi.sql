@@ -6,11 +6,12 @@ WITH months AS (
     WHERE is_input
     GROUP BY ALL
 ),
+earliest AS (SELECT *, @decile_cuts(numbers) AS cuts FROM months QUALIFY snapshot_date = min(snapshot_date) OVER ()),
 sizes AS (
     SELECT
         later.*, earliest.snapshot_date AS reference_snapshot, cuts,
         @bin_sizes(earliest.numbers) AS expected, @bin_sizes(later.numbers) AS actual
-    FROM (SELECT *, @decile_cuts(numbers) AS cuts FROM months QUALIFY snapshot_date = min(snapshot_date) OVER ()) AS earliest
+    FROM earliest
     JOIN months AS later ON later.feature = earliest.feature AND later.snapshot_date > earliest.snapshot_date
 )
 SELECT

@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT DISTINCT
         pd_score AS threshold,
-        sum(label_default) OVER (ORDER BY pd_score DESC) AS tp, sum(1 - label_default) OVER (ORDER BY pd_score DESC) AS fp,
+        sum(label_default) OVER (ORDER BY pd_score DESC) AS tp,
+        sum(1 - label_default) OVER (ORDER BY pd_score DESC) AS fp,
         sum(label_default) OVER () AS positives, sum(1 - label_default) OVER () AS negatives
     FROM labelled_scores
 )

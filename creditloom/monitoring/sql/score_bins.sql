@@ -1,7 +1,10 @@
 -- The bins of all scores of each month under the cuts of every earlier month, where both have scores.
 -- uses: scored_loans
 WITH months AS (
-    SELECT snapshot_date, list(pd_score ORDER BY pd_score) AS scores FROM scored_loans WHERE pd_score IS NOT NULL GROUP BY ALL
+    SELECT snapshot_date, list(pd_score ORDER BY pd_score) AS scores
+    FROM scored_loans
+    WHERE pd_score IS NOT NULL
+    GROUP BY ALL
 ),
 sizes AS (
     SELECT

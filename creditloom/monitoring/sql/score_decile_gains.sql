@@ -2,8 +2,8 @@
 -- uses: labelled_scores
 WITH ranked AS (
     SELECT *,
-        ((row_number() OVER (whole_month ORDER BY pd_score DESC, loan_id) - 1) * 10 // count(*) OVER whole_month + 1)::INTEGER
-            AS decile,
+        ((row_number() OVER (whole_month ORDER BY pd_score DESC, loan_id) - 1) * 10
+            // count(*) OVER whole_month + 1)::INTEGER AS decile,
         nullif(sum(label_default) OVER whole_month, 0) AS month_defaults,
         count(*) OVER whole_month AS month_loans
     FROM labelled_scores

@@ -12,7 +12,8 @@ FROM (
     SELECT
         snapshot_date, segment_column, coalesce(segment, '(none)') AS segment_value,
         count(*) AS loans, avg(label_default) AS default_rate, avg(pd_score) AS mean_score,
-        list(pd_score) FILTER (label_default = 1) AS bad_scores, list(pd_score) FILTER (label_default = 0) AS good_scores
+        list(pd_score) FILTER (label_default = 1) AS bad_scores,
+        list(pd_score) FILTER (label_default = 0) AS good_scores
     FROM members
     GROUP BY ALL
 )

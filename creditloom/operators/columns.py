@@ -1,7 +1,7 @@
 """Checking, choosing and reshaping columns while a plan is being built."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from creditloom.errors import SchemaError
 from creditloom.functions.names import quoted
+from creditloom.functions.numbers import finite
 
 
 def normal_names(names: Iterable[str]) -> list[str]:
@@ -45,6 +46,14 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
 
 
+def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
+    """Turn those of the named columns that are present into doubles; text is read with ``read``."""
+    typed, present = set(numeric_columns(rows)), set(rows.columns)
+    return rows.withColumns(
+        {name: (finite if name in typed else read)(name) for name in names if name in present}
+    )
+
+
 def with_columns_once(rows: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters refer to.
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.ledger import dated
+from creditloom.cleaning.ledger import dated, is_overdue
 from creditloom.features.loans import latest_postings, loan_starts
 from creditloom.functions.dates import month_start
 from creditloom.functions.numbers import or_zero
-from creditloom.labels.rules import is_overdue
 from creditloom.months import MonthRange
 from creditloom.operators.lineage import checkpoint
 

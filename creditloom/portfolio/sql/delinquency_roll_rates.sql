@@ -9,5 +9,6 @@ SELECT
     later.snapshot_date, earlier.state AS from_state, later.state AS to_state, count(*) AS loans,
     count(*) / sum(count(*)) OVER (PARTITION BY later.snapshot_date, earlier.state) AS roll_rate
 FROM states AS earlier
-JOIN states AS later ON later.loan_id = earlier.loan_id AND later.snapshot_date = earlier.snapshot_date + INTERVAL 1 MONTH
+JOIN states AS later
+    ON later.loan_id = earlier.loan_id AND later.snapshot_date = earlier.snapshot_date + INTERVAL 1 MONTH
 GROUP BY later.snapshot_date, earlier.state, later.state

@@ -119,12 +119,10 @@ class PartitionedTable(_Store):
         """
         if self._is_fed_by_stream():
             raise CreditloomError(f"a stream appends to {self.path}; a batch job may not replace its folders")
+        self._finish_merge()
         covering, before = list(covering), self._folders()
         old_files = {value: (self.location / before[value]).any_entry() for value in covering if value in before}
-
-        # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
-        writer = rows.hint("rebalance", self.folder_column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.folder_column)
+        self._write_folders(rows)
 
         # File names are unique to a write, so a folder that still has an old file got no new rows.
         stale = [value for value, old_file in old_files.items() if old_file and old_file.exists()]
@@ -143,7 +141,7 @@ class PartitionedTable(_Store):
 
         If none of those folders exists yet, the changes are stored as they are. Otherwise the new
         content is first written out in full beside the table: should the job stop while it is being
-        swapped in, the next merge finishes the swap before it goes on. Repeating a merge is harmless
+        swapped in, the next write finishes the swap before it goes on. Repeating a merge is harmless
         as long as ``combine`` is idempotent.
         """
         self._finish_merge()
@@ -158,6 +156,11 @@ class PartitionedTable(_Store):
         else:
             self.replace(changes)
 
+    def _write_folders(self, rows: DataFrame) -> None:
+        # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
+        writer = rows.hint("rebalance", self.folder_column).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.folder_column)
+
     @property
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path}/_merge/staged")
@@ -165,7 +168,7 @@ class PartitionedTable(_Store):
     def _finish_merge(self) -> None:
         state = self.location / "_merge/state"
         if state.exists() and state.read_text() == "staged":
-            self.replace(self._staged.read())
+            self._write_folders(self._staged.read())
             state.write_text("done")
 
     def _is_fed_by_stream(self) -> bool:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns, with_numbers, within_months
+from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns, within_months
 from creditloom.features.store import with_ratios
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import loose_number
 from creditloom.months import MonthRange
+from creditloom.operators.columns import with_numbers
 from creditloom.schemas import FINANCIAL_NUMBERS
 from creditloom.sources.stores import MonthlyTable, PartitionedTable
 from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, bucket_of, merging, replacing_by

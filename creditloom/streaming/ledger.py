@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.cleaning.corrections import newest_versions, rejected_changes, winning_changes
-from creditloom.cleaning.ledger import dated, type_ledger, with_post_month
+from creditloom.cleaning.ledger import dated, is_leftover, is_overdue, type_ledger, with_post_month
 from creditloom.functions.numbers import or_zero
-from creditloom.labels.rules import DEFAULT_HORIZON, is_leftover, is_overdue, label_loans
+from creditloom.labels.rules import DEFAULT_HORIZON, label_loans
 from creditloom.months import MonthRange
 from creditloom.schemas import LABEL, LOAN_MONTH
 from creditloom.sources.stores import MonthlyTable, PartitionedTable

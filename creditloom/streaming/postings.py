@@ -55,7 +55,9 @@ def _append_unseen(stored: PartitionedTable, batch: DataFrame, batch_id: int) ->
     postings, earlier = _fingerprinted(batch), stored.folder_values() - {batch_id}
     if earlier:
         month = F.col("post_month")
-        batch_months = [value for (value,) in postings.select(month).dropna().distinct().collect()]
+        # Going through text lets placeholder dates such as 0001-01-01 become literals too.
+        as_text = postings.select(month.cast("string")).dropna().distinct().collect()
+        batch_months = [F.lit(text).cast("date") for (text,) in as_text]
         candidates = stored.read(earlier).where(month.isin(batch_months) | month.isNull())
         # Finding the repeats first lets a small batch be the side that is sent to the stored table.
         repeats = candidates.join(postings, "fingerprint", "left_semi")

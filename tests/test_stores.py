@@ -76,7 +76,7 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(spark, table, monkeypat
 
     changes = frame(spark, SCHEMA, [("b", 20, FEB)])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(table, "replace", stop_with_february_gone)
+        patch.setattr(table, "_write_folders", stop_with_february_gone)
         table.merge(changes, replacing_by(["id"]))
     table.merge(changes, replacing_by(["id"]))
     assert rows_of(table.read()) == [("a", 1, JAN), ("b", 20, FEB), ("c", 3, FEB)]
