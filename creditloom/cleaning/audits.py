@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.cleaning.customers import ERROR_CODES, accepted, identify, is_rejected, signal_columns
+from creditloom.cleaning.customers import ERROR_CODES, identify, is_rejected, signal_columns, without_error_codes
 from creditloom.cleaning.ledger import is_final, known_since, type_ledger
 from creditloom.functions.names import column
 from creditloom.functions.numbers import loose_number, or_zero, strict_number
@@ -30,13 +30,13 @@ def cleaning_impact(attributes: DataFrame, financials: DataFrame, clickstream: D
     return reduce(DataFrame.union, reports)
 
 
-def _impact_on(raw: DataFrame, source: str, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
+def _impact_on(raw: DataFrame, source: str, names: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
     text, number, name = F.col("value"), F.col("number"), F.col("feature")
-    cells = with_columns_once(feature_values(raw, names), {"number": read("value")})
+    cells = with_columns_once(feature_values(raw, names), {"number": read(text)})
     rejected = F.lit(False)
     for checked in {"age", *ERROR_CODES}.intersection(names):
         rejected |= (name == checked) & is_rejected(checked, number)
-    as_written = number if read is strict_number else strict_number("value")
+    as_written = number if read is strict_number else strict_number(text)
     counts = {
         "row_count": F.count("*"),
         "null_rows": F.count_if(text.isNull()),
@@ -136,8 +136,7 @@ def fill_medians_over_time(attributes: DataFrame, financials: DataFrame, months:
     shows how much hindsight that adds.
     """
     ages = with_numbers(identify(attributes, "attributes"), ["age"], loose_number)
-    coded = with_numbers(identify(financials, "financials"), list(ERROR_CODES), loose_number)
-    coded = coded.withColumns({name: accepted(name) for name in ERROR_CODES})
+    coded = without_error_codes(identify(financials, "financials"))
     values = feature_values(ages, ["age"], ["snapshot_date"]).union(
         feature_values(coded, list(ERROR_CODES), ["snapshot_date"])
     )

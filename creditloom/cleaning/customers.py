@@ -58,9 +58,10 @@ def is_rejected(name: str, number: Column) -> Column:
     return number.isin(*ERROR_CODES[name]) if name in ERROR_CODES else F.lit(False)
 
 
-def accepted(name: str) -> Column:
-    """The named numeric column with null in place of its rejected values."""
-    return F.when(~is_rejected(name, F.col(name)), F.col(name))
+def without_error_codes(financials: DataFrame) -> DataFrame:
+    """Read just the columns that have error codes as numbers, with null in place of the codes."""
+    coded = [name for name in ERROR_CODES if name in financials.columns]
+    return with_numbers(financials, coded, loose_number).withColumns({name: _accepted(name) for name in coded})
 
 
 def signal_columns(rows: DataFrame) -> list[str]:
@@ -86,9 +87,8 @@ def clean_financials(raw: DataFrame) -> DataFrame:
     Apart from the two key columns, a column that the table lacks is simply not cleaned.
     """
     rows = require_columns(normalize_names(raw), KEY_COLUMNS, "financials")
-    rows = with_numbers(rows, schemas.FINANCIAL_NUMBERS, loose_number)
     coded = [name for name in ERROR_CODES if name in rows.columns]
-    medians = column_medians(rows.select(*(accepted(name).alias(name) for name in coded)), coded)
+    medians = column_medians(without_error_codes(rows), coded)
 
     texts = {
         name: replace_placeholders(F.col(name), PLACEHOLDERS[name], UNKNOWN)
@@ -96,8 +96,9 @@ def clean_financials(raw: DataFrame) -> DataFrame:
         if name in rows.columns
     }
     if "credit_history_age" in rows.columns:
-        texts["credit_history_months"] = duration_in_months("credit_history_age")
-    cleaned = _filled(identify(rows, "financials"), medians).withColumns(texts)
+        texts["credit_history_months"] = duration_in_months(F.col("credit_history_age"))
+    numbers = with_numbers(identify(rows, "financials"), schemas.FINANCIAL_NUMBERS, loose_number)
+    cleaned = _filled(numbers, medians).withColumns(texts)
     return _in_order(cleaned, [*schemas.FINANCIALS.names, "credit_history_months"])
 
 
@@ -114,8 +115,12 @@ def within_months(cleaned: DataFrame, months: MonthRange) -> DataFrame:
     return cleaned.where(months.covers(day)).withColumn("snapshot_month", month_start(day))
 
 
+def _accepted(name: str) -> Column:
+    return F.when(~is_rejected(name, F.col(name)), F.col(name))
+
+
 def _filled(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(accepted(name), F.lit(median)) for name, median in medians.items()})
+    return rows.withColumns({name: F.coalesce(_accepted(name), F.lit(median)) for name, median in medians.items()})
 
 
 def _in_order(rows: DataFrame, declared: Sequence[str]) -> DataFrame:

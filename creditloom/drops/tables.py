@@ -71,7 +71,7 @@ def signal_medians_up_to(files: DataFrame, last: date) -> DataFrame:
 
     # The id's own cell gets a value too, which keeps a customer in the result who has no other.
     is_id, is_signal = F.col("feature") == "customer_id", F.col("feature").startswith(schemas.SIGNAL_PREFIX)
-    value = F.when(is_signal, strict_number("text")).when(is_id, 0.0)
+    value = F.when(is_signal, strict_number(F.col("text"))).when(is_id, 0.0)
     values = with_columns_once(cells.withColumn("text", F.get("fields", "position")), {"value": value})
     by_signal = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("value_count", "median_value"))))
     found = F.try_element_at("by_signal", F.col("feature"))

@@ -1,5 +1,5 @@
 """Column expressions that read dirty text. All run in the JVM and give null instead of failing.
 
-The readers that are applied to dozens of columns take a column name and are written as SQL text.
-That is one call into the JVM per column, where the Column API would make hundreds.
+Those that are long, or are applied to dozens of columns, take a column name and are written as SQL
+text. That is one call into the JVM, where the Column API would make hundreds.
 """

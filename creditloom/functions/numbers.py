@@ -4,50 +4,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
-from creditloom.functions.text import PADDING, whole_text
+from creditloom.functions.text import PADDING, trimmed, whole_text
 
-_PLAIN_DECIMAL = r"\A-?\d{1,30}+(?:\.\d++)?\z"
+_SMALL_INTEGER = r"\A-?\d{1,9}+\z"
+_PLAIN_DECIMAL = r"\A-?\d{1,30}+\.\d++\z"
 _ANY_DECIMAL = whole_text(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
 
-def _if_finite(number: str) -> str:
-    # The remainder keeps finite numbers and makes the others NaN, evaluating its input only once.
-    return f"nanvl({number} % double('inf'), NULL)"
-
-
 def finite(name: str) -> Column:
     """A numeric column as a double, with null for NaN and the infinities."""
     number = f"double({quoted(name)})"
     return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
-def loose_number(name: str) -> Column:
+def _finite_result(number: Column) -> Column:
+    # The remainder keeps finite numbers and makes the others NaN, evaluating its input only once.
+    return F.nanvl(number % float("inf"), F.lit(None))
+
+
+def loose_number(text: Column) -> Column:
     """What remains of a text without its stray characters: ``$1,234.50_`` is 1234.5.
 
     Only digits, ``.`` and ``-`` are kept, so ``1e5`` reads as 15, and ``12-3`` as null.
     """
-    return F.expr(_if_finite(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS double)"))
+    remainder = F.regexp_replace(text, "[^0-9.-]", "")
+    return _if_plain(text).otherwise(_finite_result(remainder.try_cast("double")))
 
 
-def strict_number(name: str) -> Column:
+def strict_number(text: Column) -> Column:
     """The text as a number if, once trimmed, it is a decimal with optional sign and exponent."""
-    text = quoted(name)
-    padding = f"translate({text}, '0123456789+-.eE', '')"
-    trimmed_number = _if_finite(f"double(btrim({text}, {padding}))")
-    # Nearly every value passes the first test, which costs a third of the full one.
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN double({text})
-            WHEN {text} RLIKE r'{_ANY_DECIMAL}' THEN {trimmed_number}
-        END"""
-    )
-
-
-def duration_in_months(name: str) -> Column:
+    return _if_plain(text).when(text.rlike(_ANY_DECIMAL), _finite_result(trimmed(text).cast("double")))
+
+
+def _if_plain(text: Column) -> Column:
+    """The cases that nearly every value falls in, which cost a third of the general ones."""
+    whole = F.when(text.rlike(_SMALL_INTEGER), text.cast("int").cast("double"))
+    return whole.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
+
+
+def duration_in_months(text: Column) -> Column:
     """The months in a text like ``7 Years and 5 Months``; an absent unit counts as 0."""
 
     def amount(unit: str) -> Column:
-        digits = F.regexp_extract(quoted(name), rf"(?i)(?<!\d)(\d++){PADDING}{unit}", 1)
+        digits = F.regexp_extract(text, rf"(?i)(?<!\d)(\d++){PADDING}{unit}", 1)
         return F.concat(F.lit("0"), digits).try_cast("int")
 
     return F.try_add(F.try_multiply(amount("year"), F.lit(12)), amount("month"))
@@ -55,7 +54,7 @@ def duration_in_months(name: str) -> Column:
 
 def ratio(dividend: str, divisor: str, epsilon: float = 0.0) -> Column:
     """``dividend / (divisor + epsilon)`` of two columns, or null where the divisor is 0."""
-    return F.expr(_if_finite(f"try_divide({quoted(dividend)}, nullif({quoted(divisor)}, 0) + {epsilon!r}D)"))
+    return _finite_result(F.try_divide(dividend, F.nullif(divisor, F.lit(0)) + epsilon))
 
 
 def or_zero(number: Column | str) -> Column:

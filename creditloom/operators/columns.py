@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloom.errors import SchemaError
-from creditloom.functions.names import quoted
+from creditloom.functions.names import array_of, quoted
 from creditloom.functions.numbers import finite
 
 
@@ -46,12 +46,16 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[str], Column]) -> DataFrame:
+def with_numbers(rows: DataFrame, names: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
     """Turn those of the named columns that are present into doubles; text is read with ``read``."""
     typed, present = set(numeric_columns(rows)), set(rows.columns)
-    return rows.withColumns(
-        {name: (finite if name in typed else read)(name) for name in names if name in present}
-    )
+    numbers = {name: finite(name) for name in names if name in typed}
+    texts = [name for name in names if name in present - typed]
+    if texts:
+        # Spelling ``read`` out for each column would generate a method too long for the JVM to compile.
+        rows = rows.withColumn("_numbers", F.transform(array_of(texts), read))
+        numbers |= {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(texts)}
+    return rows.withColumns(numbers).drop("_numbers")
 
 
 def with_columns_once(rows: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:

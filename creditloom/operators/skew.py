@@ -13,6 +13,9 @@ BROADCAST_ROWS = 200_000
 # The most rows of one key that a single task is given.
 KEY_ROWS = 250_000
 
+# The most keys that are written into a plan as literals.
+_LISTED_KEYS = 100
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it lies in too few files and blocks to keep them busy.
@@ -44,6 +47,19 @@ def heavy_keys(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> DataFrame
     return _join_side(heavy, count) if count else None
 
 
+def split_off_heavy(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the :func:`heavy_keys` if there are any. No key may be null."""
+    heavy = heavy_keys(rows, key, key_rows)
+    if heavy is None:
+        return rows, None
+    listed = [row[key] for row in heavy.take(_LISTED_KEYS + 1)]
+    if len(listed) > _LISTED_KEYS:
+        return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
+    # Unlike a join, a filter is pushed towards the scan, so each side skips the work on the other's rows.
+    is_heavy = F.col(key).isin(listed)
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def salted_lookups(
     rows: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], heavy: DataFrame | None, spread_by: str
 ) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.customers import clean_clickstream, identify, signal_columns, within_months
-from creditloom.features.store import with_ratios
+from creditloom.features.store import RATIOS, with_ratios
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import loose_number
 from creditloom.months import MonthRange
 from creditloom.operators.columns import with_numbers
-from creditloom.schemas import FINANCIAL_NUMBERS
 from creditloom.sources.stores import MonthlyTable, PartitionedTable
 from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, bucket_of, merging, replacing_by
 
@@ -24,7 +23,7 @@ def latest_affordability(financials: DataFrame, path: str, buckets: int = DEFAUL
         return newest.select("customer_id", "newest.*", bucket_of("customer_id", buckets))
 
     records = identify(financials, "financials").dropna(subset=["customer_id", "snapshot_date"])
-    ratios = with_ratios(with_numbers(records, FINANCIAL_NUMBERS, loose_number))
+    ratios = with_ratios(with_numbers(records, [*RATIOS["emi_to_income"], *RATIOS["debt_to_balance"]], loose_number))
     ratios = ratios.withColumnRenamed("snapshot_date", "record_date").select("customer_id", *_AFFORDABILITY)
     table = PartitionedTable(financials.sparkSession, path, "bucket", latest(ratios).schema)
     return merging(ratios, table, lambda stored, new: latest(stored.unionByName(new)), latest)

@@ -29,13 +29,13 @@ def check(request, spark):
 def test_loose_number_drops_stray_characters(check):
     readable = {"12": 12, "1_2": 12, "1e5": 15, ".5": 0.5, "5.": 5, "$1,234.50": 1234.5, "__-3__": -3}
     unreadable = ["_", "12-3", "-", ".", "--5", "1.2.3", "", "9" * 400, "\u0663", None]
-    check(loose_number("x"), readable | dict.fromkeys(unreadable))
+    check(loose_number(F.col("x")), readable | dict.fromkeys(unreadable))
 
 
 def test_strict_number_accepts_only_decimals(check):
     readable = {"42": 42, "\t42\xa0": 42, "+7": 7, "-88.5": -88.5, ".5": 0.5, "5.": 5, "1e2": 100, "1E-2": 0.01}
     unreadable = ["17_", "1,204", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1 2", "\x011", "e5", ".", "", None]
-    check(strict_number("x"), readable | dict.fromkeys(unreadable))
+    check(strict_number(F.col("x")), readable | dict.fromkeys(unreadable))
 
 
 def test_finite_keeps_every_real_number(check):
@@ -61,7 +61,7 @@ def test_other_texts_and_impossible_days_are_no_dates(check):
 
 def test_duration_in_months(check):
     expected = {"22 Years and 1 Months": 265, "3 years": 36, "7MONTHS": 7, "2 month, 1 year": 14, "2.5 years": 60}
-    check(duration_in_months("x"), expected | {"unknown": 0, "999999999 years": None, None: None})
+    check(duration_in_months(F.col("x")), expected | {"unknown": 0, "999999999 years": None, None: None})
 
 
 def test_ratio_is_null_without_a_divisor(spark):
