@@ -42,7 +42,7 @@ def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_latest_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's latest known posting at every month start."""
-    return latest_postings(type_ledger(read_table(spark, data_dir, "loan_ledger")), DEFAULT_MONTHS)
+    return latest_postings(type_ledger(spread(read_table(spark, data_dir, "loan_ledger"))), DEFAULT_MONTHS)
 
 
 def ledger_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -19,7 +18,7 @@ from creditloom.operators.lineage import checkpoint
 from creditloom.operators.quantiles import column_medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 
-# Training rows are spread over all cores, but in partitions of a size between these limits.
+# Every partition adds a cost to each pass of a fit, so there is at most one per core between these sizes.
 _FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 5_000, 500_000
 
 
@@ -100,9 +99,11 @@ class TrainingSet:
         Fitting reads them many times, and a forest draws its samples by position: with a fixed
         order, a rerun or a task retried after a lost executor draws the same ones.
         """
-        count = sum(month.rows for month in self.months.values())
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(math.ceil(count / _MOST_PARTITION_ROWS), min(cores, count // _FEWEST_PARTITION_ROWS), 1)
+        spark, count = self.rows.sparkSession, sum(month.rows for month in self.months.values())
+        partitions = max(min(spark.sparkContext.defaultParallelism, count // _FEWEST_PARTITION_ROWS), 1)
+        if count > partitions * _MOST_PARTITION_ROWS:
+            # That is how the join with the labels has left the rows, so they aren't shuffled again.
+            partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ordered = self.rows.repartition(partitions, *LOAN_MONTH).sortWithinPartitions(*LOAN_MONTH)
         return replace(self, rows=checkpoint(ordered))
 

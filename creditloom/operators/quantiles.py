@@ -35,7 +35,7 @@ def quantile(step: int, steps: int) -> Column:
     lower = f"max(value) FILTER (WHERE weight_before * {steps} <= {position})"
     upper = f"max(value) FILTER (WHERE (weight_before - 1) * {steps} < {position})"
     share = f"max({position} % {steps}) / {steps}"
-    return F.expr(f"least({upper}, greatest({lower}, {lower} * (1 - {share}) + {upper} * ({share})))")
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({share})")
 
 
 def _read_medians(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

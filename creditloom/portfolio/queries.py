@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.ledger import clean_ledger, type_ledger
 from creditloom.months import DEFAULT_MONTHS
+from creditloom.operators.skew import spread
 from creditloom.portfolio import arrears
 from creditloom.sources.catalog import read_table
 
 
 def _ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ledger with its repeats, for reports that they can't sway. That saves a shuffle."""
-    return type_ledger(read_table(spark, data_dir, "loan_ledger"))
+    return type_ledger(spread(read_table(spark, data_dir, "loan_ledger")))
 
 
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
