@@ -44,9 +44,9 @@ class ModelStore:
             raise MissingTableError(f"no model at {self._root.uri}; run the train stage first")
         return json.loads(self._metadata.read_text())
 
-    def load(self) -> Scorer:
-        """The current model. Only its location and its inputs must be on record."""
-        metadata = self.metadata()
+    def load(self, metadata: dict | None = None) -> Scorer:
+        """The current model, or the one that ``metadata`` describes. Only location and inputs must be on record."""
+        metadata = metadata or self.metadata()
         return Scorer(
             PipelineModel.load(metadata["location"]),
             tuple(metadata["inputs"]),

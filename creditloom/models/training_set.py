@@ -15,12 +15,15 @@ from creditloom.functions.names import array_of
 from creditloom.models.inputs import Medians, aligned, filled, model_inputs
 from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.quantiles import column_medians
+from creditloom.operators.quantiles import column_medians, narrowed_column_medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 # Every partition adds a cost to each pass of a fit, so there is at most one per core between these sizes.
 _FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 5_000, 500_000
 
+# With more training rows than this, shuffling their values costs more than reading them once more.
+_ROWS_WORTH_NARROWING = 20_000_000
+
 
 class ClassSizes(NamedTuple):
     """How many rows there are, and how many of them are defaults."""
@@ -109,7 +112,8 @@ class TrainingSet:
 
     def with_medians(self) -> TrainingSet:
         """Work out the exact training medians; validation rows have no say in them."""
-        return replace(self, medians=column_medians(self.training_rows(), self.inputs))
+        medians_of = narrowed_column_medians if self.training_sizes.rows > _ROWS_WORTH_NARROWING else column_medians
+        return replace(self, medians=medians_of(self.training_rows(), self.inputs))
 
     def prepared(self) -> TrainingSet:
         """Ready for fitting."""

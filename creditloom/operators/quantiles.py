@@ -49,11 +49,31 @@ def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each double column, all from one pass; ``None`` for a column without values."""
+    if not columns:
+        return {}
     cells = rows.select(F.posexplode(array_of(columns)).alias("position", "value"))
-    found = medians(cells, ["position"]).collect() if columns else []
+    found = medians(cells, ["position"]).collect()
     return dict.fromkeys(columns) | {columns[row.position]: row.median_value for row in found}
 
 
+def narrowed_column_medians(rows: DataFrame, columns: Sequence[str], margin: float = 0.001) -> dict[str, float | None]:
+    """:func:`column_medians` with one more pass and a far smaller shuffle, for very many distinct values.
+
+    A sketch brackets each median by ``margin`` of the ranks on either side. Values outside become
+    minus or plus infinity, which keeps every rank but leaves few distinct values to sort. Should a
+    bracket miss, the median isn't finite, and that column is done again in full.
+    """
+    edges = (F.percentile_approx(column(name), [0.5 - margin, 0.5 + margin]) for name in columns)
+    narrowed = {}
+    for name, bracket in zip(columns, rows.agg(*edges).first()):
+        if bracket:
+            value, (low, high) = column(name), bracket
+            narrowed[name] = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    found = column_medians(rows.withColumns(narrowed), columns)
+    missed = [name for name in narrowed if not math.isfinite(found[name])]
+    return found | column_medians(rows, missed)
+
+
 def medians_to_date(values: DataFrame, by: Sequence[str], period: str, periods: int) -> DataFrame:
     """Per group and period 0 to ``periods - 1``: the median of the values of all periods up to it.
 

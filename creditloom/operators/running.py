@@ -21,9 +21,10 @@ def running_totals(
     """
     # Slice borders come from a sample, so the checkpoint is what makes both readers see the same ones.
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    within = sliced.withColumns(_sums_around(weights, [*by, _SLICE], order))
+    within_slices = _sums_around(weights, [*by, _SLICE], order)
     if sliced.rdd.getNumPartitions() <= 1:
-        return within.drop(_SLICE)
+        # The rows are so few that Spark made one slice of them. Telling the planner saves later shuffles.
+        return sliced.coalesce(1).withColumns(within_slices).drop(_SLICE)
 
     # At most one group crosses each slice border, which bounds the broadcast by twice the slices.
     spanning = F.broadcast(_spanning_groups(sliced, by, weights))
@@ -32,7 +33,8 @@ def running_totals(
         corrected[f"{weight}_before"] = F.expr(f"{weight}_before + coalesce(_across.{weight}_before, 0)")
         corrected[f"{weight}_total"] = F.expr(f"coalesce(_across.{weight}_total, {weight}_total)")
     return (
-        within.join(spanning, F.struct(*by, _SLICE) == F.col("_piece"), "left")
+        sliced.withColumns(within_slices)
+        .join(spanning, F.struct(*by, _SLICE) == F.col("_piece"), "left")
         .withColumns(corrected)
         .drop(_SLICE, "_piece", "_across")
     )

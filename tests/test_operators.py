@@ -17,7 +17,13 @@ from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import normalize_names, require_columns
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.lineage import checkpoint, shared_folder
-from creditloom.operators.quantiles import column_medians, medians_to_date, quantile, rank_values
+from creditloom.operators.quantiles import (
+    column_medians,
+    medians_to_date,
+    narrowed_column_medians,
+    quantile,
+    rank_values,
+)
 from creditloom.operators.running import running_totals
 from creditloom.operators.running_medians import running_medians
 from creditloom.operators.timeline import has_month, month_set
@@ -65,6 +71,15 @@ def test_column_medians_skip_nulls(spark):
     assert column_medians(rows, ["a.b", "empty"]) == {"a.b": 2.5, "empty": None}
 
 
+@pytest.mark.parametrize("margin", [0.001, 0.0], ids=["bracket holds", "bracket misses"])
+def test_narrowed_medians_are_still_exact(rows, skewed, margin):
+    wide = rows.selectExpr("value", "sparse", "sqrt(id) AS distinct", "double(NULL) AS empty")
+    expected = skewed[["value", "sparse"]].assign(distinct=np.sqrt(skewed.id)).median().to_dict()
+    found = narrowed_column_medians(wide, wide.columns, margin)
+    assert found.pop("empty") is None
+    assert found == pytest.approx(expected, rel=1e-14)
+
+
 def _medians_up_to_each_month(skewed: pd.DataFrame, month_count: int) -> pd.DataFrame:
     months = {
         month: skewed[skewed.known_from <= month].groupby("key")[["value", "sparse"]].median()
