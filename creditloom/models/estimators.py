@@ -4,7 +4,9 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ SEED = 42
 # One pass of the optimiser over fewer rows than this takes less time than starting a task.
 _ROWS_PER_GRADIENT_TASK = 20_000
 
+# An input whose squared deviations add up to less than this can lower the mean log loss by about 0.0001 at most.
+_NEGLIGIBLE_SPREAD = 1e-3
+
 
 def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     """Minimises the weighted sum of log losses plus half the sum of squared coefficients.
@@ -38,11 +43,26 @@ def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
 
 def fit_logistic(data: TrainingSet, scaled: bool = False, tolerance: float = TOLERANCE) -> Scorer:
     """A logistic regression on the inputs as they are or, if ``scaled``, standardised."""
-    rows = data.training_sizes.rows
-    stages = [StandardScaler(inputCol="features", outputCol="scaled", withMean=True)] if scaled else []
-    stages.append(ridge_logistic(rows, featuresCol="scaled" if scaled else "features", tol=tolerance))
-    examples = _examples(data).coalesce(math.ceil(rows / _ROWS_PER_GRADIENT_TASK))
-    return Scorer(Pipeline(stages=stages).fit(examples), data.inputs, data.medians, "logreg")
+    rows, examples = data.training_sizes.rows, _examples(data)
+    if scaled:
+        stages = [StandardScaler(inputCol="features", outputCol="prepared", withMean=True)]
+    else:
+        stages = _muting_of_flat_inputs(examples, rows)
+    regression = ridge_logistic(rows, featuresCol="prepared" if stages else "features", tol=tolerance)
+    fitted = Pipeline(stages=[*stages, regression]).fit(examples.coalesce(math.ceil(rows / _ROWS_PER_GRADIENT_TASK)))
+    return Scorer(fitted, data.inputs, data.medians, "logreg")
+
+
+def _muting_of_flat_inputs(examples: DataFrame, rows: int) -> list[ElementwiseProduct]:
+    """A stage that sets the inputs which hardly vary to 0, if there are any.
+
+    The penalty leaves them no effect anyway. But MLlib divides it by their variance, which for a
+    constant is a rounding error, and the optimiser then stops where it began.
+    """
+    variances = examples.agg(Summarizer.variance(F.col("features"))).first()[0].toArray()
+    varies = variances * rows > _NEGLIGIBLE_SPREAD
+    mask = Vectors.dense(varies.astype(float))
+    return [] if varies.all() else [ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="prepared")]
 
 
 def fit_forest(

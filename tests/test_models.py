@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import NoDataError, SchemaError
 from creditloom.models import queries, studies
-from creditloom.models.estimators import fit_forest
+from creditloom.models.estimators import fit_forest, fit_logistic
 from creditloom.models.inputs import candidate_inputs, model_inputs
+from creditloom.models.registry import ModelStore
 from creditloom.models.training_set import TrainingSet, fitting_set, labelled_rows
 from creditloom.plans import modelling
 from creditloom.plans import queries as stages
@@ -116,6 +117,20 @@ def test_the_logistic_regression_reaches_the_least_loss(spark, samples, labelled
     assert log_loss(scored.pd_score, scored.label_default) == pytest.approx(least, abs=1e-4)
 
 
+def test_flat_inputs_do_not_stall_the_logistic_regression(spark, book, labelled, inputs, tmp_path):
+    flat = {"loan_amt": "123456.789", "fe_1": "0.1", "fe_2": "fe_2 / 1e7", "fe_3": "fe_3 / 1e5", "fe_4": "fe_4 / 1e4"}
+    profiles = book[0].withColumns({name: F.expr(f"double({value})") for name, value in flat.items()})
+    store = ModelStore(spark, str(tmp_path))
+    store.save(fit_logistic(fitting_set(profiles, book[1])))
+
+    altered = labelled.assign(**{name: labelled.eval(value) for name, value in flat.items()})
+    varying = [name for name in inputs if altered[name].nunique() > 1]
+    exact = ExactModel(altered, varying, labelled.snapshot_date.max(), scaled=False)
+    scored = exact.training.merge(store.load().score(profiles, "training").toPandas(), on=KEYS)
+    least = log_loss(exact.scores(scored), scored.label_default)
+    assert log_loss(scored.pd_score, scored.label_default) == pytest.approx(least, abs=1e-3)
+
+
 @pytest.mark.parametrize("tables", ["samples", "odd_dir"])
 def test_odds_ratios_are_those_of_the_exact_fit(spark, request, tables, inputs):
     data_dir = request.getfixturevalue(tables)
