@@ -14,9 +14,11 @@ from creditloom.models.scorer import Scorer, with_vectors
 from creditloom.models.training_set import TrainingSet
 from creditloom.schemas import LABEL
 
-# When the logistic regression stops.
+# When the logistic regression stops. Outliers flatten the gradient, so reaching the least loss takes a
+# tight tolerance. The order of the scores, which is all that an AUC sees, settles much sooner.
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-4
+TOLERANCE = 1e-7
+RANKING_TOLERANCE = 1e-4
 
 # The forest's settings.
 TREES = 200

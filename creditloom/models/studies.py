@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.customers import CLICK_FLAG
-from creditloom.models.estimators import fit_logistic
+from creditloom.models.estimators import RANKING_TOLERANCE, fit_logistic
 from creditloom.models.inputs import LEAKING_COLUMNS
 from creditloom.models.scorer import Scorer
 from creditloom.models.selection import run_trials
@@ -27,7 +27,7 @@ def odds_ratios(data: TrainingSet) -> DataFrame:
     """
     rows = []
     if data.training_sizes.has_both:
-        scaler, regression = fit_logistic(data, scaled=True, tolerance=1e-8).pipeline.stages
+        scaler, regression = fit_logistic(data, scaled=True).pipeline.stages
         ratios = map(math.exp, regression.coefficients.toArray())
         rows = list(zip(data.inputs, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), ratios))
         rows.append(("(intercept)", None, None, math.exp(regression.intercept)))
@@ -106,6 +106,7 @@ def _logistic_aucs(variants: Sequence[TrainingSet]) -> list[float | None]:
         for number, data in enumerate(variants)
         if data.training_sizes.has_both and data.validation_sizes.has_both
     }
-    scorers = run_trials([(partial(fit_logistic, scaled=True), data) for data in usable.values()])
+    fit = partial(fit_logistic, scaled=True, tolerance=RANKING_TOLERANCE)
+    scorers = run_trials([(fit, data) for data in usable.values()])
     aucs = {number: scorer.val_auc for number, scorer in zip(usable, scorers)}
     return [aucs.get(number) for number in range(len(variants))]
