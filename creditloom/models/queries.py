@@ -16,7 +16,7 @@ from creditloom.models.training_set import TrainingSet, fitting_set, labelled_ro
 from creditloom.months import DEFAULT_MONTHS
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.quantiles import estimated_medians
+from creditloom.operators.quantiles import estimated_column_medians
 from creditloom.operators.skew import spread
 from creditloom.schemas import LABEL, LOAN_MONTH, SCORE
 from creditloom.session import run_together
@@ -48,7 +48,7 @@ def training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training medians to within a rank error of 0.001, without shuffling the values."""
     data = _training_set(spark, data_dir)
-    return estimated_medians(data.training_rows(), [], data.inputs, rank_error=0.001)
+    return estimated_column_medians(data.training_rows(), data.inputs, rank_error=0.001)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import array_of, column
+from creditloom.operators.columns import feature_values
+from creditloom.operators.reports import on_grid
 from creditloom.operators.running import running_totals
 
 
@@ -63,9 +65,9 @@ def narrowed_column_medians(rows: DataFrame, columns: Sequence[str], margin: flo
     minus or plus infinity, which keeps every rank but leaves few distinct values to sort. Should a
     bracket miss, the median isn't finite, and that column is done again in full.
     """
-    edges = (F.percentile_approx(column(name), [0.5 - margin, 0.5 + margin]) for name in columns)
+    edges = F.percentile_approx("value", [0.5 - margin, 0.5 + margin])
     narrowed = {}
-    for name, bracket in zip(columns, rows.agg(*edges).first()):
+    for name, bracket in feature_values(rows, columns).groupBy("feature").agg(edges).collect():
         if bracket:
             value, (low, high) = column(name), bracket
             narrowed[name] = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
@@ -114,13 +116,16 @@ def estimated_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]
     The estimate is a value whose rank is off the middle by at most ``rank_error`` of the count.
     Only sketches are shuffled, whose size hardly grows with the number of values.
     """
-    accuracy = sketch_accuracy(rank_error)
-    estimates = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(column(name)).alias("value_count"),
-            F.percentile_approx(column(name), 0.5, accuracy).alias("approx_median"),
-        )
-        for name in columns
-    )
+    estimates = (F.struct(F.lit(name).alias("feature"), *_median_estimate(name, rank_error)) for name in columns)
     return rows.groupBy(*by).agg(F.array(*estimates).alias("_estimates")).select(*by, F.inline("_estimates"))
+
+
+def estimated_column_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    """:func:`estimated_medians` over a whole table. Grouping by column spreads the merging of the sketches."""
+    found = feature_values(rows, columns).groupBy("feature").agg(*_median_estimate("value", rank_error))
+    return on_grid(found, {"feature": columns}, zero=["value_count"])
+
+
+def _median_estimate(name: str, rank_error: float) -> tuple[Column, Column]:
+    estimate = F.percentile_approx(column(name), 0.5, sketch_accuracy(rank_error))
+    return F.count(column(name)).alias("value_count"), estimate.alias("approx_median")
