@@ -29,10 +29,11 @@ def spread(scan: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side and mark it for broadcast if it turns out small; else it is shuffled."""
     kept = checkpoint(rows)
-    return _join_side(kept, kept.count())
+    return join_side(kept, kept.count())
 
 
-def _join_side(rows: DataFrame, count: int) -> DataFrame:
+def join_side(rows: DataFrame, count: int) -> DataFrame:
+    """A narrow table of ``count`` rows, marked for broadcast if that is few enough."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
@@ -44,7 +45,7 @@ def heavy_keys(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> DataFrame
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / key_rows).alias("parts"))
     heavy = checkpoint(sizes.where(F.col("parts") > 1))
     count = heavy.count()
-    return _join_side(heavy, count) if count else None
+    return join_side(heavy, count) if count else None
 
 
 def split_off_heavy(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:

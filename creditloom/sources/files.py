@@ -37,6 +37,11 @@ class Location:
         entries = self._file_system.listStatusIterator(self._path)
         return self / entries.next().getPath().getName() if entries.hasNext() else None
 
+    def move_to(self, target: Location) -> None:
+        """Give this file a name that isn't taken yet."""
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
