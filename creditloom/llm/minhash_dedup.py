@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import edges_of, flat_values, rows_as_lists
 from creditloom.llm.components import LINKS, connected_components, spanning_stars
 from creditloom.llm.groups import in_tiles, lookup, one_row_per_id, with_leaders, without_documents
-from creditloom.llm.shingle_weights import VECTORS, shingle_vectors
+from creditloom.llm.shingle_weights import shingle_vectors
 from creditloom.llm.texts import text_bytes, whole_text
 from creditloom.llm.weighted_sampling import band_keys, weighted_samples
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.skew import spread
 
+_BANDED = "doc_id long, shared_weight double, load int, buckets array<long>"
+
 # What summing weights in another order may lose of a similarity that is exactly at the threshold.
 _SUM_ERROR = 1e-12
 
@@ -72,33 +74,33 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     distinct = without_documents(spread(texts), copies.where("doc_id != leader"))
     vectors = shingle_vectors(distinct, text_count, size or 0, likeness.shingle_words, likeness.threshold - _SUM_ERROR)
-    signed = checkpoint(vectors.mapInArrow(partial(_with_buckets, likeness), f"{VECTORS}, buckets array<long>"))
-
-    roots = _linked_classes(signed, likeness).withColumnRenamed("node", "leader")
+    roots = _linked_classes(checkpoint(vectors), likeness).withColumnRenamed("node", "leader")
     classes = lookup(copies, roots, "leader", "doc_id").select("doc_id", F.coalesce("root", "leader").alias("class_id"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def _with_buckets(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = likeness.bands * likeness.band_samples
     for batch in batches:
         keys = np.empty((len(batch), likeness.bands), np.int64)
         for row, (shingles, weights) in enumerate(zip(batch["shingles"], batch["weights"])):
             samples = weighted_samples(shingles.values.to_numpy(), weights.values.to_numpy(), count, likeness.seed)
             keys[row] = band_keys(samples, likeness.bands)
-        yield batch.append_column("buckets", rows_as_lists(keys))
+        described = batch.select(["doc_id", "shared_weight"]).append_column("load", batch["shingles"].value_lengths())
+        yield described.append_column("buckets", rows_as_lists(keys))
 
 
-def _linked_classes(signed: DataFrame, likeness: Likeness) -> DataFrame:
-    entries = signed.selectExpr("doc_id", "shared_weight", "size(shingles) AS load", "explode(buckets) AS bucket")
+def _linked_classes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
+    banded = checkpoint(vectors.mapInArrow(partial(_buckets, likeness), _BANDED))
+    entries = banded.selectExpr("doc_id", "shared_weight", "load", "explode(buckets) AS bucket")
     # The text that has least of its own is most likely the one that the others were made from.
     typical = F.max_by(F.struct("doc_id", "load"), F.struct("shared_weight", F.bitwise_not("doc_id"))).alias("pivot")
     shared = entries.groupBy("bucket").agg(typical, F.count("*").alias("members")).where("members > 1")
     others = lookup(entries, shared.drop("members"), "bucket", "doc_id").where("doc_id != pivot.doc_id")
     others = checkpoint(others.select("bucket", "doc_id", "load", "pivot"))
 
-    classes = connected_components(_verified(_around_pivots(others), signed, likeness))
-    return connected_components(classes.union(_verified(_across_classes(others, classes), signed, likeness)))
+    classes = connected_components(_verified(_around_pivots(others), vectors, likeness))
+    return connected_components(classes.union(_verified(_across_classes(others, classes), vectors, likeness)))
 
 
 def _around_pivots(others: DataFrame) -> DataFrame:
@@ -128,10 +130,10 @@ def _across_classes(others: DataFrame, classes: DataFrame) -> DataFrame:
     return seats.withColumns({"asks": F.expr("class_id != largest"), "answers": F.lit(True)}).drop("largest")
 
 
-def _verified(seats: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified(seats: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the classes of similar texts, of which one asks and the other answers in the same meeting."""
     tiles = in_tiles(checkpoint(seats), "meeting", "doc_id", F.col("load"), likeness.tile_shingles)
-    seated = tiles.join(signed.select("doc_id", "shingles", "weights").hint("merge"), "doc_id")
+    seated = tiles.join(vectors.select("doc_id", "shingles", "weights").hint("merge"), "doc_id")
     return seated.groupBy("tile").applyInArrow(lambda tile: _tile_links(likeness.threshold - _SUM_ERROR, tile), LINKS)
 
 
