@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import cuts_by_load, edges_of, flat_bytes, flat_values, lists_of, places_within
-from creditloom.llm.texts import text_chunks, whole_text, with_id_column
+from creditloom.llm.texts import in_small_batches, text_chunks, whole_text, with_id_column
 from creditloom.llm.vocabulary import read_ranks
-from creditloom.operators.skew import spread
 
 # How GPT-2 and its relatives cut a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,7 +87,7 @@ class BytePairEncoding:
         return self._map_texts(docs, "packed_ids binary, decoded binary", both)
 
     def _map_texts(self, docs: DataFrame, columns: str, compute: Callable) -> DataFrame:
-        texts = spread(docs.select("doc_id", whole_text()))
+        texts = in_small_batches(docs.select("doc_id", whole_text()))
         return self._mapped(texts, columns, partial(text_chunks, limit=_CHUNK_BYTES), compute)
 
     def _mapped(self, rows: DataFrame, columns: str, chunks: Callable, compute: Callable) -> DataFrame:

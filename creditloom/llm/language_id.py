@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import CreditloomError
 from creditloom.llm.lattice import Lattice, PieceTrie
-from creditloom.llm.texts import letter_words, map_texts, text_chunks, whole_text
+from creditloom.llm.texts import in_small_batches, letter_words, map_texts, text_chunks, whole_text
 from creditloom.llm.vocabulary import read_ranks
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import spread
 
 UNDETERMINED = "und"
+_WORD_COUNTS = "language long, text string, count long"
 
 # Each language lends these shares of its probability to the pieces of all languages, and to all pieces evenly.
 # A piece that no language used thus speaks for none of them.
@@ -83,7 +83,7 @@ def train_language_model(
     if not languages:
         return LanguageModel(trie, languages, np.zeros(0), log_probabilities)
 
-    counted = spread(labelled).mapInArrow(partial(_word_counts, languages), "language long, text string, count long")
+    counted = in_small_batches(labelled).mapInArrow(partial(_word_counts, languages), _WORD_COUNTS)
     words = checkpoint(counted.groupBy("language", "text").agg(F.sum("count").alias("count")))
     words = words.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, words.count() // _TASK_WORDS))
     for _ in range(passes):

@@ -14,10 +14,9 @@ from creditloom.llm.arrays import edges_of, flat_values, rows_as_lists
 from creditloom.llm.components import LINKS, connected_components, spanning_stars
 from creditloom.llm.groups import in_tiles, lookup, one_row_per_id, with_leaders, without_documents
 from creditloom.llm.shingle_weights import shingle_vectors
-from creditloom.llm.texts import text_bytes, whole_text
+from creditloom.llm.texts import in_small_batches, text_bytes, whole_text
 from creditloom.llm.weighted_sampling import band_keys, weighted_samples
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import spread
 
 _BANDED = "doc_id long, shared_weight double, load int, buckets array<long>"
 
@@ -72,7 +71,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     copies = checkpoint(with_leaders(digests, ["digest", "bytes"], "doc_id", F.min).drop("digest"))
     text_count, size = copies.where("doc_id = leader").agg(F.count("*"), F.sum("bytes")).first()
 
-    distinct = without_documents(spread(texts), copies.where("doc_id != leader"))
+    distinct = without_documents(in_small_batches(texts), copies.where("doc_id != leader"))
     vectors = shingle_vectors(distinct, text_count, size or 0, likeness.shingle_words, likeness.threshold - _SUM_ERROR)
     roots = _linked_classes(checkpoint(vectors), likeness).withColumnRenamed("node", "leader")
     classes = lookup(copies, roots, "leader", "doc_id").select("doc_id", F.coalesce("root", "leader").alias("class_id"))

@@ -12,8 +12,7 @@ from creditloom.llm.arrays import flat_values, lists_of
 from creditloom.llm.chain_crf import LineCrf, fit_crf, good_share
 from creditloom.llm.learning import labelled_sample
 from creditloom.llm.lines import FIGURES, Lines, describe_lines
-from creditloom.llm.texts import map_texts, text_chunks, whole_text, with_id_column
-from creditloom.operators.skew import spread
+from creditloom.llm.texts import in_small_batches, map_texts, text_chunks, whole_text, with_id_column
 
 
 @dataclass(frozen=True)
@@ -34,8 +33,8 @@ class QualityModel:
             scores = [self.scores(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])]
             return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-        # Marking the function keeps the optimizer from copying it into later filters or below the spread.
-        return spread(docs).where(score.asNondeterministic()(whole_text()) >= threshold)
+        # Marking the function keeps the optimizer from copying it into later filters or before a repartition.
+        return in_small_batches(docs).where(score.asNondeterministic()(whole_text()) >= threshold)
 
     def label_lines(self, docs: DataFrame) -> DataFrame:
         """For each non-blank line: ``doc_id``, ``line_no`` from 1, ``length``, ``good_probability`` and ``good``."""
@@ -48,7 +47,7 @@ class QualityModel:
                 columns = [chunk["doc_id"].take(lines.owner), lines.number, lines.length, good, good >= 0.5]
                 yield pa.record_batch(columns, names=schema.names)
 
-        return spread(docs.select("doc_id", whole_text())).mapInArrow(labelled, schema)
+        return in_small_batches(docs.select("doc_id", whole_text())).mapInArrow(labelled, schema)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         lines = describe_lines(texts)

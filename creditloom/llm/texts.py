@@ -16,6 +16,19 @@ from creditloom.operators.skew import spread
 # The text that a task works on at once. Its arrays of words take some twenty times as much.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def in_small_batches(scan: DataFrame) -> DataFrame:
+    """Prepare a table of long values for Python tasks: spread over the cores, and handed over a few MB at a time.
+
+    A batch is held several times over on its way. Spark reads its size from the session when a plan
+    runs, so it is set there, unless the session has chosen one.
+    """
+    if scan.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        scan.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(scan)
+
 
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8, with null as the empty text."""
@@ -47,7 +60,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
         for chunk in text_chunks(batches):
             yield pa.record_batch([chunk["doc_id"], *compute(chunk["text"])], names=schema.names)
 
-    return spread(docs.select("doc_id", whole_text())).mapInArrow(computed, schema)
+    return in_small_batches(docs.select("doc_id", whole_text())).mapInArrow(computed, schema)
 
 
 @dataclass(frozen=True)

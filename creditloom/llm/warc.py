@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.llm.groups import lookup, one_row_per_id, with_leaders
+from creditloom.llm.texts import in_small_batches
 from creditloom.llm.warc_format import MAX_MEMBER_BYTES, Gap, Record, record_bytes, salvage, sha1_field
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import broadcast_if_small, spread
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def write_archives(
     revisits = groups.where("page_id != leader").select("page_id", "leader")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    rows = spread(payloads).join(broadcast_if_small(revisits), "page_id", "left")
+    rows = in_small_batches(payloads).join(broadcast_if_small(revisits), "page_id", "left")
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     members = rows.mapInArrow(partial(_members, date, archive_bytes), "volume long, member binary")
     _write_members(members, path)
@@ -86,7 +87,8 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = MAX_ME
     A task holds an archive in memory whole. An empty file or folder gives no rows.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(partial(_contents, max_member_bytes), from_arrow_schema(_CONTENTS))
+    archives = files.select("path", "content")
+    return archives.mapInArrow(partial(_contents, max_member_bytes), from_arrow_schema(_CONTENTS))
 
 
 def quarantined_gaps(contents: DataFrame) -> DataFrame:
