@@ -9,6 +9,10 @@ class SchemaError(CreditloomError, ValueError):
     """A table lacks columns that a job needs, or its column names collide."""
 
 
+class BrokenExportError(CreditloomError, ValueError):
+    """A CSV export holds malformed records, so it has not replaced its Bronze table."""
+
+
 class MissingTableError(CreditloomError, FileNotFoundError):
     """A table, month or model that an earlier stage should have stored is absent."""
 
