@@ -85,3 +85,8 @@ def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of every model input in every month against the first month."""
     profiles = read_table(spark, data_dir, "loan_profiles")
     return drift.input_drift(spread(profiles), model_inputs(profiles))
+
+
+def psi_by_bin_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month score drift with 5, 10, 20 and 50 bins, to show how far an alert depends on that choice."""
+    return drift.monthly_drift(read_table(spark, data_dir, "past_scores"), bins=(5, 10, 20, 50))

@@ -1,10 +1,15 @@
 """The scores that monitoring works on."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import finite
 from creditloom.operators.columns import require_columns
+from creditloom.operators.running import running_totals
 from creditloom.schemas import LABEL, LOAN_MONTH, SCORE
 
 # A score at or above this predicts a default.
@@ -22,10 +27,34 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return typed_scores(scores).where(F.col(SCORE).isNotNull())
 
 
+def label_columns(labels: DataFrame) -> DataFrame:
+    return require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL)
+
+
 def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """The usable scores with the label of the same loan and month."""
-    labels = require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL)
-    return usable_scores(scores).join(labels, list(LOAN_MONTH))
+    return usable_scores(scores).join(label_columns(labels), list(LOAN_MONTH))
+
+
+class RankedScores(NamedTuple):
+    """Each month's distinct scores as ranked values: those of all loans, and those of the labelled ones.
+
+    In ``scored``, unusable scores are a null value without weight, so that their month isn't lost.
+    """
+
+    scored: DataFrame
+    labelled: DataFrame
+
+    @classmethod
+    def of(cls, scores: DataFrame, labels: DataFrame) -> RankedScores:
+        """Join, count and rank once for both."""
+        rows = typed_scores(scores).join(label_columns(labels), list(LOAN_MONTH), "left")
+        counts = rows.groupBy("snapshot_date", F.col(SCORE).alias("value")).agg(
+            F.count(SCORE).alias("scored"), F.expr(f"count({SCORE}, {LABEL}) AS weight"), F.sum(LABEL).alias("defaults")
+        )
+        ranked = running_totals(counts, ["snapshot_date"], ["value"], ["scored", "weight"])
+        as_weights = (f"scored{part} AS weight{part}" for part in ("", "_before", "_total"))
+        return cls(ranked.selectExpr("snapshot_date", "value", *as_weights), ranked.where("weight > 0"))
 
 
 def limits_reached(limits: list[float]) -> Column:

@@ -53,6 +53,9 @@ class MonthRange:
     def __iter__(self) -> Iterator[date]:
         return map(self._start, range(len(self)))
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day.replace(day=1) <= self.last
+
     def _start(self, number: int) -> date:
         years, month = divmod(self.first.month - 1 + number, 12)
         return date(self.first.year + years, month + 1, 1)
@@ -80,3 +83,4 @@ class MonthRange:
 
 # The months that jobs cover unless they are given others.
 DEFAULT_MONTHS = MonthRange(date(2023, 1, 1), date(2024, 12, 1))
+ALL_MONTHS = MonthRange.between(date.min, date.max)

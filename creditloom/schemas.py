@@ -11,6 +11,9 @@ SCORE = "pd_score"
 
 PERSONAL_COLUMNS = ("name", "ssn")
 
+# What a stream adds to a delivered record: the file and line that it came from, and the batch that stored it.
+ORIGIN, BATCH_ID = "_origin", "batch_id"
+
 SIGNAL_PREFIX = "fe_"
 SIGNALS = tuple(f"{SIGNAL_PREFIX}{number}" for number in range(1, 21))
 

@@ -32,6 +32,10 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file directly inside this folder, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._file_system.listStatus(self._path)}
+
     def any_entry(self) -> Location | None:
         """One of the things inside this folder, without listing the rest."""
         entries = self._file_system.listStatusIterator(self._path)

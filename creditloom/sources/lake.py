@@ -3,11 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from creditloom import schemas
+from creditloom.errors import CreditloomError
+from creditloom.operators.columns import with_absent_as_null
 from creditloom.operators.lineage import scratch_path
-from creditloom.sources.catalog import Source, table_path
-from creditloom.sources.stores import MonthlyTable, Table
+from creditloom.sources.catalog import LEDGER, Source, table_path
+from creditloom.sources.stores import MonthlyTable, PartitionedTable, Table
+
+
+class BronzeTable(Table):
+    """A source's raw rows, landed from one export or appended batch by batch from the files of the branches."""
+
+    def __init__(self, spark: SparkSession, path: str, source: Source) -> None:
+        super().__init__(spark, path, made_by="bronze")
+        self._source = source
+        self.batches = PartitionedTable(spark, path, schemas.BATCH_ID)
+
+    def read(self) -> DataFrame:
+        """The rows as one export would hold them. Batches are merged by column name, and absent columns are null.
+
+        A posting is the same whatever file brought it, so it comes without its origin and that file's own columns.
+        """
+        if not self.batches.folder_values():
+            return super().read()
+        declared = [field for field in self._source.schema if field.name not in schemas.SIGNALS]
+        rows = with_absent_as_null(self.batches.read(), T.StructType(declared))
+        if self._source is LEDGER:
+            return rows.select(*LEDGER.schema.names)
+        return rows.drop(schemas.ORIGIN, schemas.BATCH_ID)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        if self.batches.folder_values():
+            raise CreditloomError(f"a stream appends to {self.path}; a batch job may not replace it")
+        return super().replace(rows)
 
 
 class Lake:
@@ -45,7 +75,7 @@ class Lake:
     def bronze(self, source: Source) -> Table:
         if self.landed_dir:
             return Table(self.spark, table_path(self.landed_dir, source.table))
-        return Table(self.spark, f"{self.root}/bronze/{source.name}", made_by="bronze")
+        return BronzeTable(self.spark, f"{self.root}/bronze/{source.name}", source)
 
     def silver(self, source: Source) -> MonthlyTable:
         """The cleaned table of a customer source; the ledger's is ``loan_history``."""

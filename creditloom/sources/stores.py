@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloom.errors import CreditloomError, MissingTableError
+from creditloom.months import ALL_MONTHS, MonthRange
 from creditloom.operators.reports import no_rows
 from creditloom.session import run_together
 from creditloom.sources.files import Location
@@ -22,6 +23,9 @@ FolderValue = int | date | None
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
 
+# The last line of a rewrite's state file while the folders named above it are being swapped in.
+_STAGED = "staged"
+
 
 class _Store:
     """A place for rows.
@@ -120,6 +124,9 @@ class PartitionedTable(_Store):
         if self._is_fed_by_stream():
             raise CreditloomError(f"a stream appends to {self.path}; a batch job may not replace its folders")
         self._finish_merge()
+        self._replace(rows, covering)
+
+    def _replace(self, rows: DataFrame, covering: Iterable[FolderValue]) -> None:
         covering, before = list(covering), self._folders()
         old_files = {value: (self.location / before[value]).any_entry() for value in covering if value in before}
         self._write_folders(rows)
@@ -131,18 +138,24 @@ class PartitionedTable(_Store):
             nothing = no_rows(self.spark, rows.schema)
             run_together(self.spark, (partial(self.replace_folder, value, nothing) for value in without_rows))
 
-    def replace_folder(self, value: FolderValue, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of one folder."""
-        name = f"{self.folder_column}={_NULL_FOLDER if value is None else value}"
-        rows.drop(self.folder_column).write.parquet(f"{self.path}/{name}", mode="overwrite")
+    def folder(self, value: FolderValue) -> Location:
+        return self.location / self._folder_name(value)
+
+    def replace_folder(self, value: FolderValue, rows: DataFrame, subfolders: str | None = None) -> None:
+        """Make ``rows`` the whole content of one folder, which the column ``subfolders`` may divide further."""
+        rows = (rows.hint("rebalance", subfolders) if subfolders else rows).drop(self.folder_column)
+        rows.write.parquet(f"{self.path}/{self._folder_name(value)}", mode="overwrite", partitionBy=subfolders)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._finish_merge()
+        self._write_folders(rows, "append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the folders that ``changes`` touch as ``combine(stored rows, changes)``.
+        """:meth:`rewrite` the folders that ``changes`` touch as ``combine(stored rows, changes)``.
 
-        If none of those folders exists yet, the changes are stored as they are. Otherwise the new
-        content is first written out in full beside the table: should the job stop while it is being
-        swapped in, the next write finishes the swap before it goes on. Repeating a merge is harmless
-        as long as ``combine`` is idempotent.
+        If none of those folders exists yet, the changes are stored as they are. Repeating a merge is
+        harmless as long as ``combine`` is idempotent.
         """
         self._finish_merge()
         stored = self.folder_values()
@@ -150,16 +163,25 @@ class PartitionedTable(_Store):
             changes = Table(self.spark, f"{self.path}/_merge/incoming").replace(changes)
             stored &= {value for (value,) in changes.select(self.folder_column).distinct().collect()}
         if stored:
-            self._staged.replace(combine(self.read(stored), changes))
-            (self.location / "_merge/state").write_text("staged")
-            self._finish_merge()
+            self.rewrite(stored, lambda rows: combine(rows, changes))
         else:
             self.replace(changes)
 
-    def _write_folders(self, rows: DataFrame) -> None:
+    def rewrite(self, values: Collection[FolderValue], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some folders with what ``change`` makes of their rows.
+
+        The new content is first written out in full beside the table: should the job stop while it is
+        being swapped in, the next write finishes the swap before it goes on.
+        """
+        self._finish_merge()
+        self._staged.replace(change(self.read(values)))
+        (self.location / "_merge/state").write_text("\n".join([*map(self._folder_name, values), _STAGED]))
+        self._finish_merge()
+
+    def _write_folders(self, rows: DataFrame, mode: str = "overwrite") -> None:
         # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
         writer = rows.hint("rebalance", self.folder_column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.folder_column)
+        writer.parquet(self.path, mode=mode, partitionBy=self.folder_column)
 
     @property
     def _staged(self) -> Table:
@@ -167,17 +189,23 @@ class PartitionedTable(_Store):
 
     def _finish_merge(self) -> None:
         state = self.location / "_merge/state"
-        if state.exists() and state.read_text() == "staged":
-            self._write_folders(self._staged.read())
+        if state.exists() and (lines := state.read_text().split("\n"))[-1] == _STAGED:
+            self._replace(self._staged.read(), self._by_value(lines))
             state.write_text("done")
 
+    def _folder_name(self, value: FolderValue) -> str:
+        return f"{self.folder_column}={_NULL_FOLDER if value is None else value}"
+
     def _is_fed_by_stream(self) -> bool:
         return (self.location / _STREAM_LOG).exists()
 
     def _folders(self) -> dict[FolderValue, str]:
-        """The name of each stored folder by its value. Names that hold no such value are passed over."""
+        return self._by_value(self.location.names())
+
+    def _by_value(self, names: Iterable[str]) -> dict[FolderValue, str]:
+        """Each folder's name by its value. Names that hold no such value are passed over."""
         folders = {}
-        for name in self.location.names():
+        for name in names:
             column, _, text = name.partition("=")
             if column == self.folder_column:
                 try:
@@ -196,12 +224,12 @@ class MonthlyTable(PartitionedTable):
 
     folder_type = T.DateType()
 
-    def months(self) -> list[date]:
+    def months(self, within: MonthRange = ALL_MONTHS) -> list[date]:
         """The stored months in ascending order."""
-        return sorted(self.folder_values() - {None})
+        return sorted(month for month in self.folder_values() - {None} if month in within)
 
-    def latest_month(self) -> date:
-        months = self.months()
+    def latest_month(self, within: MonthRange = ALL_MONTHS) -> date:
+        months = self.months(within)
         if not months:
             raise self._missing("no snapshot")
         return months[-1]
