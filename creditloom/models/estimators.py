@@ -4,22 +4,14 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, StandardScaler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models.scorer import Scorer, with_vectors
+from creditloom.functions.names import array_of, column
+from creditloom.models.logistic import MAX_PASSES, LogisticModel, newton_fit
+from creditloom.models.scorer import Scorer, with_vectors, without_gaps
 from creditloom.models.training_set import TrainingSet
 from creditloom.schemas import LABEL
 
-# When the logistic regression stops. Outliers flatten the gradient, so reaching the least loss takes a
-# tight tolerance. The order of the scores, which is all that an AUC sees, settles much sooner.
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-7
-RANKING_TOLERANCE = 1e-4
-
 # The forest's settings.
 TREES = 200
 MAX_DEPTH = 8
@@ -29,9 +21,6 @@ SEED = 42
 # One pass of the optimiser over fewer rows than this takes less time than starting a task.
 _ROWS_PER_GRADIENT_TASK = 20_000
 
-# An input whose squared deviations add up to less than this can lower the mean log loss by about 0.0001 at most.
-_NEGLIGIBLE_SPREAD = 1e-3
-
 
 def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     """Minimises the weighted sum of log losses plus half the sum of squared coefficients.
@@ -39,32 +28,32 @@ def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     MLlib averages the loss over the weights, so its penalty is divided by their total.
     """
     return LogisticRegression(
-        regParam=1 / total_weight, standardization=False, maxIter=MAX_ITERATIONS, weightCol="weight", **settings
+        regParam=1 / total_weight, standardization=False, maxIter=MAX_PASSES, weightCol="weight", **settings
     )
 
 
-def fit_logistic(data: TrainingSet, scaled: bool = False, tolerance: float = TOLERANCE) -> Scorer:
-    """A logistic regression on the inputs as they are or, if ``scaled``, standardised."""
-    rows, examples = data.training_sizes.rows, _examples(data)
-    if scaled:
-        stages = [StandardScaler(inputCol="features", outputCol="prepared", withMean=True)]
-    else:
-        stages = _muting_of_flat_inputs(examples, rows)
-    regression = ridge_logistic(rows, featuresCol="prepared" if stages else "features", tol=tolerance)
-    fitted = Pipeline(stages=[*stages, regression]).fit(examples.coalesce(math.ceil(rows / _ROWS_PER_GRADIENT_TASK)))
-    return Scorer(fitted, data.inputs, data.medians, "logreg")
+def fit_logistic(data: TrainingSet, scaled: bool = False) -> Scorer:
+    """A logistic regression that penalises the coefficients of the inputs as they are or, if ``scaled``, standardised.
 
+    A constant input gets the coefficient 0. With one class only, every score is that class.
+    """
+    centres, sizes = [data.medians.get(name) or 0.0 for name in data.inputs], data.training_sizes
+    if sizes.has_both:
+        spreads = [spread or 1.0 for _, spread in input_moments(data)] if scaled else [1.0] * len(centres)
+        examples = without_gaps(data.training_rows(), data.inputs, data.medians).select(
+            array_of(data.inputs).alias("values"), F.col(LABEL).alias("label"), data.class_weight().alias("weight")
+        )
+        tasks = math.ceil(sizes.rows / _ROWS_PER_GRADIENT_TASK)
+        model = newton_fit(examples.coalesce(tasks), centres, [spread**2 for spread in spreads])
+    else:
+        model = LogisticModel(math.inf if sizes.positives else -math.inf, [0.0] * len(centres), centres)
+    return Scorer(model, data.inputs, data.medians, "logreg")
 
-def _muting_of_flat_inputs(examples: DataFrame, rows: int) -> list[ElementwiseProduct]:
-    """A stage that sets the inputs which hardly vary to 0, if there are any.
 
-    The penalty leaves them no effect anyway. But MLlib divides it by their variance, which for a
-    constant is a rounding error, and the optimiser then stops where it began.
-    """
-    variances = examples.agg(Summarizer.variance(F.col("features"))).first()[0].toArray()
-    varies = variances * rows > _NEGLIGIBLE_SPREAD
-    mask = Vectors.dense(varies.astype(float))
-    return [] if varies.all() else [ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="prepared")]
+def input_moments(data: TrainingSet) -> list[tuple[float, float]]:
+    """The mean and the sample standard deviation of each gap-filled input over the training rows."""
+    moments = (F.struct(F.avg(column(name)), F.stddev_samp(column(name))) for name in data.inputs)
+    return [tuple(pair) for pair in without_gaps(data.training_rows(), data.inputs, data.medians).agg(*moments).first()]
 
 
 def fit_forest(
@@ -81,10 +70,7 @@ def fit_forest(
         cacheNodeIds=True,
     )
     # Declaring two classes saves the pass that counts them, and keeps a score of 0 where no row defaults.
-    examples = _examples(data).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return Scorer(Pipeline(stages=[forest]).fit(examples), data.inputs, data.medians, "rf")
-
-
-def _examples(data: TrainingSet) -> DataFrame:
+    label = F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     rows = with_vectors(data.training_rows(), data.inputs, data.medians)
-    return rows.select("features", F.col(LABEL).alias("label"), data.class_weight().alias("weight"))
+    examples = rows.select("features", label, data.class_weight().alias("weight"))
+    return Scorer(Pipeline(stages=[forest]).fit(examples), data.inputs, data.medians, "rf")

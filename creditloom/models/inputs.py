@@ -1,6 +1,7 @@
 """Which columns a model may see, and how their gaps are filled."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
 from creditloom.operators.columns import feature_values, numeric_columns, require_columns, with_numbers
-from creditloom.operators.quantiles import medians
+from creditloom.operators.quantiles import narrowed_medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 Medians = Mapping[str, float | None]
@@ -63,8 +64,14 @@ def filled(rows: DataFrame, fill: Medians) -> DataFrame:
 
 
 def filled_month_by_month(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Fill each row's nulls with the medians of its own ``snapshot_date``, for any number of months."""
-    by_month = medians(feature_values(rows, inputs, ["snapshot_date"]), ["snapshot_date", "feature"])
+    """Fill each row's nulls with the medians of its own ``snapshot_date``, for any number of months.
+
+    Only inputs that have a gap are ranked.
+    """
+    has_gap = rows.agg(F.array(*(F.expr(f"any({quoted(name)} IS NULL)") for name in inputs))).first()[0]
+    if not (inputs := list(compress(inputs, has_gap))):
+        return rows
+    by_month = narrowed_medians(feature_values(rows, inputs, ["snapshot_date"]), ["snapshot_date", "feature"])
     by_input = F.map_from_entries(F.collect_list(F.struct("feature", "median_value"))).alias("by_input")
     in_order = F.transform(F.lit(list(inputs)), lambda name: F.try_element_at("by_input", name)).alias("_medians")
     # One row per month, so the calendar bounds the broadcast.

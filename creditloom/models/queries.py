@@ -53,7 +53,7 @@ def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows as gap-filled input arrays, with their split and class weight."""
-    return _training_set(spark, data_dir).with_medians().matrix()
+    return TrainingSet.of(checkpoint(labelled_rows(*read_model_book(spark, data_dir)))).with_medians().matrix()
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

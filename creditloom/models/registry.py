@@ -2,55 +2,79 @@
 
 import json
 import logging
+import re
 import uuid
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from creditloom.errors import MissingTableError
+from creditloom.models.logistic import LogisticModel
 from creditloom.models.scorer import Scorer
 from creditloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+_METADATA_NAME = re.compile(r"model-(\d{6,})\.json")
+
 
 class ModelStore:
-    """Holds one current model.
+    """Holds one current model: the one that the metadata file with the highest number describes.
 
-    A new model is written to a folder of its own, and only then does the metadata point to it. A
-    training run that stops midway thus leaves the previous model in use.
+    A model and its metadata are written whole before that file gets its name, and nothing is overwritten.
+    A run that stops at any point thus leaves the previous model in use. Locations are relative to the
+    store, which may therefore be copied.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Location(spark, path)
-        self._metadata = self._root / "current_model.json"
 
-    def save(self, scorer: Scorer) -> None:
-        """Make ``scorer`` the current model, in place of the old one."""
-        location = (self._root / f"versions/{uuid.uuid4().hex}").uri
-        scorer.pipeline.save(location)
+    def save(self, scorer: Scorer, **facts: str | int) -> None:
+        """Make ``scorer`` the current model, in place of the old one, with further ``facts`` on record."""
+        version = uuid.uuid4().hex
+        if isinstance(scorer.model, LogisticModel):
+            location = f"versions/{version}.json"
+            (self._root / location).write_text(json.dumps(asdict(scorer.model)))
+        else:
+            location = f"versions/{version}"
+            scorer.model.save((self._root / location).uri)
         metadata = {
             "model_name": scorer.name,
             "val_auc": scorer.val_auc,
             "location": location,
             "inputs": list(scorer.inputs),
             "training_medians": dict(scorer.medians),
+            **facts,
         }
-        self._metadata.write_text(json.dumps(metadata, indent=2))
-        log.info("stored model %s with validation AUC %s at %s", scorer.name, scorer.val_auc, location)
+        pending = self._root / f"_pending-{version}.json"
+        pending.write_text(json.dumps(metadata, indent=2))
+        pending.move_to(self._metadata_file(self._current_number() + 1))
+        log.info("stored model %s with validation AUC %s in %s", scorer.name, scorer.val_auc, self._root.uri)
+
+    def has_model(self) -> bool:
+        return self._current_number() > 0
 
     def metadata(self) -> dict:
-        if not self._metadata.exists():
+        if not (number := self._current_number()):
             raise MissingTableError(f"no model at {self._root.uri}; run the train stage first")
-        return json.loads(self._metadata.read_text())
+        return json.loads(self._metadata_file(number).read_text())
 
     def load(self, metadata: dict | None = None) -> Scorer:
         """The current model, or the one that ``metadata`` describes. Only location and inputs must be on record."""
         metadata = metadata or self.metadata()
+        stored = self._root / metadata["location"]
+        is_logistic = metadata["location"].endswith(".json")
         return Scorer(
-            PipelineModel.load(metadata["location"]),
+            LogisticModel(**json.loads(stored.read_text())) if is_logistic else PipelineModel.load(stored.uri),
             tuple(metadata["inputs"]),
             metadata.get("training_medians") or {},
             metadata.get("model_name") or Scorer.name,
             metadata.get("val_auc"),
         )
+
+    def _current_number(self) -> int:
+        return max((int(found[1]) for found in map(_METADATA_NAME.fullmatch, self._root.names()) if found), default=0)
+
+    def _metadata_file(self, number: int) -> Location:
+        return self._root / f"model-{number:06}.json"

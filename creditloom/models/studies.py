@@ -4,11 +4,12 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.customers import CLICK_FLAG
-from creditloom.models.estimators import RANKING_TOLERANCE, fit_logistic
+from creditloom.models.estimators import fit_logistic, input_moments
 from creditloom.models.inputs import LEAKING_COLUMNS
 from creditloom.models.scorer import Scorer
 from creditloom.models.selection import run_trials
@@ -27,17 +28,17 @@ def odds_ratios(data: TrainingSet) -> DataFrame:
     """
     rows = []
     if data.training_sizes.has_both:
-        scaler, regression = fit_logistic(data, scaled=True).pipeline.stages
-        ratios = map(math.exp, regression.coefficients.toArray())
-        rows = list(zip(data.inputs, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), ratios))
-        rows.append(("(intercept)", None, None, math.exp(regression.intercept)))
+        model, (means, spreads) = fit_logistic(data, scaled=True).model, zip(*input_moments(data))
+        ratios = np.exp(np.multiply(model.coefficients, spreads)).tolist()
+        average_loan = model.intercept + np.subtract(means, model.centres) @ model.coefficients
+        rows = [*zip(data.inputs, means, spreads, ratios), ("(intercept)", None, None, math.exp(average_loan))]
     schema = "feature string, mean_value double, std_value double, odds_ratio double"
     return report_of(data.rows.sparkSession, rows, schema)
 
 
 def feature_importance(data: TrainingSet, forest: Scorer) -> DataFrame:
     """The inputs ranked by their share of the impurity that the forest's splits remove."""
-    shares = forest.pipeline.stages[-1].featureImportances.toArray().tolist()
+    shares = forest.model.stages[-1].featureImportances.toArray().tolist()
     ranking = sorted(zip(forest.inputs, shares), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranking, start=1)]
     return report_of(data.rows.sparkSession, rows, "feature string, importance double, importance_rank int")
@@ -106,7 +107,7 @@ def _logistic_aucs(variants: Sequence[TrainingSet]) -> list[float | None]:
         for number, data in enumerate(variants)
         if data.training_sizes.has_both and data.validation_sizes.has_both
     }
-    fit = partial(fit_logistic, scaled=True, tolerance=RANKING_TOLERANCE)
+    fit = partial(fit_logistic, scaled=True)
     scorers = run_trials([(fit, data) for data in usable.values()])
     aucs = {number: scorer.val_auc for number, scorer in zip(usable, scorers)}
     return [aucs.get(number) for number in range(len(variants))]

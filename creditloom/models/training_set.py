@@ -18,8 +18,8 @@ from creditloom.operators.lineage import checkpoint
 from creditloom.operators.quantiles import column_medians, narrowed_column_medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 
-# Every partition adds a cost to each pass of a fit, so there is at most one per core between these sizes.
-_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 5_000, 500_000
+# Every partition adds a cost to each pass of a fit. There are this many unless that makes them too small or large.
+_USUAL_PARTITIONS, _FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 8, 5_000, 250_000
 
 # With more training rows than this, shuffling their values costs more than reading them once more.
 _ROWS_WORTH_NARROWING = 20_000_000
@@ -100,13 +100,10 @@ class TrainingSet:
         """Checkpoint the rows in an order that depends on their keys alone.
 
         Fitting reads them many times, and a forest draws its samples by position: with a fixed
-        order, a rerun or a task retried after a lost executor draws the same ones.
+        order, a task retried after a lost executor draws the same ones, and so does any other cluster.
         """
-        spark, count = self.rows.sparkSession, sum(month.rows for month in self.months.values())
-        partitions = max(min(spark.sparkContext.defaultParallelism, count // _FEWEST_PARTITION_ROWS), 1)
-        if count > partitions * _MOST_PARTITION_ROWS:
-            # That is how the join with the labels has left the rows, so they aren't shuffled again.
-            partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        count = self.training_sizes.rows
+        partitions = max(min(_USUAL_PARTITIONS, count // _FEWEST_PARTITION_ROWS), count // _MOST_PARTITION_ROWS + 1)
         ordered = self.rows.repartition(partitions, *LOAN_MONTH).sortWithinPartitions(*LOAN_MONTH)
         return replace(self, rows=checkpoint(ordered))
 
@@ -136,7 +133,7 @@ class TrainingSet:
 
 def fitting_set(features: DataFrame, labels: DataFrame) -> TrainingSet:
     """The leak-free training set, ready for fitting; an error unless it has rows on both sides."""
-    return TrainingSet.of(labelled_rows(features, labels)).require_both_sides().prepared()
+    return TrainingSet.of(checkpoint(labelled_rows(features, labels))).require_both_sides().prepared()
 
 
 def split_report(features: DataFrame, labels: DataFrame) -> DataFrame:

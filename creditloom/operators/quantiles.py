@@ -49,6 +49,17 @@ def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return _read_medians(rank_values(values, by), by)
 
 
+def narrowed_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`medians` for a few large groups without null keys, sorting only the values near each middle.
+
+    A sketch that errs by a ten-thousandth of the ranks brackets each median by a thousandth. In a group
+    of 10,000 or more that surely holds both middle values, so those outside can be moved to its edges.
+    """
+    bracket = F.when(F.count("value") >= 10_000, F.percentile_approx("value", [0.499, 0.501], 10_000))
+    bracketed = values.dropna(subset="value").join(F.broadcast(values.groupBy(*by).agg(bracket.alias("_edges"))), by)
+    return medians(bracketed.withColumn("value", F.expr("least(greatest(value, _edges[0]), _edges[1])")), by)
+
+
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each double column, all from one pass; ``None`` for a column without values."""
     if not columns:
