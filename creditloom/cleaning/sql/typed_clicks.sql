@@ -1,12 +1,6 @@
 -- All visits with ids, signals and dates read.
 SELECT
     @trimmed(customer_id) AS customer_id,
-    @strict_number(fe_1) AS fe_1, @strict_number(fe_2) AS fe_2, @strict_number(fe_3) AS fe_3,
-    @strict_number(fe_4) AS fe_4, @strict_number(fe_5) AS fe_5, @strict_number(fe_6) AS fe_6,
-    @strict_number(fe_7) AS fe_7, @strict_number(fe_8) AS fe_8, @strict_number(fe_9) AS fe_9,
-    @strict_number(fe_10) AS fe_10, @strict_number(fe_11) AS fe_11, @strict_number(fe_12) AS fe_12,
-    @strict_number(fe_13) AS fe_13, @strict_number(fe_14) AS fe_14, @strict_number(fe_15) AS fe_15,
-    @strict_number(fe_16) AS fe_16, @strict_number(fe_17) AS fe_17, @strict_number(fe_18) AS fe_18,
-    @strict_number(fe_19) AS fe_19, @strict_number(fe_20) AS fe_20,
+    @strict_number(COLUMNS('^fe_')),
     @read_date(snapshot_date) AS snapshot_date
 FROM clickstream

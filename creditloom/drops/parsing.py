@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.csv_lines import split_fields
 from creditloom.functions.text import lowered, missing_as_null, trimmed
 from creditloom.operators.columns import with_columns_once
+from creditloom.operators.reports import report_of
+from creditloom.schemas import DELIVERED_FILES
 
 # The file names of each source in a drop: the usual one, then any alternate.
 FILE_NAMES = {
@@ -30,9 +32,13 @@ _HEADER_LINE = rf"(?s)\A{_BYTE_ORDER_MARK}?+((?:{_LINE_END})*+)(.*?)(?:{_LINE_EN
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder`` as ``file_path`` and ``file_text``. Spark passes over files of no bytes."""
+    """All files below ``folder`` as ``file_path`` and ``file_text``. Spark reads no empty file, but lists it."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("file_text"))
+    read = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("file_text"))
+    listed = report_of(spark, [(path, "") for path in files.inputFiles()], DELIVERED_FILES)
+    one_spelling = {"file_path": F.regexp_replace("file_path", r"\A(\w+):///", "$1:/")}
+    read, listed = read.withColumns(one_spelling), listed.withColumns(one_spelling)
+    return read.union(listed.join(read, "file_path", "left_anti"))
 
 
 def file_name() -> Column:

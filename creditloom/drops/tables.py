@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.drops.parsing import drop_path, sound_records, source_files
-from creditloom.errors import SchemaError
+from creditloom.cleaning.customers import KEY_COLUMNS
+from creditloom.drops.parsing import drop_path, records, sound_records, source_files
 from creditloom.functions.dates import ISO_DAY, read_date
 from creditloom.functions.numbers import or_zero, strict_number
 from creditloom.functions.text import MISSING_TOKENS, trimmed
 from creditloom.operators.columns import with_columns_once
 from creditloom.operators.quantiles import medians
-from creditloom.sources.catalog import Source
-
-# Signal names are column names. More of them than this means that records were taken for headers.
-MAX_SIGNAL_NAMES = 100_000
+from creditloom.sources.catalog import LEDGER, Source
+from creditloom.sources.raw_csv import typed
 
 
 def attribute_records(files: DataFrame) -> DataFrame:
@@ -30,31 +28,34 @@ def dated_postings(files: DataFrame) -> DataFrame:
 
     A file without ``snapshot_date`` is dated by its leftmost column with ``date`` in the name.
     """
-    first_date_name = F.get(F.filter("header", lambda name: name.contains("date")), 0)
-    date_column = F.when(F.array_contains("header", "snapshot_date"), "snapshot_date").otherwise(first_date_name)
-    ledgers = source_files(files, "lms").withColumn("date_column", date_column)
+    ledgers = source_files(files, "lms").withColumn("date_column", _date_column())
     postings = sound_records(ledgers, ["loan_id"], date_text="date_column")
     return postings.select(
         "file_path", "line_no", "loan_id", "date_column", read_date("date_text").alias("post_date")
     )
 
 
+def _date_column() -> Column:
+    first_date_name = F.get(F.filter("header", lambda name: name.contains("date")), 0)
+    return F.when(F.array_contains("header", "snapshot_date"), "snapshot_date").otherwise(first_date_name)
+
+
 def bronze_records(files: DataFrame, source: Source) -> DataFrame:
-    """One source's sound records from :func:`source_files` as text, with the place each came from.
+    """One source's sound records from :func:`source_files`, with a column for every header name and their origin.
 
-    Columns that the source doesn't declare are kept by name in the map ``other_columns``, so that
-    a branch's additions are not lost and the table's schema never changes.
+    Ledger numbers are typed, and ``snapshot_date`` holds the field that dates a posting in its own file.
+    A header name that the table needs for itself is prefixed with ``delivered:``.
     """
-    declared = source.schema.names
-    named_fields = F.zip_with(
-        "header", "fields", lambda name, text: F.struct(name.alias("name"), F.when(~text.isin(*MISSING_TOKENS), text))
-    )
-    others = F.map_from_entries(F.filter(named_fields, lambda field: ~field["name"].isin(declared)))
-    own_files = files.where(F.col("source") == source.name)
-    own_files = own_files.withColumn("has_others", F.exists("header", lambda name: ~name.isin(declared)))
-    return sound_records(own_files, declared).select(
-        *declared, F.when(F.col("has_others"), others).alias("other_columns"), "file_path", "line_no"
-    )
+    own = files.where((F.col("source") == source.name) & F.col("is_readable"))
+    delivered = {name for (name,) in own.select(F.explode("header")).distinct().collect()} | set(KEY_COLUMNS)
+    names = [name for name in source.schema.names if name in delivered] + sorted(delivered - set(source.schema.names))
+    taken_from = {name: F.lit(name) for name in names} | ({"snapshot_date": _date_column()} if source is LEDGER else {})
+
+    positions = (F.array_position("header", name).cast("int") - 1 for name in taken_from.values())
+    sound = records(own.withColumn("_positions", F.array(*positions))).where("fault IS NULL")
+    stored_as = (f"delivered:{name}" if name in (schemas.ORIGIN, schemas.BATCH_ID, "") else name for name in names)
+    fields = (F.expr(f"get(fields, _positions[{index}])").alias(name) for index, name in enumerate(stored_as))
+    return typed(sound.select(*fields, F.struct("file_path", "line_no").alias(schemas.ORIGIN)), source.schema)
 
 
 def signal_medians_up_to(files: DataFrame, last: date) -> DataFrame:
@@ -79,15 +80,13 @@ def signal_medians_up_to(files: DataFrame, last: date) -> DataFrame:
         medians(values, ["customer_id", "feature"])
         .groupBy("customer_id")
         .agg(by_signal.alias("by_signal"))
-        .withColumn("feature", F.explode(F.lit(_signal_names(chosen)).cast("array<string>")))
+        .withColumn("feature", _signal_names(chosen))
+        .withColumn("feature", F.explode("feature"))
         .withColumns({"value_count": or_zero(found["value_count"]), "median_value": found["median_value"]})
         .drop("by_signal")
     )
 
 
-def _signal_names(files: DataFrame) -> list[str]:
+def _signal_names(files: DataFrame) -> Column:
     names = files.select(F.explode("header").alias("name")).where(F.col("name").startswith(schemas.SIGNAL_PREFIX))
-    found = names.distinct().take(MAX_SIGNAL_NAMES + 1)
-    if len(found) > MAX_SIGNAL_NAMES:
-        raise SchemaError(f"the clickstream files name more than {MAX_SIGNAL_NAMES} different signals")
-    return sorted(row.name for row in found)
+    return names.agg(F.collect_set("name")).scalar()

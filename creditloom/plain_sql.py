@@ -5,7 +5,7 @@ name. The tests compare the Spark jobs with them, and they serve as exact docume
 conventions keep them short:
 
 * A line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available as tables.
-* ``@rule(column)`` stands for the expression in ``rule.sql`` applied to that column.
+* ``@rule(column)`` stands for the expression in ``rule.sql`` applied to that column, or to ``COLUMNS(...)``.
 """
 
 import re
@@ -13,7 +13,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_RULE = re.compile(r"@(\w+)\(([\w.]+)\)")
+_RULE = re.compile(r"@(\w+)\(([\w.]+|COLUMNS\('[^']+'\))\)")
 _COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 

@@ -9,8 +9,8 @@ from creditloom.functions.names import quoted
 from creditloom.functions.numbers import loose_number
 from creditloom.months import MonthRange
 from creditloom.operators.columns import with_numbers
-from creditloom.sources.stores import MonthlyTable, PartitionedTable
-from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, bucket_of, merging, replacing_by
+from creditloom.sources.keyed import KeyedTable
+from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, bucket_of, upserting
 
 _AFFORDABILITY = ("record_date", "emi_to_income", "debt_to_balance")
 
@@ -25,8 +25,7 @@ def latest_affordability(financials: DataFrame, path: str, buckets: int = DEFAUL
     records = identify(financials, "financials").dropna(subset=["customer_id", "snapshot_date"])
     ratios = with_ratios(with_numbers(records, [*RATIOS["emi_to_income"], *RATIOS["debt_to_balance"]], loose_number))
     ratios = ratios.withColumnRenamed("snapshot_date", "record_date").select("customer_id", *_AFFORDABILITY)
-    table = PartitionedTable(financials.sparkSession, path, "bucket", latest(ratios).schema)
-    return merging(ratios, table, lambda stored, new: latest(stored.unionByName(new)), latest)
+    return upserting(ratios, KeyedTable(latest(ratios), path, "bucket", ["customer_id"], _AFFORDABILITY), latest)
 
 
 def monthly_visits(clicks: DataFrame, path: str, months: MonthRange) -> StreamJob:
@@ -38,5 +37,4 @@ def monthly_visits(clicks: DataFrame, path: str, months: MonthRange) -> StreamJo
         F.max("snapshot_date").alias("last_date"),
         F.array(*(F.avg(quoted(name)) for name in signal_columns(visits))).alias("fe_means"),
     )
-    table = MonthlyTable(clicks.sparkSession, path, "snapshot_month", monthly.schema)
-    return merging(monthly, table, replacing_by(key))
+    return upserting(monthly, KeyedTable(monthly, path, "snapshot_month", key))

@@ -11,32 +11,34 @@ from creditloom.drops.parsing import source_files
 from creditloom.drops.tables import bronze_records
 from creditloom.session import run_together
 from creditloom.sources.catalog import SOURCES
+from creditloom.sources.lake import Lake
 from creditloom.sources.stores import PartitionedTable
 from creditloom.streaming.jobs import StreamJob, batch_log
 
 _RECEIVED, _UNREADABLE, _MALFORMED = "received_files", "quarantine/unreadable_files", "quarantine/malformed_records"
 
-# Each table that the stream adds to, and how its rows follow from a batch of source files.
+# Each table beside Bronze that the stream adds to, and how its rows follow from a batch of source files.
 _OUTPUTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     _RECEIVED: lambda files: files.select("source", "file_path", "is_readable"),
     _UNREADABLE: lambda files: files.where(~F.col("is_readable")).select("source", "file_path", "file_text"),
     _MALFORMED: malformed_records,
-    **{f"bronze/{source.name}": partial(bronze_records, source=source) for source in SOURCES},
 }
 
 
 def ingest_files(files: DataFrame, path: str) -> StreamJob:
-    """Add each delivered file's records to its source's Bronze table below ``path``, exactly once.
+    """Add each delivered file's records to its source's Bronze table in the lake at ``path``, exactly once.
 
-    Unreadable files and malformed records go to quarantine tables. The job's result counts, per
-    source, what was received, set aside and stored.
+    The Silver stage can run on these tables. Unreadable files and malformed records go to quarantine
+    tables. The job's result counts, per source, what was received, set aside and stored.
     """
     spark, described = files.sparkSession, source_files(files)
     tables = {name: batch_log(rows_of(described), f"{path}/{name}") for name, rows_of in _OUTPUTS.items()}
+    tables |= {source.name: Lake(spark, path).bronze(source).batches for source in SOURCES}
+    outputs = _OUTPUTS | {source.name: partial(bronze_records, source=source) for source in SOURCES}
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_one(name: str) -> None:
-            tables[name].replace_folder(batch_id, _OUTPUTS[name](batch))
+            tables[name].replace_folder(batch_id, outputs[name](batch))
 
         batch.persist()
         try:
@@ -52,8 +54,8 @@ def _ingest_report(tables: Mapping[str, PartitionedTable]) -> DataFrame:
         tables[_RECEIVED].read().selectExpr("source", "true AS files", "NOT is_readable AS unreadable_files"),
         tables[_MALFORMED].read().selectExpr("source", "true AS malformed_records"),
     ]
-    for source in SOURCES:
-        stored = tables[f"bronze/{source.name}"].read().withColumn("source", F.lit(source.name))
+    for name in (source.name for source in SOURCES if tables[source.name].folder_values()):
+        stored = tables[name].read().withColumn("source", F.lit(name))
         parts.append(stored.selectExpr("source", "true AS stored_rows", "customer_id IS NULL AS null_customer_rows"))
     marks = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return marks.groupBy("source").agg(*(F.count_if(name).alias(name) for name in marks.columns[1:]))

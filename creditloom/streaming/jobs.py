@@ -1,7 +1,7 @@
 """A stream together with the table it keeps, and the ways a stream writes to a table exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditloom.schemas import BATCH_ID
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.stores import PartitionedTable
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-# The folders of a table without a time column. A batch rewrites only those that its keys fall in.
+# The folders of a table without a time column. Each is compacted by itself.
 DEFAULT_BUCKETS = 8
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB, which uploads only its changes.
@@ -62,22 +62,15 @@ class StreamJob:
         return self.result()
 
 
-def merging(
-    rows: DataFrame,
-    table: PartitionedTable,
-    combine: Combine,
-    per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+def upserting(
+    rows: DataFrame, table: KeyedTable, per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> StreamJob:
-    """Merge each batch of new or updated rows into ``table``; an idempotent ``combine`` makes replays harmless."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(per_batch(batch), combine))
+    """Add each batch of new or updated rows to ``table``, where a replayed batch changes nothing."""
+    writer = rows.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, batch_id: table.upsert(per_batch(batch), batch_id))
     return StreamJob(table.spark, writer, table.path, lambda: table.read().drop("bucket"))
 
 
-def replacing_by(key: Sequence[str]) -> Combine:
-    """Changes take the place of the stored rows that have their key."""
-    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
-
-
 def bucket_of(key: str, buckets: int) -> Column:
     """The folder of a row in a table without a time column. A table's ``buckets`` must never change."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
@@ -85,5 +78,5 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 def batch_log(like: DataFrame, path: str) -> PartitionedTable:
     """A table of rows ``like`` these with one folder per batch, which a replay of that batch replaces."""
-    schema = T.StructType([*like.schema, T.StructField("batch_id", T.IntegerType())])
+    schema = T.StructType([*like.schema, T.StructField(BATCH_ID, T.IntegerType())])
     return PartitionedTable(like.sparkSession, path, "batch_id", schema)

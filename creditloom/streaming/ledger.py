@@ -3,28 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom import schemas
-from creditloom.cleaning.corrections import newest_versions, rejected_changes, winning_changes
+from creditloom.cleaning.corrections import POSTING_KEY, VERSION, rejected_changes, winning_changes
 from creditloom.cleaning.ledger import dated, is_leftover, is_overdue, type_ledger, with_post_month
 from creditloom.functions.numbers import or_zero
 from creditloom.labels.rules import DEFAULT_HORIZON, label_loans
 from creditloom.months import MonthRange
 from creditloom.schemas import LABEL, LOAN_MONTH
-from creditloom.sources.stores import MonthlyTable, PartitionedTable
-from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, batch_log, bucket_of, merging, replacing_by
+from creditloom.sources.keyed import KeyedTable
+from creditloom.streaming.jobs import DEFAULT_BUCKETS, StreamJob, batch_log, bucket_of, upserting
 
 
 def newest_changes(changes: DataFrame, path: str, rejects_path: str) -> StreamJob:
     """Keep the newest version of every changed posting, and set aside the changes that name none."""
-    schema = with_post_month(winning_changes(changes)).schema
-    table = MonthlyTable(changes.sparkSession, path, "post_month", schema)
+    table = KeyedTable(with_post_month(winning_changes(changes)), path, "post_month", POSTING_KEY, VERSION)
     rejects = batch_log(rejected_changes(changes), rejects_path)
 
-    def newer_wins(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        return with_post_month(newest_versions(stored.unionByName(winners)))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(with_post_month(winning_changes(batch)), newer_wins)
+        table.upsert(with_post_month(winning_changes(batch)), batch_id)
         rejects.replace_folder(batch_id, rejected_changes(batch))
 
     return StreamJob(table.spark, changes.writeStream.foreachBatch(store), path, table.read)
@@ -32,12 +27,8 @@ def newest_changes(changes: DataFrame, path: str, rejects_path: str) -> StreamJo
 
 def labels(ledger: DataFrame, path: str, months: MonthRange, horizon: int = DEFAULT_HORIZON) -> StreamJob:
     """Keep the label store current. A posting can add a label or raise it to 1, but never lower it."""
-
-    def any_default_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*LOAN_MONTH).agg(F.max(LABEL).alias(LABEL))
-
-    table = MonthlyTable(ledger.sparkSession, path, "snapshot_date", schemas.LABELS)
-    return merging(ledger, table, any_default_wins, lambda batch: label_loans(batch, months, horizon))
+    table = KeyedTable(label_loans(ledger, months, horizon), path, "snapshot_date", LOAN_MONTH, [LABEL])
+    return upserting(ledger, table, lambda batch: label_loans(batch, months, horizon))
 
 
 def default_watchlist(ledger: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
@@ -55,5 +46,4 @@ def default_watchlist(ledger: DataFrame, path: str, buckets: int = DEFAULT_BUCKE
         .where(F.col("first_bad_date").isNotNull())
         .select("loan_id", "first_bad_date", "has_leftover", "peak_overdue", "latest.*", bucket_of("loan_id", buckets))
     )
-    table = PartitionedTable(ledger.sparkSession, path, "bucket", listed.schema)
-    return merging(listed, table, replacing_by(["loan_id"]))
+    return upserting(listed, KeyedTable(listed, path, "bucket", ["loan_id"]))

@@ -2,18 +2,20 @@
 
 A streaming ``dropDuplicates`` would keep the whole ledger in the state store and send all copies of
 a row to one task. Here each batch is reduced to its distinct rows before the shuffle and compared
-with the postings already stored.
+with the stored postings of the same months.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.ledger import type_ledger, with_post_month
-from creditloom.features.loans import payment_windows
-from creditloom.months import MonthRange
+from creditloom.features.loans import TRAILING_WINDOWS, payment_windows
+from creditloom.months import DEFAULT_MONTHS, MonthRange
+from creditloom.operators.skew import broadcast_if_small
 from creditloom.schemas import LOAN_MONTH
-from creditloom.sources.stores import MonthlyTable, PartitionedTable
-from creditloom.streaming.jobs import StreamJob, batch_log, replacing_by
+from creditloom.sources.keyed import KeyedTable
+from creditloom.sources.stores import PartitionedTable
+from creditloom.streaming.jobs import StreamJob, batch_log
 
 
 def distinct_postings(ledger: DataFrame, path: str) -> StreamJob:
@@ -28,8 +30,8 @@ def trailing_windows(ledger: DataFrame, path: str, months: MonthRange) -> Stream
 
     The windows that a batch's new postings fall in are worked out anew from all their postings.
     """
-    key, schema = [*LOAN_MONTH, "window_months"], payment_windows(type_ledger(ledger), months).schema
-    windows = MonthlyTable(ledger.sparkSession, f"{path}/windows", "snapshot_date", schema)
+    key = [*LOAN_MONTH, "window_months"]
+    windows = KeyedTable(payment_windows(type_ledger(ledger), months), f"{path}/windows", "snapshot_date", key)
     stored = batch_log(_fingerprinted(ledger), f"{path}/postings")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -37,9 +39,10 @@ def trailing_windows(ledger: DataFrame, path: str, months: MonthRange) -> Stream
         new = stored.read([batch_id])
         changed = payment_windows(new, months)
         if stored.folder_values() != {batch_id}:
-            of_those_loans = payment_windows(stored.read().join(new, "loan_id", "left_semi"), months)
-            changed = of_those_loans.join(changed.hint("merge"), key, "left_semi")
-        windows.merge(changed, replacing_by(key))
+            nearby = stored.read().where(_near_months_of(new, max(TRAILING_WINDOWS)))
+            of_those_loans = nearby.join(broadcast_if_small(new.select("loan_id").distinct()), "loan_id", "left_semi")
+            changed = payment_windows(of_those_loans, months).join(changed.hint("merge"), key, "left_semi")
+        windows.upsert(changed, batch_id)
 
     return StreamJob(stored.spark, ledger.writeStream.foreachBatch(update), path, windows.read)
 
@@ -54,12 +57,15 @@ def _append_unseen(stored: PartitionedTable, batch: DataFrame, batch_id: int) ->
     # A replayed batch leaves out its own folder, so it finds the same new postings as before.
     postings, earlier = _fingerprinted(batch), stored.folder_values() - {batch_id}
     if earlier:
-        month = F.col("post_month")
-        # Going through text lets placeholder dates such as 0001-01-01 become literals too.
-        as_text = postings.select(month.cast("string")).dropna().distinct().collect()
-        batch_months = [F.lit(text).cast("date") for (text,) in as_text]
-        candidates = stored.read(earlier).where(month.isin(batch_months) | month.isNull())
+        candidates = stored.read(earlier).where(_near_months_of(postings, 0) | F.col("post_month").isNull())
         # Finding the repeats first lets a small batch be the side that is sent to the stored table.
         repeats = candidates.join(postings, "fingerprint", "left_semi")
         postings = postings.join(repeats, "fingerprint", "left_anti")
-    stored.replace_folder(batch_id, postings)
+    stored.replace_folder(batch_id, postings, subfolders="post_month")
+
+
+def _near_months_of(postings: DataFrame, distance: int) -> Column:
+    """A filter for the folders that lie at most ``distance`` months from one of these dated postings."""
+    number = DEFAULT_MONTHS.number_of(F.col("post_month"))
+    own = postings.select(number).dropna().distinct().collect()
+    return number.isin(sorted({month + shift for (month,) in own for shift in range(-distance, distance + 1)}))

@@ -43,7 +43,7 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store, revised as postings come in."""
-    return ledger.labels(_ledger(spark, data_dir), Lake.scratch(spark).labels.path, DEFAULT_MONTHS).catch_up()
+    return ledger.labels(_ledger(spark, data_dir), scratch_path(spark, "labels"), DEFAULT_MONTHS).catch_up()
 
 
 def stream_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from creditloom.models.registry import ModelStore
 from creditloom.monitoring.drift import Baseline
-from creditloom.monitoring.scores import DEFAULT_THRESHOLD, labelled_scores
+from creditloom.monitoring.scores import DEFAULT_THRESHOLD, label_columns, usable_scores
+from creditloom.operators.lineage import checkpoint
 from creditloom.operators.psi import psi_level
-from creditloom.schemas import LABEL, PREDICTIONS, SCORE
+from creditloom.schemas import LABEL, LOAN_MONTH, PREDICTIONS, SCORE
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.stores import MonthlyTable, Table
 from creditloom.streaming.jobs import StreamJob, batch_log
 
@@ -36,8 +38,8 @@ def drift(scores: DataFrame, baseline: Baseline, path: str) -> StreamJob:
 def outcome_metrics(scores: DataFrame, labels: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD) -> StreamJob:
     """Pair scores with labels, whichever comes first, and keep each month's accuracy and default rates.
 
-    The join emits every pair once. Each batch stores the sums of its own pairs, and the metrics are
-    worked out anew from those few rows.
+    A loan month has one score and one label. The first to come waits in a table, which it leaves once it
+    has paired. Each batch stores the sums of its own pairs, and the metrics are worked out anew from those.
     """
     predicted = (F.col(SCORE) >= threshold).cast("int")
     measures = {
@@ -55,12 +57,20 @@ def outcome_metrics(scores: DataFrame, labels: DataFrame, path: str, threshold:
         means = ((F.sum(name) / F.sum("pairs")).alias(name) for name in measures)
         return sums.groupBy("snapshot_date").agg(F.sum("pairs").alias("pairs"), *means)
 
-    paired = labelled_scores(scores, labels)
-    batch_sums = batch_log(sums_of(paired), f"{path}/batch_sums")
-    table = Table(scores.sparkSession, f"{path}/metrics", means_of(sums_of(paired)).schema)
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LOAN_MONTH).agg(F.max(SCORE).alias(SCORE), F.max(LABEL).alias(LABEL))
 
-    def store(pairs: DataFrame, batch_id: int) -> None:
-        batch_sums.replace_folder(batch_id, sums_of(pairs))
+    arriving = usable_scores(scores).unionByName(label_columns(labels), allowMissingColumns=True)
+    is_pair = F.col(SCORE).isNotNull() & F.col(LABEL).isNotNull()
+    waiting = KeyedTable(arriving, f"{path}/waiting", "snapshot_date", LOAN_MONTH, finished=is_pair)
+    batch_sums = batch_log(sums_of(arriving), f"{path}/batch_sums")
+    table = Table(scores.sparkSession, f"{path}/metrics", means_of(sums_of(arriving)).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = side_by_side(batch)
+        known = checkpoint(side_by_side(new.unionByName(waiting.read_keys(new, batch_id))))
+        waiting.upsert(known, batch_id)
+        batch_sums.replace_folder(batch_id, sums_of(known.where(is_pair)))
         table.replace(means_of(batch_sums.read()))
 
-    return StreamJob(table.spark, paired.writeStream.foreachBatch(store), path, table.read)
+    return StreamJob(table.spark, arriving.writeStream.foreachBatch(store), path, table.read)

@@ -4,16 +4,21 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.errors import MissingTableError
+from creditloom.sources.keyed import COMPACT_EVERY, KeyedTable
 from creditloom.sources.stores import MonthlyTable
-from creditloom.streaming.jobs import replacing_by
 from tests.support import data_files, frame, rows_of
 
 JAN, FEB, MAR = date(2023, 1, 1), date(2023, 2, 1), date(2023, 3, 1)
 SCHEMA = "id string, amount int, month date"
 
 
+def newer_wins(stored, changes):
+    return stored.join(changes, "id", "left_anti").unionByName(changes)
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> MonthlyTable:
     table = MonthlyTable(spark, str(tmp_path / "table"), "month")
@@ -64,7 +69,7 @@ def test_an_unwritten_table_says_which_stage_makes_it(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_months_it_touches(spark, table):
     january = data_files(Path(table.path) / f"month={JAN}")
-    table.merge(frame(spark, SCHEMA, [("b", 20, FEB), ("d", 4, MAR), ("e", 5, None)]), replacing_by(["id"]))
+    table.merge(frame(spark, SCHEMA, [("b", 20, FEB), ("d", 4, MAR), ("e", 5, None)]), newer_wins)
     assert rows_of(table.read()) == [("a", 1, JAN), ("b", 20, FEB), ("c", 3, FEB), ("d", 4, MAR), ("e", 5, None)]
     assert january <= data_files(table.path)
 
@@ -77,6 +82,22 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(spark, table, monkeypat
     changes = frame(spark, SCHEMA, [("b", 20, FEB)])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(table, "_write_folders", stop_with_february_gone)
-        table.merge(changes, replacing_by(["id"]))
-    table.merge(changes, replacing_by(["id"]))
+        table.merge(changes, newer_wins)
+    table.merge(changes, newer_wins)
     assert rows_of(table.read()) == [("a", 1, JAN), ("b", 20, FEB), ("c", 3, FEB)]
+
+
+def test_compaction_drops_superseded_and_finished_rows_and_survives_a_replay(spark, tmp_path):
+    first = frame(spark, SCHEMA, [("a", 1, JAN), ("b", 2, FEB), ("c", 3, MAR), ("d", 4, FEB)])
+    keyed = KeyedTable(first, str(tmp_path), "month", ["id"], finished=F.col("amount") < 0)
+    keyed.upsert(first, 0)
+    january = data_files(tmp_path / f"month={JAN}")
+    for batch_id in (1, 2):
+        keyed.upsert(frame(spark, SCHEMA, [("b", 3 - batch_id, FEB), ("c", -1, MAR)]), batch_id)
+
+    last = frame(spark, SCHEMA, [("d", -1, FEB)])
+    for _ in range(3):
+        assert rows_of(keyed.read_keys(last, COMPACT_EVERY)) == [("d", 4, FEB)]
+        keyed.upsert(last, COMPACT_EVERY)
+    assert rows_of(keyed.read()) == [("a", 1, JAN), ("b", 1, FEB)] and january <= data_files(tmp_path)
+    assert rows_of(spark.read.parquet(str(tmp_path)).where("id != 'd'").select("id")) == [("a",), ("b",)]

@@ -14,11 +14,12 @@ from creditloom.models.registry import ModelStore
 from creditloom.models.training_set import fitting_set
 from creditloom.monitoring.drift import Baseline
 from creditloom.months import DEFAULT_MONTHS
+from creditloom.sources import keyed
 from creditloom.sources.catalog import read_table, stream_table
 from creditloom.sources.lake import Lake
 from creditloom.sources.stores import PartitionedTable, Table
 from creditloom.streaming import customers, deliveries, ledger, postings, scores
-from tests.support import assert_matches_sql, assert_same_table
+from tests.support import assert_matches_sql, assert_same_table, data_files
 
 PARTS = 3
 
@@ -48,21 +49,27 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def run_in_parts(monkeypatch):
-    """Starts a job anew for each part. The second run fails after its write, so that its batch is replayed."""
+def run_in_parts(monkeypatch, out):
+    """Starts a job anew for each part. The second run fails after its write, so that its batch is replayed.
 
-    def run(job_for_part, writer_class=PartitionedTable, write: str = "merge"):
+    No later batch may rewrite a file that the first one has stored in a folder of rows.
+    """
+
+    def run(job_for_part, writer_class=PartitionedTable, write: str = "append"):
         unpatched = getattr(writer_class, write)
 
-        def write_then_fail(*arguments):
-            unpatched(*arguments)
+        def write_then_fail(*arguments, **options):
+            unpatched(*arguments, **options)
             raise OSError("stopped after writing")
 
         job_for_part(0).catch_up()
+        first_files = {path for path in data_files(out) if "=" in path.parent.name}
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
             patch.setattr(writer_class, write, write_then_fail)
             job_for_part(1).catch_up()
-        return job_for_part(2).catch_up()
+        result = job_for_part(2).catch_up()
+        assert first_files <= data_files(out)
+        return result
 
     return run
 
@@ -123,6 +130,17 @@ def test_outcome_metrics(feed, out, odd_dir, run_in_parts):
     assert_matches_sql(run_in_parts(job, Table, "replace"), "stream_score_outcome_metrics", odd_dir)
 
 
+def test_paired_scores_and_labels_stop_waiting(spark, feed, out, odd_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(keyed, "_MOST_WRITES", 2)
+    for part in range(PARTS):
+        streams = feed.stream("past_scores", part), feed.stream("loan_outcomes", PARTS - 1 - part)
+        result = scores.outcome_metrics(*streams, out).catch_up()
+    assert_matches_sql(result, "stream_score_outcome_metrics", odd_dir)
+    earlier = spark.read.parquet(f"{out}/waiting").where(f"_batch < {PARTS - 1}")
+    assert earlier.count() > 0 and earlier.dropna().isEmpty()
+
+
 def test_drift(spark, feed, out, odd_dir, run_in_parts):
     baseline = Baseline.earliest(read_table(spark, odd_dir, "past_scores"))
     result = run_in_parts(lambda part: scores.drift(feed.stream("past_scores", part), baseline, out), Table, "replace")
@@ -135,6 +153,10 @@ def test_scoring_gives_what_the_model_gives_outside_a_stream(spark, feed, out, o
     models.save(fitted)
     for part in range(PARTS):
         scores.scoring(feed.stream("loan_profiles", part), models, lake.predictions.path).catch_up()
+        if part == 1:
+            # Without its commit, the batch counts as stopped after writing and is replayed.
+            for commit in ("1", ".1.crc", "1.crc", ".1.crc.crc"):
+                Path(lake.predictions.path, "_progress/commits", commit).unlink(missing_ok=True)
     expected = fitted.score(profiles, "training")
     assert_same_table(lake.predictions.read().toArrow(), expected.toArrow())
     with pytest.raises(CreditloomError, match="a stream appends"):
