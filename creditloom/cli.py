@@ -22,10 +22,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> tuple[str, str, R
     )
     add = parser.add_argument
     add("--stage", choices=STAGE_NAMES, default="all", help="'all' is bronze to gold, 'monthly' goes on to monitor")
-    add("--start", default=usual.start, help="a day in the first month")
-    add("--end", default=usual.end, help="a day in the last month")
+    add("--start", help=f"a day in the first month; else {usual.months.first} for data, and any for models")
+    add("--end", help=f"a day in the last month; else {usual.months.last} for data, and any for models")
     add("--mob", type=int, default=usual.mob, help="the label horizon in months")
     add("--raw-dir", default="data", help="the folder of the CSV exports")
+    add("--multiline", action="store_true", help="allow line breaks in quoted values; files are then not split")
     add("--lake", default="datamart", help="the root folder of the lake")
     add("--strict", action="store_true", help="hide customer records dated after the snapshot from its features")
     add("--fill", choices=FILL_MODES, default=usual.fill, help="whose medians fill the gaps when scoring")

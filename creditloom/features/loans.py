@@ -31,6 +31,13 @@ LAST_STATE = {
 _MONTHLY_TOTALS = {"num_overdue": F.sum, "max_overdue": F.max, "sum_due": F.sum, "sum_paid": F.sum}
 _FIGURES = (*_MONTHLY_TOTALS, "paid_to_due")
 
+# The columns that :func:`payment_features` gives beside the keys, in their order.
+PAYMENT_FEATURES = (
+    *LAST_STATE,
+    "remaining_tenor",
+    *(f"{name}_{length}m" for length in TRAILING_WINDOWS for name in _FIGURES),
+)
+
 
 def latest_postings(postings: DataFrame, months: MonthRange) -> DataFrame:
     """Each loan's latest posting at every month start from its first one on.

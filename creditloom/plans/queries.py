@@ -1,15 +1,29 @@
 """Stages run once over a folder of input tables, in a lake of their own, returning what they stored."""
 
-from pyspark.sql import DataFrame, SparkSession
-
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.cleaning.corrections import winning_changes
+from creditloom.cleaning.customers import signal_columns
+from creditloom.cleaning.ledger import POSTING_VALUES
+from creditloom.features.customers import CLICK_FLAG
+from creditloom.features.loans import PAYMENT_FEATURES
+from creditloom.features.store import RATIOS
+from creditloom.functions.names import array_of
 from creditloom.models.estimators import fit_forest
 from creditloom.models.queries import read_model_book
 from creditloom.models.training_set import fitting_set
 from creditloom.monitoring.queries import read_scored_book
 from creditloom.months import DEFAULT_MONTHS, MonthRange
 from creditloom.plans import corrections, gold, modelling, reports, silver
-from creditloom.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, Source, read_table
+from creditloom.schemas import DELIVERED_FILES, FINANCIAL_CATEGORIES, FINANCIAL_NUMBERS, LABEL, LOAN_MONTH, SIGNALS
+from creditloom.session import run_together
+from creditloom.sources.catalog import ATTRIBUTES, CLICKSTREAM, FINANCIALS, Source, read_table, stream_table
 from creditloom.sources.lake import Lake
+from creditloom.streaming import deliveries
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -74,6 +88,56 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.corrected_ledger.read().drop("received_at", "post_month")
 
 
+def strict_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features when a customer record counts only from the first month start on or after its date."""
+    lake = Lake.scratch(spark, data_dir)
+    silver.backfill(lake)
+    gold.store_features(lake, strict=True)
+    return lake.features.read().select(
+        *LOAN_MONTH,
+        *POSTING_VALUES,
+        *("post_date", "age", "occupation"),
+        _listed(FINANCIAL_NUMBERS).alias("financial_numbers"),
+        *("loan_types", *FINANCIAL_CATEGORIES, "credit_history_months"),
+        _listed(SIGNALS).alias("signals"),
+        CLICK_FLAG,
+        _listed(PAYMENT_FEATURES).alias("window_features"),
+        *RATIOS,
+    )
+
+
+def gold_refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features and labels after late and corrected postings have been carried through to their loans."""
+    lake, changes = Lake.scratch(spark, data_dir), read_table(spark, data_dir, "ledger_changes")
+    run_together(spark, [partial(silver.backfill, lake), partial(corrections.store_ledger, lake)])
+    gold.backfill(lake)
+    corrections.merge_changes(lake, changes)
+    corrected = winning_changes(changes).select("loan_id", F.lit(True).alias("corrected")).distinct()
+    gold.refresh_loans(lake, corrected)
+
+    shown = ("customer_id", "post_date", "balance", "num_overdue_6m", "sum_paid_6m", "age", "annual_income", "fe_1")
+    features, flags = lake.features.read().withColumn("has_features", F.lit(True)), ["corrected", "has_features"]
+    stored = features.join(lake.labels.read(), list(LOAN_MONTH), "full").join(corrected, "loan_id", "left")
+    return stored.select(*LOAN_MONTH, *flags, *shown, LABEL).fillna(False, flags)
+
+
+def branch_drops_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features and labels stored after the branches' files have been streamed into Bronze and built on."""
+    lake = Lake.scratch(spark)
+    deliveries.ingest_files(stream_table(spark, data_dir, "csv_drops", DELIVERED_FILES), lake.root).catch_up()
+    silver.backfill(lake)
+    gold.backfill(lake)
+
+    shown = ("customer_id", "post_date", "balance", "sum_due_6m", "age", "occupation", "annual_income", "num_of_loan")
+    signals = sorted(signal_columns(lake.silver(CLICKSTREAM).read()))
+    features = lake.features.read().select(*LOAN_MONTH, *shown, _listed(signals).alias("signals"))
+    return features.join(lake.labels.read(), list(LOAN_MONTH), "left")
+
+
+def _listed(names: Sequence[str]) -> Column:
+    return array_of(names).cast("array<double>")
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both candidate models, store the better one, and report their validation AUCs."""
     return modelling.train(Lake.scratch(spark), *read_model_book(spark, data_dir))

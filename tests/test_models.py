@@ -1,6 +1,7 @@
 """Fitted models against the exact optimum found by Newton's method, and on held-out months."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,29 +10,40 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.errors import NoDataError, SchemaError
-from creditloom.models import queries, studies
+from creditloom.errors import MissingTableError, NoDataError, SchemaError
+from creditloom.models import logistic, queries, studies
 from creditloom.models.estimators import fit_forest, fit_logistic
 from creditloom.models.inputs import candidate_inputs, model_inputs
+from creditloom.models.logistic import LogisticModel
 from creditloom.models.registry import ModelStore
+from creditloom.models.scorer import Scorer
 from creditloom.models.training_set import TrainingSet, fitting_set, labelled_rows
+from creditloom.months import MonthRange
 from creditloom.plans import modelling
 from creditloom.plans import queries as stages
+from creditloom.sources.files import Location
 from creditloom.sources.lake import Lake
 from creditloom.streaming.queries import stream_scoring
-from tests.support import pair_auc, rows_of
+from tests.support import pair_auc, rows_of, session_settings
 
 KEYS = ["loan_id", "snapshot_date"]
 
 
-def newton_fit(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def newton_fit(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int = 40) -> np.ndarray:
     """The intercept and coefficients that minimise the weighted log losses plus half the squared coefficients."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
     penalty, fit = np.diag([0.0] + [1.0] * inputs.shape[1]), np.zeros(design.shape[1])
-    for _ in range(40):
-        chance = 1 / (1 + np.exp(-design @ fit))
+
+    def objective(at: np.ndarray) -> float:
+        return np.sum(weights * np.logaddexp(0, (1 - 2 * labels) * (design @ at))) + at @ penalty @ at / 2
+
+    for _ in range(steps):
+        chance = np.exp(-np.logaddexp(0, -design @ fit))
         gradient = design.T @ (weights * (chance - labels)) + penalty @ fit
-        fit -= np.linalg.solve(design.T * (weights * chance * (1 - chance)) @ design + penalty, gradient)
+        step = np.linalg.solve(design.T * (weights * chance * (1 - chance)) @ design + penalty, gradient)
+        while objective(fit - step) > objective(fit) + 1e-9:
+            step /= 2
+        fit -= step
     return fit
 
 
@@ -42,21 +54,21 @@ def balanced(labels: pd.Series) -> np.ndarray:
 class ExactModel:
     """The class-balanced logistic regression that validates on ``month``, fitted in memory."""
 
-    def __init__(self, labelled: pd.DataFrame, inputs: list[str], month: date, scaled: bool) -> None:
+    def __init__(self, labelled: pd.DataFrame, inputs: list[str], month: date, scaled: bool, steps: int = 40) -> None:
         self.training = labelled[labelled.snapshot_date < month]
         self.validation = labelled[labelled.snapshot_date == month]
         self.medians = self.training[inputs].median().fillna(0)
         filled = self.training[inputs].fillna(self.medians)
         self.mean, self.std = (filled.mean(), filled.std().where(filled.nunique() > 1, 0)) if scaled else (0, 1)
         labels = self.training.label_default
-        self.fit = newton_fit(self.matrix(self.training), labels.to_numpy(), balanced(labels))
+        self.fit = newton_fit(self.matrix(self.training), labels.to_numpy(), balanced(labels), steps)
 
     def matrix(self, rows: pd.DataFrame) -> np.ndarray:
         standardised = (rows[self.medians.index].fillna(self.medians) - self.mean) / self.std
         return np.nan_to_num(standardised.to_numpy(dtype=float), posinf=0, neginf=0)
 
     def scores(self, rows: pd.DataFrame) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.fit[0] - self.matrix(rows) @ self.fit[1:]))
+        return np.exp(-np.logaddexp(0, -self.fit[0] - self.matrix(rows) @ self.fit[1:]))
 
     def val_auc(self) -> float:
         return pair_auc(self.matrix(self.validation) @ self.fit[1:], self.validation.label_default)
@@ -111,12 +123,52 @@ def test_ids_and_leaking_columns_are_no_inputs(inputs):
 @pytest.mark.parametrize("query", [queries.train_logreg, stream_scoring])
 def test_the_logistic_regression_reaches_the_least_loss(spark, samples, labelled, inputs, query):
     exact = ExactModel(labelled, inputs, labelled.snapshot_date.max(), scaled=False)
-    scored = exact.training.merge(query(spark, samples).select(*KEYS, "pd_score").toPandas(), on=KEYS, validate="1:1")
+    result = query(spark, samples).drop("label_default").toPandas()
+    scored = exact.training.merge(result, on=KEYS, validate="1:1")
     assert len(scored) == len(exact.training)
+    if query is stream_scoring:
+        assert scored.filled_count.tolist() == scored[inputs].isna().sum(axis=1).tolist()
+    else:
+        assert set(scored.split) == {"train"} and (result.split == "validation").sum() == len(exact.validation)
+    least = log_loss(exact.scores(scored), scored.label_default)
+    assert log_loss(scored.pd_score, scored.label_default) == pytest.approx(least, abs=1e-4)
+
+
+@pytest.mark.parametrize("count, size", [(3, 1e6), (3, 1e7), (3, 1e9), (18, 1e7)])
+def test_outliers_do_not_keep_the_logistic_regression_from_the_least_loss(spark, book, labelled, inputs, count, size):
+    altered = labelled.sort_values(KEYS[::-1], ignore_index=True).astype(dict.fromkeys(inputs, float))
+    for number, name in enumerate(["fe_5", "fe_2", "changed_credit_limit"] if count == 3 else inputs[2 : 2 + count]):
+        altered.loc[37 * number, name] = size
+    profiles = spark.createDataFrame(altered[KEYS + inputs])
+    exact = ExactModel(altered, inputs, altered.snapshot_date.max(), scaled=False, steps=200)
+    scores = fit_logistic(fitting_set(profiles, book[1])).score(profiles, "training")
+    scored = exact.training.merge(scores.toPandas(), on=KEYS)
     least = log_loss(exact.scores(scored), scored.label_default)
     assert log_loss(scored.pd_score, scored.label_default) == pytest.approx(least, abs=1e-4)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(book, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    fit_logistic(fitting_set(*book))
+    assert "has not converged after 2 passes" in caplog.text
+
+
+def test_a_forest_is_the_same_on_any_cluster(spark, monkeypatch):
+    rows = spark.range(24_000).selectExpr(
+        "string(id) AS loan_id",
+        "add_months(DATE '2023-01-01', int(id % 12)) AS snapshot_date",
+        "hash(id) / 2e9 AS age",
+        "int(hash(id) / 2 + hash(id, 1) > 0) AS label_default",
+    )
+    scores = []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            forest = fit_forest(fitting_set(rows, rows), trees=3)
+            scores.append([row[-1] for row in rows_of(forest.score(rows, "training"))])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_flat_inputs_do_not_stall_the_logistic_regression(spark, book, labelled, inputs, tmp_path):
     flat = {"loan_amt": "123456.789", "fe_1": "0.1", "fe_2": "fe_2 / 1e7", "fe_3": "fe_3 / 1e5", "fe_4": "fe_4 / 1e4"}
     profiles = book[0].withColumns({name: F.expr(f"double({value})") for name, value in flat.items()})
@@ -202,8 +254,11 @@ def test_new_loans_are_judged_apart_from_those_seen_in_training(spark, samples,
         assert found.auc["logreg", seen] == pytest.approx(pair_auc(exact.scores(rows), rows.label_default), abs=0.002)
 
 
-def test_feature_importance_ranks_all_inputs(spark, samples, inputs):
-    ranking = queries.forest_feature_importance(spark, samples).orderBy("importance_rank").toPandas()
+def test_feature_importance_ranks_a_planted_signal_first(book, inputs):
+    planted = book[0].join(book[1], KEYS).withColumn("fe_7", F.expr("label_default + hash(loan_id) / 3e9"))
+    data = fitting_set(planted.drop("label_default"), book[1])
+    ranking = studies.feature_importance(data, fit_forest(data, trees=20)).orderBy("importance_rank").toPandas()
+    assert ranking.feature[0] == "fe_7"
     assert sorted(ranking.feature) == sorted(inputs)
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 
@@ -257,16 +312,44 @@ def test_stored_scores_beat_every_single_input(spark, samples, labelled, inputs,
         assert pair_auc(rows.pd_score, rows.label_default) >= best_single_input(rows, inputs) + 0.02
 
 
-def test_a_model_needs_no_name_or_auc_on_record(spark, trained, tmp_path):
-    metadata = modelling.model_store(trained[0]).metadata()
-    lake = Lake(spark, str(tmp_path))
-    Path(lake.model_store_path).mkdir()
+def test_a_copied_store_holds_its_own_model_which_needs_no_name_or_auc(spark, trained, tmp_path):
+    metadata, lake = modelling.model_store(trained[0]).metadata(), Lake(spark, str(tmp_path))
+    shutil.copytree(trained[0].model_store_path, lake.model_store_path)
+    assert Path(lake.model_store_path, metadata["location"]).is_relative_to(tmp_path)
+    assert Path(lake.model_store_path, metadata["location"]).exists()
     bare = {key: metadata[key] for key in ("location", "inputs")}
-    Path(lake.model_store_path, "current_model.json").write_text(json.dumps(bare))
+    Path(lake.model_store_path, "model-000002.json").write_text(json.dumps(bare))
     loaded = modelling.model_store(lake).load()
     assert (loaded.name, loaded.val_auc) == ("unknown", None)
 
 
+def test_a_stop_while_writing_the_metadata_leaves_the_old_model_in_use(spark, tmp_path, monkeypatch):
+    store, write_text = ModelStore(spark, str(tmp_path)), Location.write_text
+    old, new = (Scorer(LogisticModel(0.0, [1.0], [0.0]), ("age",), {}, name) for name in ("old", "new"))
+
+    def write_half(location: Location, text: str) -> None:
+        write_text(location, text[:30] if "model_name" in text else text)
+        if "model_name" in text:
+            raise OSError("stopped")
+
+    store.save(old)
+    monkeypatch.setattr(Location, "write_text", write_half)
+    with pytest.raises(OSError, match="stopped"):
+        store.save(new)
+    assert store.load() == old
+
+
+def test_training_is_refused_while_a_wanted_feature_month_has_no_labels(spark, odd_dir, tmp_path):
+    (profiles, outcomes), lake = queries.read_model_book(spark, odd_dir), Lake(spark, str(tmp_path))
+    lake.features.replace(profiles)
+    *earlier, last = lake.features.months()
+    lake.labels.replace(outcomes.where(F.col("snapshot_date") < last), covering=earlier)
+    with pytest.raises(MissingTableError, match=f"no labels for {last}"):
+        modelling.train(lake)
+    assert rows_of(modelling.retrain(lake)) == [("refused", last, *[None] * 5)]
+    assert modelling.train(lake, months=MonthRange(earlier[0], earlier[-1])).first().val_snapshot <= earlier[-1]
+
+
 def test_training_and_scoring_say_what_is_absent(trained, book):
     lake, (profiles, outcomes) = trained[0], book
     with pytest.raises(SchemaError, match="label_default"):

@@ -85,7 +85,7 @@ def test_the_monthly_run(spark, tmp_path):
 
     lake = Lake(spark, root)
     assert_matches_sql(lake.labels.read(), "gold_label_store", tables)
-    metadata = json.loads(Path(lake.model_store_path, "current_model.json").read_text())
+    metadata = json.loads(Path(lake.model_store_path, "model-000001.json").read_text())
     assert metadata["model_name"] in ("logreg", "rf") and len(metadata["inputs"]) == 50
     assert lake.predictions.months() == [date(2024, 12, 1)]
 
@@ -94,6 +94,11 @@ def test_the_monthly_run(spark, tmp_path):
     assert scores.monitored_auc[0] == pytest.approx(pair_auc(scores.pd_score, scores.label_default))
     assert lake.monitoring_history.read().first().auc == pytest.approx(scores.monitored_auc[0])
 
+    for stage in ("score", "monitor"):
+        run(lake, stage, RunSettings(end="2024-06-15"))
+    assert lake.predictions.months() == [date(2024, 6, 1), date(2024, 12, 1)]
+    assert [row.snapshot_date for row in lake.monitoring_history.read().collect()] == [date(2024, 6, 1)]
+
 
 def test_queries_can_be_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert query.main([]) == 0
