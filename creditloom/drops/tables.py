@@ -10,7 +10,7 @@ from creditloom.cleaning.customers import KEY_COLUMNS
 from creditloom.drops.parsing import drop_path, records, sound_records, source_files
 from creditloom.functions.dates import ISO_DAY, read_date
 from creditloom.functions.numbers import or_zero, strict_number
-from creditloom.functions.text import MISSING_TOKENS, trimmed
+from creditloom.functions.text import trimmed
 from creditloom.operators.columns import with_columns_once
 from creditloom.operators.quantiles import medians
 from creditloom.sources.catalog import LEDGER, Source

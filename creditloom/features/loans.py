@@ -4,6 +4,8 @@ Postings are first reduced to one digest per loan and month, with partial aggreg
 shuffle. All windows run over those digests, so a loan with any number of postings is a few dozen rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +67,20 @@ def payment_windows(postings: DataFrame, months: MonthRange) -> DataFrame:
 
 
 def loan_features(postings: DataFrame, months: MonthRange) -> DataFrame:
-    """:func:`latest_postings` and :func:`payment_features` side by side, from one pass and no join."""
+    """:func:`latest_postings` and :func:`payment_features` side by side, without a join.
+
+    In a stored history, a posting that came late is hidden from the months before its ``first_snapshot``.
+    The months from each such arrival on take a pass of their own; otherwise one pass does for all.
+    """
+    if "first_snapshot" not in postings.columns:
+        return _loan_features(postings, months)
+    filed = F.col("first_snapshot")
+    late = postings.where((filed > months.first) & (known_since() <= F.add_months(filed, -1))).select(filed).distinct()
+    stretches = months.split_at(month for (month,) in late.collect())
+    return reduce(DataFrame.union, (_loan_features(postings.where(filed <= some.last), some) for some in stretches))
+
+
+def _loan_features(postings: DataFrame, months: MonthRange) -> DataFrame:
     return _with_windows(_loan_months(postings, months, max(TRAILING_WINDOWS))).select(
         "loan_id", "snapshot_date", *_latest_posting(), *_payment_behaviour()
     )

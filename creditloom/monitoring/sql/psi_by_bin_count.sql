@@ -33,5 +33,6 @@ WITH months AS (
 SELECT
     snapshot_date, bin_count, reference_snapshot, coalesce(max(cut_count), 0) AS cut_count,
     CASE WHEN max(len(scores)) = 0 THEN NULL WHEN max(cut_count) <= 2 THEN 0 ELSE sum((a - e) * ln(a / e)) END AS psi
-FROM neighbours CROSS JOIN unnest([5, 10, 20, 50]) AS counts(bin_count) LEFT JOIN shares USING (snapshot_date, bin_count)
+FROM neighbours CROSS JOIN unnest([5, 10, 20, 50]) AS counts(bin_count)
+LEFT JOIN shares USING (snapshot_date, bin_count)
 GROUP BY snapshot_date, bin_count, reference_snapshot

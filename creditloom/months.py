@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ class MonthRange:
         years, month = divmod(self.first.month - 1 + number, 12)
         return date(self.first.year + years, month + 1, 1)
 
+    def split_at(self, starts: Iterable[date]) -> list[MonthRange]:
+        """The range cut before each of these month starts."""
+        cuts = {self.first, *starts}
+        edges = [*(number for number, month in enumerate(self) if month in cuts), len(self)]
+        return [MonthRange(self._start(first), self._start(beyond - 1)) for first, beyond in pairwise(edges)]
+
     def covers(self, day: Column) -> Column:
         """Whether ``day`` falls in one of the calendar months."""
         return (day >= self.first) & (day < self._start(len(self)))

@@ -45,7 +45,8 @@ def read_by_hand(files: pd.DataFrame, source: Source) -> pa.Table:
                 record = {name: field for name, field in zip(header, fields) if field not in MISSING_TOKENS}
                 records.append(typed_posting(record, header) if source is LEDGER else record)
     numeric = {*schemas.LEDGER_COUNTERS, *schemas.LEDGER_AMOUNTS}
-    columns = {name: pa.float64() if name in numeric else pa.string() for name in sorted(names)}
+    in_order = sorted(names) if source is CLICKSTREAM else source.schema.names
+    columns = {name: pa.float64() if name in numeric else pa.string() for name in in_order}
     return pa.Table.from_pylist(records, pa.schema(columns))
 
 
