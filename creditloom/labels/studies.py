@@ -9,7 +9,7 @@ from creditloom.cleaning.corrections import POSTING_KEY, VERSION, winning_change
 from creditloom.labels.rules import DEFAULT_HORIZON, label_at, label_evidence, labelling_rows
 from creditloom.months import MonthRange
 from creditloom.operators.reports import on_grid
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.skew import lookup
 from creditloom.operators.timeline import has_month
 
 
@@ -49,8 +49,9 @@ def restated_labels(
     before the merge, after it, or both.
     """
     winners = winning_changes(raw_changes).drop(*VERSION)
-    replaced = broadcast_if_small(winners.select(*POSTING_KEY, F.lit(True).alias("replaced")))
-    old_rows = labelling_rows(raw_ledger).join(replaced, POSTING_KEY, "left")
+    replaced = winners.select(*POSTING_KEY, F.lit(True).alias("replaced"))
+    ledger = labelling_rows(raw_ledger).withColumn("scatter", F.xxhash64("*"))
+    old_rows = lookup(ledger, replaced, POSTING_KEY, "scatter").drop("scatter")
     old_rows = old_rows.withColumns({"before": F.lit(True), "after": F.col("replaced").isNull()}).drop("replaced")
     changed_loans = (
         old_rows.unionByName(winners.withColumns({"before": F.lit(False), "after": F.lit(True)}))

@@ -61,6 +61,14 @@ def split_off_heavy(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> tupl
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a table with one row per key: by broadcast if it is counted small, else with crowded keys salted."""
+    table, on = checkpoint(table), [on] if isinstance(on, str) else list(on)
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, "left")
+    return salted_lookups(rows, [table], on, heavy_keys(rows, on[0]), spread_by)
+
+
 def salted_lookups(
     rows: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], heavy: DataFrame | None, spread_by: str
 ) -> DataFrame:
