@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import flat_values, lists_of
 from creditloom.llm.components import connected_components, spanning_stars
-from creditloom.llm.groups import in_tiles, lookup, one_row_per_id, with_leaders
+from creditloom.llm.groups import in_tiles, one_row_per_id, with_leaders
 from creditloom.llm.product_quantiser import ProductQuantiser, unit_rows
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.reports import report_of
+from creditloom.operators.skew import lookup
 
 _FOUND = "node long, root long, links long"
 _CODED = {"home": "int", "probed": "array<int>", "codes": "binary", "coding_error": "float"}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import BROADCAST_ROWS, broadcast_if_small, heavy_keys, join_side, salted_lookups
+from creditloom.operators.skew import broadcast_if_small, lookup
 
 
 def one_row_per_id(rows: DataFrame, row_id: str, order: Sequence[str]) -> DataFrame:
@@ -53,14 +53,6 @@ def with_leaders(
     return dealt.join(groups.hint("merge"), "_delegate").drop("_delegate", "_piece_size")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join a table with one row per key: by broadcast if it is counted small, else with crowded keys salted."""
-    table = checkpoint(table)
-    if (count := table.count()) <= BROADCAST_ROWS:
-        return rows.join(join_side(table, count), key, "left")
-    return salted_lookups(rows, [table], [key], heavy_keys(rows, key), row_id)
-
-
 def in_tiles(rows: DataFrame, key: str, row_id: str, load: Column, tile_load: int) -> DataFrame:
     """Add ``tile`` such that, within a key, each row that ``asks`` meets each row that ``answers`` in one tile.
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import edges_of, flat_values, rows_as_lists
 from creditloom.llm.components import LINKS, connected_components, spanning_stars
-from creditloom.llm.groups import in_tiles, lookup, one_row_per_id, with_leaders, without_documents
+from creditloom.llm.groups import in_tiles, one_row_per_id, with_leaders, without_documents
 from creditloom.llm.shingle_weights import shingle_vectors
 from creditloom.llm.texts import in_small_batches, text_bytes, whole_text
 from creditloom.llm.weighted_sampling import band_keys, weighted_samples
 from creditloom.operators.lineage import checkpoint
+from creditloom.operators.skew import lookup
 
 _BANDED = "doc_id long, shared_weight double, load int, buckets array<long>"
 

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.groups import lookup, one_row_per_id, with_packed_row
+from creditloom.llm.groups import one_row_per_id, with_packed_row
 from creditloom.llm.knapsack import fit_budget
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.running import running_totals
-from creditloom.operators.skew import broadcast_if_small, spread
+from creditloom.operators.skew import broadcast_if_small, lookup, spread
 
 
 @dataclass(frozen=True)

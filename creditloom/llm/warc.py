@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditloom.llm.groups import lookup, one_row_per_id, with_leaders
+from creditloom.llm.groups import one_row_per_id, with_leaders
 from creditloom.llm.texts import in_small_batches
 from creditloom.llm.warc_format import MAX_MEMBER_BYTES, Gap, Record, record_bytes, salvage, sha1_field
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import broadcast_if_small
+from creditloom.operators.skew import broadcast_if_small, lookup
 from creditloom.sources.files import Location
 
 log = logging.getLogger(__name__)

@@ -4,6 +4,7 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from creditloom.operators import skew
 from creditloom.operators.lineage import checkpoint
 from creditloom.session import run_together
 from tests.llm.support import made_up_prose, sample_table, with_clashing_columns
@@ -20,7 +21,9 @@ def test_the_run_ends_with_the_tokens_of_good_distinct_documents(spark, samples)
     assert tokens.merge(labels).quality.mean() > 0.97 and tokens.doc_id.nunique() > 0.6 * len(docs)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, monkeypatch):
+    # Without broadcasts, the stages take the joins that a large corpus needs.
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     # The junk in the fourth text is made up for the test.
     first, second = made_up_prose(400, 1), made_up_prose(400, 2)
     texts = [first, first.lower(), first + " And more.", "win$$$ big### now%%% " * 20, None, second]

@@ -41,13 +41,6 @@ def test_the_greatest_row_of_an_id_counts_and_rows_without_one_go(spark):
     assert rows_of(groups.one_row_per_id(rows, "doc_id", ["text"])) == [(1, "b"), (2, None), (3, "c")]
 
 
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch):
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", 1)
-    rows = frame(spark, "key int, id long", [(1, 1), (1, 2), (2, 3), (None, 4), (5, 5)])
-    joined = groups.lookup(rows, frame(spark, "key int, value string", [(1, "a"), (2, "b")]), "key", "id")
-    assert rows_of(joined.select("id", "value")) == [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)]
-
-
 def test_each_asking_row_meets_each_answering_row_in_one_small_tile(spark):
     rows = spark.range(130).selectExpr("id", "id < 120 AS key", "id % 3 != 0 AS asks", "id % 3 != 1 AS answers")
     tiles = defaultdict(list)
