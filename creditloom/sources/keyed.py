@@ -49,6 +49,7 @@ class KeyedTable:
 
     def read_keys(self, keys: DataFrame, before_batch: int) -> DataFrame:
         """The rows of these distinct keys as they stood before a batch, however often that has been tried."""
+        self._log.finish_rewrite()
         earlier = self._log.read().where(F.col(BATCH) < before_batch)
         return self._current(earlier.join(broadcast_if_small(keys.select(*self._key)), self._key)).drop(BATCH)
 

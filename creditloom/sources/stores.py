@@ -123,7 +123,7 @@ class PartitionedTable(_Store):
         """
         if self._is_fed_by_stream():
             raise CreditloomError(f"a stream appends to {self.path}; a batch job may not replace its folders")
-        self._finish_merge()
+        self.finish_rewrite()
         self._replace(rows, covering)
 
     def _replace(self, rows: DataFrame, covering: Iterable[FolderValue]) -> None:
@@ -148,7 +148,7 @@ class PartitionedTable(_Store):
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._finish_merge()
+        self.finish_rewrite()
         self._write_folders(rows, "append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -157,7 +157,7 @@ class PartitionedTable(_Store):
         If none of those folders exists yet, the changes are stored as they are. Repeating a merge is
         harmless as long as ``combine`` is idempotent.
         """
-        self._finish_merge()
+        self.finish_rewrite()
         stored = self.folder_values()
         if stored:
             changes = Table(self.spark, f"{self.path}/_merge/incoming").replace(changes)
@@ -173,10 +173,10 @@ class PartitionedTable(_Store):
         The new content is first written out in full beside the table: should the job stop while it is
         being swapped in, the next write finishes the swap before it goes on.
         """
-        self._finish_merge()
+        self.finish_rewrite()
         self._staged.replace(change(self.read(values)))
         (self.location / "_merge/state").write_text("\n".join([*map(self._folder_name, values), _STAGED]))
-        self._finish_merge()
+        self.finish_rewrite()
 
     def _write_folders(self, rows: DataFrame, mode: str = "overwrite") -> None:
         # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
@@ -187,7 +187,8 @@ class PartitionedTable(_Store):
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path}/_merge/staged")
 
-    def _finish_merge(self) -> None:
+    def finish_rewrite(self) -> None:
+        """Complete the swap of a rewrite that was stopped. A job that writes what it reads here calls this first."""
         state = self.location / "_merge/state"
         if state.exists() and (lines := state.read_text().split("\n"))[-1] == _STAGED:
             self._replace(self._staged.read(), self._by_value(lines))

@@ -57,7 +57,7 @@ def test_deliveries_can_be_read_from_a_folder(spark, tmp_path, caplog):
     files = read_drop_folder(spark, str(tmp_path))
     records = attribute_records(files).drop("file_path")
     assert rows_of(records) == [(2, "c1", "30", None, None), (3, None, "31", None, None)]
-    others = bronze_records(source_files(files), ATTRIBUTES).orderBy("line_no").select("other_columns").collect()
-    assert [row[0] for row in others] == [{"region": "north", "note": None}, {"region": None, "note": None}]
+    others = bronze_records(source_files(files), ATTRIBUTES).select("_origin.line_no", "region", "note")
+    assert rows_of(others) == [(2, "north", None), (3, None, None)]
     assert resolve_sources(files).where("status = 'missing'").count() == 3
     assert "source lms is missing from 1 drop(s)" in caplog.text

@@ -155,8 +155,8 @@ def test_scoring_gives_what_the_model_gives_outside_a_stream(spark, feed, out, o
         scores.scoring(feed.stream("loan_profiles", part), models, lake.predictions.path).catch_up()
         if part == 1:
             # Without its commit, the batch counts as stopped after writing and is replayed.
-            for commit in ("1", ".1.crc", "1.crc", ".1.crc.crc"):
-                Path(lake.predictions.path, "_progress/commits", commit).unlink(missing_ok=True)
+            for commit in list(Path(lake.predictions.path, "_progress/commits").glob("*1*")):
+                commit.unlink()
     expected = fitted.score(profiles, "training")
     assert_same_table(lake.predictions.read().toArrow(), expected.toArrow())
     with pytest.raises(CreditloomError, match="a stream appends"):
