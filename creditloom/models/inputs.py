@@ -1,15 +1,15 @@
 """Which columns a model may see, and how their gaps are filled."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
 from creditloom.functions.numbers import strict_number
-from creditloom.operators.columns import feature_values, numeric_columns, require_columns, with_numbers
-from creditloom.operators.quantiles import narrowed_medians
+from creditloom.operators.columns import numeric_columns, require_columns, with_numbers
+from creditloom.operators.median_search import searched_medians, value_counts
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 Medians = Mapping[str, float | None]
@@ -66,15 +66,12 @@ def filled(rows: DataFrame, fill: Medians) -> DataFrame:
 def filled_month_by_month(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Fill each row's nulls with the medians of its own ``snapshot_date``, for any number of months.
 
-    Only inputs that have a gap are ranked.
+    A median is searched for only where an input has both values and gaps in a month.
     """
-    has_gap = rows.agg(F.array(*(F.expr(f"any({quoted(name)} IS NULL)") for name in inputs))).first()[0]
-    if not (inputs := list(compress(inputs, has_gap))):
-        return rows
-    by_month = narrowed_medians(feature_values(rows, inputs, ["snapshot_date"]), ["snapshot_date", "feature"])
-    by_input = F.map_from_entries(F.collect_list(F.struct("feature", "median_value"))).alias("by_input")
-    in_order = F.transform(F.lit(list(inputs)), lambda name: F.try_element_at("by_input", name)).alias("_medians")
-    # One row per month, so the calendar bounds the broadcast.
-    lookup = F.broadcast(by_month.groupBy("snapshot_date").agg(by_input).select("snapshot_date", in_order))
-    fills = {name: F.expr(f"coalesce({quoted(name)}, _medians[{index}])") for index, name in enumerate(inputs)}
-    return rows.join(lookup, "snapshot_date", "left").withColumns(fills).drop("_medians")
+    counts = value_counts(rows, ["snapshot_date"], inputs)
+    wanted = {cell: size for cell, (size, gaps) in counts.items() if size and gaps}
+    entries = defaultdict(list)
+    for (month, name), median in searched_medians(rows, ["snapshot_date"], wanted).items():
+        entries[name].append(f"DATE '{month}', {median!r}D")
+    fills = {name: f"nvl({quoted(name)}, map({', '.join(pairs)})[snapshot_date])" for name, pairs in entries.items()}
+    return rows.selectExpr(*(f"{fills.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))

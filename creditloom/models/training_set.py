@@ -15,14 +15,15 @@ from creditloom.functions.names import array_of
 from creditloom.models.inputs import Medians, aligned, filled, model_inputs
 from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.quantiles import column_medians, narrowed_column_medians
+from creditloom.operators.median_search import searched_column_medians
+from creditloom.operators.quantiles import column_medians
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 # Every partition adds a cost to each pass of a fit. There are this many unless that makes them too small or large.
 _USUAL_PARTITIONS, _FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 8, 5_000, 250_000
 
-# With more training rows than this, shuffling their values costs more than reading them once more.
-_ROWS_WORTH_NARROWING = 20_000_000
+# With more training rows than this, shuffling their values costs more than reading them a few times.
+_ROWS_WORTH_SEARCHING = 20_000_000
 
 
 class ClassSizes(NamedTuple):
@@ -109,7 +110,7 @@ class TrainingSet:
 
     def with_medians(self) -> TrainingSet:
         """Work out the exact training medians; validation rows have no say in them."""
-        medians_of = narrowed_column_medians if self.training_sizes.rows > _ROWS_WORTH_NARROWING else column_medians
+        medians_of = searched_column_medians if self.training_sizes.rows > _ROWS_WORTH_SEARCHING else column_medians
         return replace(self, medians=medians_of(self.training_rows(), self.inputs))
 
     def prepared(self) -> TrainingSet:

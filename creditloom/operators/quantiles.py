@@ -49,17 +49,6 @@ def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return _read_medians(rank_values(values, by), by)
 
 
-def narrowed_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`medians` for a few large groups without null keys, sorting only the values near each middle.
-
-    A sketch that errs by a ten-thousandth of the ranks brackets each median by a thousandth. In a group
-    of 10,000 or more that surely holds both middle values, so those outside can be moved to its edges.
-    """
-    bracket = F.when(F.count("value") >= 10_000, F.percentile_approx("value", [0.499, 0.501], 10_000))
-    bracketed = values.dropna(subset="value").join(F.broadcast(values.groupBy(*by).agg(bracket.alias("_edges"))), by)
-    return medians(bracketed.withColumn("value", F.expr("least(greatest(value, _edges[0]), _edges[1])")), by)
-
-
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each double column, all from one pass; ``None`` for a column without values."""
     if not columns:
@@ -69,24 +58,6 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return dict.fromkeys(columns) | {columns[row.position]: row.median_value for row in found}
 
 
-def narrowed_column_medians(rows: DataFrame, columns: Sequence[str], margin: float = 0.001) -> dict[str, float | None]:
-    """:func:`column_medians` with one more pass and a far smaller shuffle, for very many distinct values.
-
-    A sketch brackets each median by ``margin`` of the ranks on either side. Values outside become
-    minus or plus infinity, which keeps every rank but leaves few distinct values to sort. Should a
-    bracket miss, the median isn't finite, and that column is done again in full.
-    """
-    edges = F.percentile_approx("value", [0.5 - margin, 0.5 + margin])
-    narrowed = {}
-    for name, bracket in feature_values(rows, columns).groupBy("feature").agg(edges).collect():
-        if bracket:
-            value, (low, high) = column(name), bracket
-            narrowed[name] = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
-    found = column_medians(rows.withColumns(narrowed), columns)
-    missed = [name for name in narrowed if not math.isfinite(found[name])]
-    return found | column_medians(rows, missed)
-
-
 def medians_to_date(values: DataFrame, by: Sequence[str], period: str, periods: int) -> DataFrame:
     """Per group and period 0 to ``periods - 1``: the median of the values of all periods up to it.
 

@@ -4,7 +4,8 @@ import pytest
 
 from creditloom.labels.queries import label_restatement
 from creditloom.operators import skew
-from creditloom.operators.quantiles import medians, narrowed_medians
+from creditloom.operators.median_search import SORTED_VALUES, searched_medians, value_counts
+from creditloom.operators.quantiles import medians
 from tests.support import assert_matches_sql, frame, rows_of
 
 
@@ -21,6 +22,9 @@ def test_labels_are_restated_without_a_broadcast(spark, odd_dir, monkeypatch):
     assert_matches_sql(label_restatement(spark, odd_dir), "label_restatement", odd_dir)
 
 
-def test_narrowing_changes_no_median(spark):
-    values = spark.range(50_003).selectExpr("int(id >= 2) + int(id >= 20002) AS part", "double(hash(id)) AS value")
-    assert rows_of(narrowed_medians(values, ["part"])) == rows_of(medians(values, ["part"]))
+@pytest.mark.parametrize("sorted_values", [SORTED_VALUES, 10])
+def test_narrowing_changes_no_median(spark, sorted_values):
+    values = spark.range(150_003).selectExpr("int(id >= 2) + int(id >= 20002) AS part", "double(hash(id)) AS value")
+    sizes = {cell: size for cell, (size, _) in value_counts(values, ["part"], ["value"]).items()}
+    found = searched_medians(values, ["part"], sizes, sorted_values)
+    assert sorted((cell[0], sizes[cell], found[cell]) for cell in found) == rows_of(medians(values, ["part"]))

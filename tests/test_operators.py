@@ -17,13 +17,8 @@ from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import normalize_names, require_columns
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.lineage import checkpoint, shared_folder
-from creditloom.operators.quantiles import (
-    column_medians,
-    medians_to_date,
-    narrowed_column_medians,
-    quantile,
-    rank_values,
-)
+from creditloom.operators.median_search import searched_column_medians, searched_medians, value_counts
+from creditloom.operators.quantiles import column_medians, medians_to_date, quantile, rank_values
 from creditloom.operators.running import running_totals
 from creditloom.operators.running_medians import running_medians
 from creditloom.operators.timeline import has_month, month_set
@@ -66,18 +61,21 @@ def test_quantiles_equal_numpy(rows, skewed, any_slicing):
     assert found["hot"][6] == 0.5
 
 
-def test_column_medians_skip_nulls(spark):
+@pytest.mark.parametrize("medians_of", [column_medians, searched_column_medians])
+def test_column_medians_skip_nulls(spark, medians_of):
     rows = frame(spark, "`a.b` double, empty double", [(1.0, None), (4.0, None), (None, None)])
-    assert column_medians(rows, ["a.b", "empty"]) == {"a.b": 2.5, "empty": None}
-
-
-@pytest.mark.parametrize("margin", [0.001, 0.0], ids=["bracket holds", "bracket misses"])
-def test_narrowed_medians_are_still_exact(rows, skewed, margin):
-    wide = rows.selectExpr("value", "sparse", "sqrt(id) AS distinct", "double(NULL) AS empty")
-    expected = skewed[["value", "sparse"]].assign(distinct=np.sqrt(skewed.id)).median().to_dict()
-    found = narrowed_column_medians(wide, wide.columns, margin)
-    assert found.pop("empty") is None
-    assert found == pytest.approx(expected, rel=1e-14)
+    assert medians_of(rows, ["a.b", "empty"]) == {"a.b": 2.5, "empty": None}
+    assert medians_of(rows.limit(0), ["a.b"]) == {"a.b": None} and medians_of(rows, []) == {}
+
+
+@pytest.mark.parametrize("sorted_values", [10_000, 20, 1], ids=["sorted at once", "hot key narrowed", "all narrowed"])
+def test_searched_medians_are_exact_despite_ties_and_gaps(rows, skewed, sorted_values):
+    columns = ["value", "sparse", "distinct", "two_values"]
+    wide = rows.selectExpr("*", "sqrt(id) AS distinct", "double(id % 2) AS two_values")
+    groups = skewed.assign(distinct=np.sqrt(skewed.id), two_values=skewed.id % 2).groupby("key")
+    expected = {(key, name): median for name in columns for key, median in groups[name].median().dropna().items()}
+    sizes = {cell: size for cell, (size, _) in value_counts(wide, ["key"], columns).items() if size}
+    assert searched_medians(wide, ["key"], sizes, sorted_values) == pytest.approx(expected, rel=1e-14)
 
 
 def _medians_up_to_each_month(skewed: pd.DataFrame, month_count: int) -> pd.DataFrame:
