@@ -51,9 +51,7 @@ def latest_postings(postings: DataFrame, months: MonthRange) -> DataFrame:
 
 def payment_features(postings: DataFrame, months: MonthRange) -> DataFrame:
     """Each loan's last state and trailing payment behaviour at every month start, from dated postings."""
-    return _with_windows(_loan_months(dated(postings), months, max(TRAILING_WINDOWS))).select(
-        "loan_id", "snapshot_date", *_payment_behaviour()
-    )
+    return _with_windows(dated(postings), months).select("loan_id", "snapshot_date", *_payment_behaviour())
 
 
 def payment_windows(postings: DataFrame, months: MonthRange) -> DataFrame:
@@ -81,9 +79,8 @@ def loan_features(postings: DataFrame, months: MonthRange) -> DataFrame:
 
 
 def _loan_features(postings: DataFrame, months: MonthRange) -> DataFrame:
-    return _with_windows(_loan_months(postings, months, max(TRAILING_WINDOWS))).select(
-        "loan_id", "snapshot_date", *_latest_posting(), *_payment_behaviour()
-    )
+    loan_months = _with_windows(postings, months)
+    return loan_months.select("loan_id", "snapshot_date", *_latest_posting(), *_payment_behaviour())
 
 
 def _loan_months(postings: DataFrame, months: MonthRange, lead_in: int = 0) -> DataFrame:
@@ -102,7 +99,8 @@ def _loan_months(postings: DataFrame, months: MonthRange, lead_in: int = 0) -> D
     )
     so_far = Window.partitionBy("loan_id").orderBy("known_from").rowsBetween(Window.unboundedPreceding, 0)
     digests = digests.withColumns({kind: F.max(kind).over(so_far) for kind in ("dated", "undated")})
-    return carry_forward(digests, "loan_id", months).withColumn("snapshot_date", months.start_of(F.col("month_no")))
+    loan_months = carry_forward(digests, "loan_id", months, lead_in)
+    return loan_months.withColumn("snapshot_date", months.start_of(F.col("month_no")))
 
 
 def _payment_totals(counted: Column) -> list[Column]:
@@ -115,14 +113,15 @@ def _payment_totals(counted: Column) -> list[Column]:
     ]
 
 
-def _with_windows(loan_months: DataFrame) -> DataFrame:
+def _with_windows(postings: DataFrame, months: MonthRange) -> DataFrame:
+    loan_months = _loan_months(postings, months, max(TRAILING_WINDOWS))
     is_new = F.col("month_no") == F.col("known_from")
     totals = {}
     for length in TRAILING_WINDOWS:
         trailing = Window.partitionBy("loan_id").orderBy("month_no").rowsBetween(1 - length, 0)
         for name, aggregate in _MONTHLY_TOTALS.items():
             totals[f"{name}_{length}m"] = aggregate(F.when(is_new, F.col(name))).over(trailing)
-    return loan_months.withColumns(totals).where(F.col("month_no") >= 0)
+    return loan_months.withColumns(totals).where(months.wants(F.col("month_no")))
 
 
 def _latest_posting() -> list[Column]:

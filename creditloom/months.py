@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import pairwise
@@ -32,10 +32,12 @@ class MonthRange:
 
     Inside a plan, months are numbered from 0 at ``first``. Windows and ranges of months then
     become integer arithmetic, which lets one job compute every month of the range at once.
+    ``skipped`` months keep their numbers, but no features are worked out for them.
     """
 
     first: date
     last: date
+    skipped: frozenset[date] = frozenset()
 
     def __post_init__(self) -> None:
         if self.first.day != 1 or self.last.day != 1:
@@ -48,6 +50,12 @@ class MonthRange:
         """The months from the one that holds ``start`` to the one that holds ``end``."""
         return cls(as_date(start).replace(day=1), as_date(end).replace(day=1))
 
+    @classmethod
+    def around(cls, wanted: Collection[date]) -> MonthRange:
+        """The shortest range with these month starts, in which all others are skipped."""
+        first, last = min(wanted), max(wanted)
+        return cls(first, last, frozenset(cls(first, last)).difference(wanted))
+
     def __len__(self) -> int:
         return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
 
@@ -65,7 +73,17 @@ class MonthRange:
         """The range cut before each of these month starts."""
         cuts = {self.first, *starts}
         edges = [*(number for number, month in enumerate(self) if month in cuts), len(self)]
-        return [MonthRange(self._start(first), self._start(beyond - 1)) for first, beyond in pairwise(edges)]
+        return [MonthRange(self._start(first), self._start(end - 1), self.skipped) for first, end in pairwise(edges)]
+
+    def wanted_numbers(self) -> list[int]:
+        """The numbers of the months that aren't skipped, in ascending order."""
+        return [number for number, month in enumerate(self) if month not in self.skipped]
+
+    def wants(self, number: Column, lead_in: int = 0) -> Column:
+        """Whether a month up to the last is wanted, or lies at most ``lead_in`` months before one that is."""
+        if not self.skipped:
+            return number >= -lead_in
+        return number.isin(sorted({wanted - back for wanted in self.wanted_numbers() for back in range(lead_in + 1)}))
 
     def covers(self, day: Column) -> Column:
         """Whether ``day`` falls in one of the calendar months."""

@@ -11,16 +11,18 @@ from creditloom.months import MonthRange
 _MONTHS_PER_WORD = 63
 
 
-def carry_forward(changes: DataFrame, key: str, months: MonthRange) -> DataFrame:
+def carry_forward(changes: DataFrame, key: str, months: MonthRange, lead_in: int = 0) -> DataFrame:
     """Repeat each row for every ``month_no`` from its ``known_from`` until the key's next row.
 
     ``changes`` has at most one row per key and ``known_from``, none after the last month. The window
-    therefore sees a few dozen rows per key, however many source rows the key had.
+    therefore sees a few dozen rows per key, however many source rows the key had. Skipped months get
+    no row, but for the ``lead_in`` months before a wanted one.
     """
     replaced_in = F.lead("known_from", default=len(months)).over(Window.partitionBy(key).orderBy("known_from"))
     return (
         changes.withColumn("_replaced_in", replaced_in)
         .withColumn("month_no", F.explode(F.sequence("known_from", F.col("_replaced_in") - 1)))
+        .where(months.wants(F.col("month_no"), lead_in))
         .drop("_replaced_in")
     )
 

@@ -33,6 +33,12 @@ def test_a_month_built_alone_and_salted_equals_that_month_of_the_full_build(clea
     assert_same_table(alone.toArrow(), among_all.toArrow())
 
 
+def test_skipped_months_get_no_rows_and_change_no_others(cleaned):
+    wanted = [date(2023, 2, 1), date(2023, 4, 1), date(2024, 1, 1)]
+    among_all = build_features(*cleaned, DEFAULT_MONTHS).where(F.col("snapshot_date").isin(wanted))
+    assert_same_table(build_features(*cleaned, MonthRange.around(wanted)).toArrow(), among_all.toArrow())
+
+
 def test_strict_features_ignore_everything_dated_after_the_snapshot(cleaned):
     postings, *customer_tables = cleaned
     known = (rows.where(F.col("snapshot_date") <= JULY) for rows in customer_tables)

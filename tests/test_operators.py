@@ -99,6 +99,12 @@ def test_running_medians_do_not_depend_on_how_keys_are_routed(spark, rows, skewe
     assert_same_table(found, pa.table(_medians_up_to_each_month(skewed, len(months))))
 
 
+def test_running_medians_count_the_rows_of_skipped_months(rows, skewed):
+    months = MonthRange.around([date(2023, 1, 1), date(2023, 4, 1), date(2023, 6, 1)])
+    expected = _medians_up_to_each_month(skewed, len(months)).query("month_no in [0, 3, 5]").reset_index(drop=True)
+    assert_same_table(running_medians(rows, "key", ["value", "sparse"], months, 100).toArrow(), pa.table(expected))
+
+
 def test_auc_equals_the_share_of_pairs(rows, skewed, any_slicing):
     for row in auc_by(rows, ["known_from"], "value").collect():
         group = skewed[skewed.known_from == row.known_from]
