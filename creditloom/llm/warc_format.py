@@ -25,7 +25,8 @@ MAX_MEMBER_BYTES = 1 << 30
 class Record:
     """A record that passed all checks, with its field names in lower case.
 
-    ``start`` and ``end`` are its place in the archive, or that of its gzip member.
+    ``start`` and ``end`` are its place in the archive, or that of its gzip member. If that member is
+    damaged, and so has no known end, both are its start.
     """
 
     start: int
@@ -51,7 +52,11 @@ class Gap:
 
 
 class _FailedCheck(Exception):
-    """The bytes at some place are no intact record or gzip member."""
+    """The bytes at some place are no intact record or gzip member. Of a member, so much could be ``inflated``."""
+
+    def __init__(self, reason: str, inflated: bytes = b"") -> None:
+        super().__init__(reason)
+        self.inflated = inflated
 
 
 def record_bytes(fields: Mapping[str, str], block: bytes) -> bytes:
@@ -71,20 +76,27 @@ def salvage(archive: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterato
 
     After a failed check, reading resumes at the next gzip member or version line that passes them all.
     The damaged record's own length is not trusted for that. A gzip member may hold several records; damage
-    between those is reported as a gap with the member's place.
+    between those is reported as a gap with the member's place. If such a member is itself cut off or
+    corrupt, it is a gap, but those of its records that can be inflated and that a digest vouches for are kept.
     """
     return _salvage(archive, _RECORD_START, max_member_bytes)
 
 
 def _salvage(data: bytes, start_pattern: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
-    position, gap = 0, None
+    position, gap, rescued_ids = 0, None, set()
     while position < len(data):
         try:
             if max_member_bytes and data.startswith(_MEMBER_START, position):
                 found = _member_contents(data, position, max_member_bytes)
             else:
                 found = [_record_at(data, position)]
+                # Gzip stores what it can't shrink as it is, so the search may come upon a rescued record again.
+                if found[0].fields["warc-record-id"] in rescued_ids:
+                    raise _FailedCheck("the record was rescued from its gzip member")
         except _FailedCheck as failure:
+            for record in _rescued(failure.inflated):
+                rescued_ids.add(record.fields["warc-record-id"])
+                yield replace(record, start=position, end=position)
             resume = start_pattern.search(data, position + 1)
             start, position = position, resume.start() if resume else len(data)
             gap = replace(gap, end=position) if gap else Gap(start, position, str(failure))
@@ -97,6 +109,14 @@ def _salvage(data: bytes, start_pattern: re.Pattern, max_member_bytes: int) -> I
         yield gap
 
 
+def _rescued(inflated: bytes) -> list[Record]:
+    """The records of a damaged member whose digests hold. A lone record is lost: the damage can lie only in it."""
+    records = [part for part in _salvage(inflated, _VERSION_LINE, 0) if isinstance(part, Record)]
+    if len(records) < 2:
+        return []
+    return [record for record in records if _stated_digest(record.fields)[0] in _DIGESTS]
+
+
 def _member_contents(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
     """What the gzip member at ``start`` holds. An empty one, which is harmless, is a gap without a reason."""
     inflated, end = _inflated(data, start, max_bytes)
@@ -112,13 +132,13 @@ def _inflated(data: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, inflated = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
         if position == len(data):
-            raise _FailedCheck("the gzip member is cut off")
+            raise _FailedCheck("the gzip member is cut off", bytes(inflated))
         piece = data[position : position + _INFLATE_BYTES]
         position += len(piece)
         try:
             inflated += inflater.decompress(piece)
         except zlib.error as error:
-            raise _FailedCheck("the gzip member is corrupt") from error
+            raise _FailedCheck("the gzip member is corrupt", bytes(inflated)) from error
         if len(inflated) > max_bytes:
             raise _FailedCheck(f"the gzip member holds more than {max_bytes} bytes")
     return bytes(inflated), position - len(inflater.unused_data)
@@ -145,14 +165,19 @@ def _record_at(data: bytes, start: int) -> Record:
     if not data.startswith(_RECORD_END, block_end):
         raise _FailedCheck("the record doesn't end where its length says")
     block = data[position + 2 : block_end]
-    if not _digest_holds(fields.get("warc-block-digest", ""), block):
+    if not _digest_holds(fields, block):
         raise _FailedCheck("the block doesn't match its digest")
     return Record(start, block_end + len(_RECORD_END), fields, block)
 
 
-def _digest_holds(field: str, block: bytes) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    algorithm, _, digest = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, digest
+
+
+def _digest_holds(fields: Mapping[str, str], block: bytes) -> bool:
     """Whether the block has the stated digest, in Base32 or hex. An absent or unknown kind can't fail."""
-    algorithm, _, stated = field.lower().partition(":")
+    algorithm, stated = _stated_digest(fields)
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()

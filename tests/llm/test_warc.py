@@ -65,6 +65,21 @@ def test_a_member_may_hold_many_records_but_not_any_number_of_bytes():
     assert list(salvage(archive, 100)) == [Gap(0, len(archive), "the gzip member holds more than 100 bytes")]
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_cut_off_member_gives_up_the_records_before_the_cut_once(level):
+    archive = gzip.compress(b"".join(RECORDS), level)[:-40]
+    assert blocks_in(archive) == BLOCKS[:5]
+    assert list(salvage(archive))[-1] == Gap(0, len(archive), "the gzip member is cut off")
+
+
+def test_a_corrupt_member_gives_up_only_records_whose_digests_hold():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:long>", "WARC-Date": "2024-01-01"}
+    undigested = RECORDS[2].replace(b"WARC-Block-Digest", b"Comment")
+    long = record_bytes(fields, made_up_prose(20_000, 0).encode())
+    member = gzip.compress(RECORDS[0] + undigested + RECORDS[4] + long)
+    assert blocks_in(member[:-500] + bytes(500) + MEMBERS[5]) == [BLOCKS[0], BLOCKS[4], BLOCKS[5]]
+
+
 def test_odd_pages_come_back_and_the_archives_are_plain_gzip(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "WARC/1.1\r\n\r\n\0" * 1_400_000
     htmls = [None, "", small, small, large, large, large, huge, "after"]
