@@ -7,6 +7,7 @@ from creditloom.llm import warc
 from creditloom.llm.byte_bpe import BytePairEncoding
 from creditloom.llm.embedding_dedup import embedding_duplicates
 from creditloom.llm.exact_dedup import ascii_lower, exact_duplicates
+from creditloom.llm.groups import one_row_per_id
 from creditloom.llm.language_id import train_language_model
 from creditloom.llm.minhash_dedup import near_duplicates
 from creditloom.llm.mixing import Recipe, plan_mix
@@ -83,8 +84,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def text_exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that are equal but for the case of A to Z, keeping the largest id."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Group the documents that are equal but for the case of A to Z, keeping the largest id.
+
+    A repeated id gets one row, whose digest is that of the text by which it was grouped.
+    """
+    docs = one_row_per_id(read_table(spark, sf_dir, "documents").select("doc_id", "text"), "doc_id", ["text"])
     digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("text_sha256")
     return exact_duplicates(docs, fold_case=True).join(spread(docs).select("doc_id", digest), "doc_id")
 

@@ -7,6 +7,6 @@ SELECT
     sha256(folded) AS text_sha256
 FROM (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
-    FROM documents
+    FROM (SELECT doc_id, max(text) AS text FROM documents WHERE doc_id IS NOT NULL GROUP BY doc_id)
 )
 WINDOW same_text AS (PARTITION BY folded)

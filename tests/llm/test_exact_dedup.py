@@ -1,5 +1,7 @@
 import string
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from creditloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -14,6 +16,14 @@ def test_the_query_returns_what_its_statement_does(spark, samples):
     assert_matches_statement(text_exact_duplicates(spark, samples), "text_exact_duplicates", samples, "documents")
 
 
+def test_the_query_gives_a_repeated_id_one_row(spark, tmp_path):
+    rows = {"doc_id": [1, 1, 2, 3, 3, None], "text": ["a", "b", "B", None, None, "b"]}
+    pq.write_table(pa.table(rows), tmp_path / "documents.parquet")
+    groups = text_exact_duplicates(spark, str(tmp_path))
+    assert rows_of(groups.select("doc_id", "keep_id", "group_size")) == [(1, 2, 2), (2, 2, 2), (3, 3, 1)]
+    assert_matches_statement(groups, "text_exact_duplicates", str(tmp_path), "documents")
+
+
 @pytest.mark.parametrize("fold_case", [False, True])
 def test_groups_are_those_of_whole_texts_wherever_a_digit_ends(spark, fold_case):
     # With a first digit of 4 bytes, digits end after 4, 68 and 1092 bytes.
