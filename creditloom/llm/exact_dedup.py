@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.groups import one_row_per_id, with_leaders, without_documents
+from creditloom.llm.id_joins import join_by_id
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import join_side
 
 # The bytes of the first digit, which tell most documents apart, and how much wider each next digit is.
 FIRST_DIGIT_BYTES = 256
@@ -56,7 +56,7 @@ def _radix_groups(docs: DataFrame, fold_case: bool, width: int) -> DataFrame:
         if not (count := unsettled.count()):
             break
         rests = unread.select("doc_id", F.substr("rest", F.lit(width + 1)).alias("rest"))
-        unread = checkpoint(rests.join(join_side(unsettled, count), "doc_id"))
+        unread = checkpoint(join_by_id(rests, unsettled, "doc_id", "inner", count))
         width = min(width * _DIGIT_GROWTH, 1 << 30)
     return reduce(DataFrame.union, settled).selectExpr(
         "doc_id", "leader AS keep_id", "group_size", "doc_id = leader AS kept"

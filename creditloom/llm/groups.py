@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.llm.id_joins import join_by_id
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.skew import broadcast_if_small, lookup
 
@@ -30,9 +31,8 @@ def with_packed_row(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``; texts are shuffled only if that list is long."""
-    ids = broadcast_if_small(dropped.select("doc_id"))
-    return with_packed_row(docs, "doc_id").join(ids, "doc_id", "left_anti").select("row.*")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``."""
+    return join_by_id(with_packed_row(docs, "doc_id"), dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def with_leaders(

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.groups import one_row_per_id, with_packed_row
+from creditloom.llm.id_joins import join_by_id
 from creditloom.llm.knapsack import fit_budget
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.running import running_totals
-from creditloom.operators.skew import broadcast_if_small, lookup, spread
+from creditloom.operators.skew import lookup, spread
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` says."""
     docs = one_row_per_id(docs, "doc_id", ["text", "source"])
-    exceptions = broadcast_if_small(_plan(docs, recipe, size).where("copies != 1").select("doc_id", "copies"))
-    rows = with_packed_row(docs, "doc_id").join(exceptions, "doc_id", "left")
+    exceptions = _plan(docs, recipe, size).where("copies != 1").select("doc_id", "copies")
+    rows = join_by_id(with_packed_row(docs, "doc_id"), exceptions, "doc_id", "left")
     return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.llm.groups import one_row_per_id, with_leaders
+from creditloom.llm.id_joins import join_by_id
 from creditloom.llm.texts import in_small_batches
 from creditloom.llm.warc_format import MAX_MEMBER_BYTES, Gap, Record, record_bytes, salvage, sha1_field
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.skew import broadcast_if_small, lookup
+from creditloom.operators.skew import lookup
 from creditloom.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ def write_archives(
     revisits = groups.where("page_id != leader").select("page_id", "leader")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    rows = in_small_batches(payloads).join(broadcast_if_small(revisits), "page_id", "left")
+    rows = join_by_id(in_small_batches(payloads), revisits, "page_id", "left")
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     members = rows.mapInArrow(partial(_members, date, archive_bytes), "volume long, member binary")
     _write_members(members, path)

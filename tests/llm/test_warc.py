@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from creditloom.llm import warc
 from creditloom.llm.queries import archived_pages
 from creditloom.llm.warc_format import Gap, Record, record_bytes, salvage
+from creditloom.operators import skew
 from tests.llm.support import assert_matches_statement, made_up_prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -80,7 +81,9 @@ def test_a_corrupt_member_gives_up_only_records_whose_digests_hold():
     assert blocks_in(member[:-500] + bytes(500) + MEMBERS[5]) == [BLOCKS[0], BLOCKS[4], BLOCKS[5]]
 
 
-def test_odd_pages_come_back_and_the_archives_are_plain_gzip(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_odd_pages_come_back_and_the_archives_are_plain_gzip(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     large, small, huge = "é" * 500, "x" * 999, "WARC/1.1\r\n\r\n\0" * 1_400_000
     htmls = [None, "", small, small, large, large, large, huge, "after"]
     url = "http://example.org/a b\r\nWARC-Type: x"
