@@ -4,12 +4,14 @@ import gzip
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from creditloom.llm.groups import one_row_per_id, with_leaders
 from creditloom.llm.id_joins import join_by_id
 from creditloom.llm.texts import in_small_batches
-from creditloom.llm.warc_format import MAX_MEMBER_BYTES, Gap, Record, record_bytes, salvage, sha1_field
+from creditloom.llm.warc_format import MAX_MEMBER_BYTES, FileBytes, Gap, Record, record_bytes, salvage, sha1_field
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.skew import lookup
+from creditloom.session import run_together
 from creditloom.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -47,6 +50,15 @@ _UNFIT_FOR_URIS = re.compile(r"[\x00-\x20\x7f]")
 # The bytes of records that a task hands over at once.
 _BATCH_BYTES = 4 << 20
 
+# The largest archive that Spark hands to a task in one piece, and Arrow's names for Hadoop's file systems.
+WHOLE_FILE_BYTES = 128 << 20
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# Naming an archive is a round trip to the file system, so many are under way at once.
+_NAMING_THREADS = 32
+
+Opener = Callable[[str], BinaryIO]
+
 
 def write_archives(
     pages: DataFrame,
@@ -78,18 +90,35 @@ def write_archives(
     _write_members(members, path)
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+def open_with_arrow(path: str) -> BinaryIO:
+    """Open a file, named as Spark names it, through Arrow and so with the credentials of the task's environment."""
+    scheme, _, rest = path.partition(":")
+    file_system, name = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return file_system.open_input_file(name)
+
+
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    opener: Opener = open_with_arrow,
+) -> DataFrame:
     """A row for each intact record and each gap of all ``.warc`` and ``.warc.gz`` files below a path.
 
     Each row has the ``archive`` and the ``offset`` and ``length`` of its bytes. A record has its
     ``record_type``, its ``fields`` by lower-case name and its ``payload``. Bytes that failed a check
     (:func:`creditloom.llm.warc_format.salvage`) have the type ``gap`` and a ``reason``, and are logged.
 
-    A task holds an archive in memory whole. An empty file or folder gives no rows.
+    Spark reads the archives of up to ``whole_file_bytes``. A larger one gives the same rows, but its task
+    opens it as a seekable file with ``opener`` and holds only a few MB and the current record or gzip
+    member. An empty file or folder gives no rows.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    archives = files.select("path", "content")
-    return archives.mapInArrow(partial(_contents, max_member_bytes), from_arrow_schema(_CONTENTS))
+    is_small = F.col("length") <= whole_file_bytes
+    small, large = files.where(is_small).select("path", "content"), files.where(~is_small).select("path")
+    archives = large.unionByName(small, allowMissingColumns=True)
+    return archives.mapInArrow(partial(_contents, opener, max_member_bytes), from_arrow_schema(_CONTENTS))
 
 
 def quarantined_gaps(contents: DataFrame) -> DataFrame:
@@ -163,16 +192,31 @@ def _write_members(members: DataFrame, path: str) -> None:
     line = F.substr("member", F.lit(1), F.length("member") - 1).cast("string")
     members.select("volume", line).write.partitionBy("volume").text(path, compression="none", lineSep="\0")
     folder = Location(members.sparkSession, path)
-    for volume in (folder / name for name in folder.names() if name.startswith("volume=")):
-        for name in volume.names():
-            (volume / name).move_to(volume / f"{name.removesuffix('.txt')}.warc.gz")
+    volumes = [name for name in folder.names() if name.startswith("volume=")]
+    if files := [f"{volume}/{name}" for volume in volumes for name in (folder / volume).names()]:
+        threads = min(_NAMING_THREADS, len(files))
+        jobs = [partial(_name_as_archives, folder, files[first::threads]) for first in range(threads)]
+        run_together(members.sparkSession, jobs, threads)
+
+
+def _name_as_archives(folder: Location, files: Sequence[str]) -> None:
+    for name in files:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+
+def _parts(archive: str, content: bytes | None, opener: Opener, max_member_bytes: int) -> Iterator[Record | Gap]:
+    if content is None:
+        with opener(archive) as file:
+            yield from salvage(FileBytes(file), max_member_bytes)
+    else:
+        yield from salvage(content, max_member_bytes)
 
 
-def _contents(max_member_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(opener: Opener, max_member_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for batch in batches:
         for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for part in salvage(content.as_py(), max_member_bytes):
+            for part in _parts(archive, content.as_py(), opener, max_member_bytes):
                 rows.append(_content_row(archive, part))
                 held_bytes += len(part.block) if isinstance(part, Record) else 0
                 if held_bytes >= _BATCH_BYTES or len(rows) >= 10_000:

@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
@@ -20,6 +22,34 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_BYTES = 1 << 14
 MAX_MEMBER_BYTES = 1 << 30
 
+# The bytes that are searched at once for a record's start or the end of its head, and the longest such start.
+_SEARCH_BYTES = 1 << 12
+_START_BYTES = len(b"WARC/0.18\r\n")
+
+
+class FileBytes:
+    """A seekable file that is measured and sliced like bytes, while only one block of it is in memory."""
+
+    def __init__(self, file: BinaryIO, block_bytes: int = 4 << 20) -> None:
+        self._file, self._block_bytes = file, block_bytes
+        self._size = file.seek(0, os.SEEK_END)
+        self._start, self._block = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._block):
+            self._file.seek(start)
+            self._start, self._block = start, self._file.read(max(stop - start, self._block_bytes))
+        return self._block[start - self._start : stop - self._start]
+
+
+Archive = bytes | FileBytes
+
 
 @dataclass(frozen=True)
 class Record:
@@ -71,7 +101,7 @@ def sha1_field(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
 
-def salvage(archive: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+def salvage(archive: Archive, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
     """The intact records of a plain or gzipped archive and the gaps between them, which cover all its bytes.
 
     After a failed check, reading resumes at the next gzip member or version line that passes them all.
@@ -82,11 +112,11 @@ def salvage(archive: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterato
     return _salvage(archive, _RECORD_START, max_member_bytes)
 
 
-def _salvage(data: bytes, start_pattern: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
+def _salvage(data: Archive, start_pattern: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
     position, gap, rescued_ids = 0, None, set()
     while position < len(data):
         try:
-            if max_member_bytes and data.startswith(_MEMBER_START, position):
+            if max_member_bytes and _holds(data, position, _MEMBER_START):
                 found = _member_contents(data, position, max_member_bytes)
             else:
                 found = [_record_at(data, position)]
@@ -97,8 +127,7 @@ def _salvage(data: bytes, start_pattern: re.Pattern, max_member_bytes: int) -> I
             for record in _rescued(failure.inflated):
                 rescued_ids.add(record.fields["warc-record-id"])
                 yield replace(record, start=position, end=position)
-            resume = start_pattern.search(data, position + 1)
-            start, position = position, resume.start() if resume else len(data)
+            start, position = position, _next_start(data, position + 1, start_pattern)
             gap = replace(gap, end=position) if gap else Gap(start, position, str(failure))
             continue
         if gap:
@@ -109,6 +138,19 @@ def _salvage(data: bytes, start_pattern: re.Pattern, max_member_bytes: int) -> I
         yield gap
 
 
+def _holds(data: Archive, position: int, expected: bytes) -> bool:
+    return data[position : position + len(expected)] == expected
+
+
+def _next_start(data: Archive, position: int, start_pattern: re.Pattern) -> int:
+    """The first place from ``position`` on at which the pattern matches; the end of the data if there is none."""
+    for window in range(position, len(data), _SEARCH_BYTES):
+        found = start_pattern.search(data[window : window + _SEARCH_BYTES + _START_BYTES])
+        if found and found.start() < _SEARCH_BYTES:
+            return window + found.start()
+    return len(data)
+
+
 def _rescued(inflated: bytes) -> list[Record]:
     """The records of a damaged member whose digests hold. A lone record is lost: the damage can lie only in it."""
     records = [part for part in _salvage(inflated, _VERSION_LINE, 0) if isinstance(part, Record)]
@@ -117,7 +159,7 @@ def _rescued(inflated: bytes) -> list[Record]:
     return [record for record in records if _stated_digest(record.fields)[0] in _DIGESTS]
 
 
-def _member_contents(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
+def _member_contents(data: Archive, start: int, max_bytes: int) -> list[Record | Gap]:
     """What the gzip member at ``start`` holds. An empty one, which is harmless, is a gap without a reason."""
     inflated, end = _inflated(data, start, max_bytes)
     contents = []
@@ -128,7 +170,7 @@ def _member_contents(data: bytes, start: int, max_bytes: int) -> list[Record | G
     return contents or [Gap(start, end, "")]
 
 
-def _inflated(data: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflated(data: Archive, position: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, inflated = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
         if position == len(data):
@@ -144,17 +186,33 @@ def _inflated(data: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
     return bytes(inflated), position - len(inflater.unused_data)
 
 
-def _record_at(data: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _fields_at(data: Archive, position: int) -> Iterator[tuple[str, str, int]]:
+    """The lower-case name, the unfolded value and the end of each of the fields that follow each other here."""
+    size = _SEARCH_BYTES
+    while True:
+        window, used = data[position : position + size], 0
+        is_last = len(window) < size
+        # A value may be folded onto the next line, so a field has surely ended only once that line is whole.
+        last_break = len(window) if is_last else window.rfind(b"\n")
+        while (field := _FIELD.match(window, used)) and field.end() <= last_break:
+            used = field.end()
+            value = _FOLD.sub(" ", field[2].decode(errors="replace")).strip(" \t")
+            yield field[1].decode().lower(), value, position + used
+        if not field and used <= last_break:
+            return
+        position, size = position + used, size if used else 4 * size
+
+
+def _record_at(data: Archive, start: int) -> Record:
+    if not (version := _VERSION_LINE.match(data[start : start + _START_BYTES])):
         raise _FailedCheck("no version line")
-    fields, position = {}, version.end()
-    while field := _FIELD.match(data, position):
-        name, position = field[1].decode().lower(), field.end()
+    fields, position = {}, start + version.end()
+    for name, value, end in _fields_at(data, position):
         # A head that is cut off in a value runs on into the next record's, which must not be lost with it.
         if name in fields and name in _REQUIRED_FIELDS:
             raise _FailedCheck(f"the field {name} comes twice")
-        fields[name] = _FOLD.sub(" ", field[2].decode(errors="replace")).strip(" \t")
-    if not data.startswith(b"\r\n", position):
+        fields[name], position = value, end
+    if not _holds(data, position, b"\r\n"):
         raise _FailedCheck("a malformed field")
     if absent := [name for name in _REQUIRED_FIELDS if name not in fields]:
         raise _FailedCheck(f"no field {absent[0]}")
@@ -162,7 +220,7 @@ def _record_at(data: bytes, start: int) -> Record:
         raise _FailedCheck("the content length is no number")
 
     block_end = position + 2 + int(fields["content-length"])
-    if not data.startswith(_RECORD_END, block_end):
+    if not _holds(data, block_end, _RECORD_END):
         raise _FailedCheck("the record doesn't end where its length says")
     block = data[position + 2 : block_end]
     if not _digest_holds(fields, block):

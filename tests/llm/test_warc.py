@@ -2,15 +2,18 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditloom.llm import warc
+from creditloom.llm import warc, warc_format
 from creditloom.llm.queries import archived_pages
-from creditloom.llm.warc_format import Gap, Record, record_bytes, salvage
+from creditloom.llm.warc_format import FileBytes, Gap, Record, record_bytes, salvage
 from creditloom.operators import skew
 from tests.llm.support import assert_matches_statement, made_up_prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -22,6 +25,7 @@ RECORDS = [
     for number, block in enumerate(BLOCKS)
 ]
 MEMBERS = [gzip.compress(record, mtime=0) for record in RECORDS]
+FOLDED = RECORDS[0].replace(b"WARC-Date", b"Comment: one\r\n two\r\n\tthree\r\nWARC-Date")
 
 
 def blocks_in(archive: bytes) -> list[bytes]:
@@ -44,6 +48,44 @@ def test_damage_costs_only_the_records_that_it_touches(units, start, removed, in
     assert [part.start for part in parts] + [len(damaged)] == [0] + [part.end for part in parts]
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.sampled_from([[FOLDED, *RECORDS], MEMBERS]),
+    st.integers(0, 2_400),
+    st.integers(0, 500),
+    st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b" ", b"a:", b"WARC/1.0\r\n", b"\x1f\x8b\x08"]), max_size=6),
+    st.integers(1, 60),
+)
+def test_reading_by_blocks_finds_what_reading_at_once_does(units, start, removed, inserted, block_bytes):
+    whole = b"".join(units)
+    damaged = whole[:start] + b"".join(inserted) + whole[start + removed :]
+    with patch.object(warc_format, "_SEARCH_BYTES", len(damaged) + 1):
+        at_once = list(salvage(damaged))
+    with patch.object(warc_format, "_SEARCH_BYTES", block_bytes):
+        assert list(salvage(FileBytes(io.BytesIO(damaged), block_bytes))) == at_once
+
+
+def test_folded_and_very_long_fields_are_read_whole():
+    (record,) = salvage(FOLDED.replace(b"three", b"three" * 100_000))
+    assert record.fields["comment"] == "one two " + "three" * 100_000
+
+
+def test_a_large_file_with_a_large_gap_is_read_in_little_memory(tmp_path):
+    gap_end = 200 << 20
+    with (tmp_path / "holed.warc.gz").open("w+b") as file:
+        file.write(MEMBERS[0])
+        file.seek(gap_end)
+        file.write(MEMBERS[2])
+        tracemalloc.start()
+        try:
+            before, gap, after = salvage(FileBytes(file))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    assert (before.block, gap.start, gap.end, after.block) == (BLOCKS[0], len(MEMBERS[0]), gap_end, BLOCKS[2])
+    assert peak < 16 << 20
+
+
 @pytest.mark.parametrize(
     ("unit", "reason"),
     [
@@ -99,12 +141,14 @@ def test_odd_pages_come_back_and_the_archives_are_plain_gzip(spark, tmp_path, mo
     assert [type(part) for part in salvage(inflated)] == [Record] * 9
 
 
-def test_reading_damaged_files_recovers_the_rest_and_lists_the_gaps(spark, tmp_path):
-    (tmp_path / "cut.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:50] + MEMBERS[2])
+@pytest.mark.parametrize("whole_file_bytes", [0, len(RECORDS[3]) + 4, warc.WHOLE_FILE_BYTES])
+def test_reading_damaged_files_recovers_the_rest_and_lists_the_gaps(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "cut #1 at 50%20.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:50] + MEMBERS[2])
     (tmp_path / "plain.warc").write_bytes(b"junk" + RECORDS[3])
     (tmp_path / "empty.warc").write_bytes(b"")
-    contents = warc.read_archives(spark, str(tmp_path))
-    assert {row.payload for row in contents.where("reason IS NULL").collect()} == {BLOCKS[0], BLOCKS[2], BLOCKS[3]}
+    contents = warc.read_archives(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    payloads = [row.payload for row in contents.where("reason IS NULL").collect()]
+    assert sorted(payloads) == sorted([BLOCKS[0], BLOCKS[2], BLOCKS[3]])
     assert rows_of(warc.quarantined_gaps(contents).select("offset", "length")) == [(0, 4), (len(MEMBERS[0]), 50)]
 
 
