@@ -1,5 +1,7 @@
 """Intermediate results kept in the cluster's shared folder, where a lost executor can't take them."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -16,7 +18,7 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -27,10 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
         elif not in_use:
             if not context.master.startswith("local"):
                 raise CreditloomError(f"set {_FOLDER_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
+            context.setCheckpointDir(_temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="creditloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
