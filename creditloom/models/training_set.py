@@ -17,6 +17,7 @@ from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.median_search import searched_column_medians
 from creditloom.operators.quantiles import column_medians
+from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, LOAN_MONTH
 
 # Every partition adds a cost to each pass of a fit. There are this many unless that makes them too small or large.
@@ -39,7 +40,7 @@ class ClassSizes(NamedTuple):
 
 def labelled_rows(features: DataFrame, labels: DataFrame, inputs: Sequence[str] | None = None) -> DataFrame:
     """The keys, inputs and label of the feature rows that have a label; by default the leak-free inputs."""
-    labels = require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL)
+    labels = unbounded(require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL))
     return aligned(features, model_inputs(features) if inputs is None else inputs).join(labels, list(LOAN_MONTH))
 
 

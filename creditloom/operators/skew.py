@@ -37,6 +37,15 @@ def join_side(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that both sides are shuffled and neither is held whole.
+
+    Spark judges a side by its compressed bytes. Millions of ids and flags pass for small that way, and
+    then take gigabytes as a hash table, wherever they are sent.
+    """
+    return rows.hint("merge")
+
+
 def heavy_keys(rows: DataFrame, key: str, key_rows: int = KEY_ROWS) -> DataFrame | None:
     """The keys with more than ``key_rows`` rows, ready to be joined; ``None`` if there are none.
 
