@@ -38,7 +38,7 @@ def odds_ratios(data: TrainingSet) -> DataFrame:
 
 def feature_importance(data: TrainingSet, forest: Scorer) -> DataFrame:
     """The inputs ranked by their share of the impurity that the forest's splits remove."""
-    shares = forest.model.stages[-1].featureImportances.toArray().tolist()
+    shares = forest.model.importances(len(forest.inputs)).tolist()
     ranking = sorted(zip(forest.inputs, shares), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranking, start=1)]
     return report_of(data.rows.sparkSession, rows, "feature string, importance double, importance_rank int")
