@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import edges_of, flat_values, rows_as_lists
 from creditloom.llm.components import LINKS, connected_components, spanning_stars
 from creditloom.llm.groups import in_tiles, one_row_per_id, with_leaders, without_documents
-from creditloom.llm.shingle_weights import shingle_vectors
+from creditloom.llm.shingle_weights import rarity, shingle_vectors
 from creditloom.llm.texts import in_small_batches, text_bytes, whole_text
 from creditloom.llm.weighted_sampling import band_keys, weighted_samples
 from creditloom.operators.lineage import checkpoint
@@ -49,8 +49,13 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """For each document: ``doc_id``, the smallest id that near duplicates lead to as ``class_id``, and ``kept``.
 
     Equal texts are one text throughout, also in the document frequencies. Two texts are linked if their
-    weighted samples agree in a band and their weighted Jaccard similarity reaches the threshold. The
-    classes are exactly the components of those links, but a bucket's pairs are never listed: its members
+    weighted samples agree in a band and their weighted Jaccard similarity reaches the threshold.
+
+    Texts are sampled and compared under two weightings, and either can link them. TF-IDF overlooks differences
+    in boilerplate. But near copies raise each other's document frequencies, so in a large group it discounts
+    all but their edits. The second weighting takes every shingle as equally rare, whatever the group's size.
+
+    The classes are exactly the components of those links, but a bucket's pairs are never listed: its members
     are compared with its most typical one, and after that only members of different classes with each
     other, tile by tile.
 
@@ -74,25 +79,27 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     distinct = without_documents(in_small_batches(texts), copies.where("doc_id != leader"))
     vectors = shingle_vectors(distinct, text_count, size or 0, likeness.shingle_words, likeness.threshold - _SUM_ERROR)
-    roots = _linked_classes(checkpoint(vectors), likeness).withColumnRenamed("node", "leader")
+    roots = _linked_classes(checkpoint(vectors), text_count, likeness).withColumnRenamed("node", "leader")
     classes = lookup(copies, roots, "leader", "doc_id").select("doc_id", F.coalesce("root", "leader").alias("class_id"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def _buckets(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count = likeness.bands * likeness.band_samples
+def _buckets(text_count: int, likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # At the rarity of a pair's shingles, both weightings send a text with few copies to much the same buckets.
+    count, even_rarity = likeness.bands * likeness.band_samples, rarity(text_count, 2)
     for batch in batches:
-        keys = np.empty((len(batch), likeness.bands), np.int64)
-        for row, (shingles, weights) in enumerate(zip(batch["shingles"], batch["weights"])):
-            samples = weighted_samples(shingles.values.to_numpy(), weights.values.to_numpy(), count, likeness.seed)
-            keys[row] = band_keys(samples, likeness.bands)
+        keys = np.empty((len(batch), 2 * likeness.bands), np.int64)
+        for row, vector in enumerate(zip(batch["shingles"], batch["weights"], batch["counts"])):
+            shingles, weights, counts = (part.values.to_numpy() for part in vector)
+            both = weighted_samples(shingles, np.stack([weights, counts * even_rarity]), count, likeness.seed)
+            keys[row] = np.concatenate([band_keys(samples, likeness.bands) for samples in both])
         described = batch.select(["doc_id", "shared_weight"]).append_column("load", batch["shingles"].value_lengths())
         yield described.append_column("buckets", rows_as_lists(keys))
 
 
-def _linked_classes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    banded = checkpoint(vectors.mapInArrow(partial(_buckets, likeness), _BANDED))
-    entries = banded.selectExpr("doc_id", "shared_weight", "load", "explode(buckets) AS bucket")
+def _linked_classes(vectors: DataFrame, text_count: int, likeness: Likeness) -> DataFrame:
+    banded = checkpoint(vectors.mapInArrow(partial(_buckets, text_count, likeness), _BANDED))
+    entries = banded.selectExpr("doc_id", "shared_weight", "load", "explode(array_distinct(buckets)) AS bucket")
     # The text that has least of its own is most likely the one that the others were made from.
     typical = F.max_by(F.struct("doc_id", "load"), F.struct("shared_weight", F.bitwise_not("doc_id"))).alias("pivot")
     shared = entries.groupBy("bucket").agg(typical, F.count("*").alias("members")).where("members > 1")
@@ -133,26 +140,29 @@ def _across_classes(others: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified(seats: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the classes of similar texts, of which one asks and the other answers in the same meeting."""
     tiles = in_tiles(checkpoint(seats), "meeting", "doc_id", F.col("load"), likeness.tile_shingles)
-    seated = tiles.join(vectors.select("doc_id", "shingles", "weights").hint("merge"), "doc_id")
+    seated = tiles.join(vectors.drop("shared_weight").hint("merge"), "doc_id")
     return seated.groupBy("tile").applyInArrow(lambda tile: _tile_links(likeness.threshold - _SUM_ERROR, tile), LINKS)
 
 
 def _tile_links(threshold: float, tile: pa.Table) -> pa.Table:
-    (shingles, lengths), (weights, _) = flat_values(tile["shingles"]), flat_values(tile["weights"])
+    shingles, lengths = flat_values(tile["shingles"])
     answers, first_class = tile["answers"].to_numpy(), tile["class_id"].to_numpy()
     column, columns = pd.factorize(shingles)
     edges, answering = edges_of(lengths), np.repeat(answers, lengths)
-    answer_column, answer_weights, answer_edges = column[answering], weights[answering], edges_of(lengths[answers])
-    totals = np.add.reduceat(weights, edges[:-1])
-
-    joined, asked = first_class.copy(), np.zeros(len(columns))
-    for row in np.flatnonzero(tile["asks"].to_numpy()):
-        if (joined[answers] == joined[row]).all():
-            continue
-        own = slice(edges[row], edges[row + 1])
-        asked[column[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(asked[answer_column], answer_weights), answer_edges[:-1])
-        asked[column[own]] = 0
-        similar = common >= threshold * (totals[row] + totals[answers] - common)
-        joined[np.isin(joined, joined[answers][similar])] = joined[row]
+    answer_column, answer_starts = column[answering], edges_of(lengths[answers])[:-1]
+
+    joined = first_class.copy()
+    for weights, _ in (flat_values(tile["counts"]), flat_values(tile["weights"])):
+        answer_weights, totals = weights[answering], np.add.reduceat(weights, edges[:-1])
+        asked = np.zeros(len(columns), weights.dtype)
+        for row in np.flatnonzero(tile["asks"].to_numpy()):
+            if (joined[answers] == joined[row]).all():
+                continue
+            own = slice(edges[row], edges[row + 1])
+            asked[column[own]] = weights[own]
+            overlap = np.minimum(asked.take(answer_column), answer_weights)
+            common = np.add.reduceat(overlap, answer_starts, dtype=weights.dtype)
+            asked[column[own]] = 0
+            similar = common >= threshold * (totals[row] + totals[answers] - common)
+            joined[np.isin(joined, joined[answers][similar])] = joined[row]
     return spanning_stars(first_class, joined)

@@ -34,7 +34,7 @@ _PARCEL = "destination long, " + ", ".join(f"{field} binary" for field in _FIELD
 # Values of ``documents`` that stand for "yet to be counted" and for "this count is the document's total".
 _UNCOUNTED, _TOTAL = 0, (1 << 40) - 1
 
-VECTORS = "doc_id long, shared_weight double, shingles array<long>, weights array<double>"
+VECTORS = "doc_id long, shared_weight double, shingles array<long>, weights array<double>, counts array<int>"
 
 
 class _Postings(NamedTuple):
@@ -80,11 +80,12 @@ def shingle_vectors(
     bucket_bytes: int = BUCKET_BYTES,
     crowd_documents: int = CROWD_DOCUMENTS,
 ) -> DataFrame:
-    """The ``shingles`` and ``weights`` of the texts that have at least ``least_shared`` of their weight in others too.
+    """The ``shingles``, ``weights`` and ``counts`` of the texts that share at least ``least_shared`` with others.
 
-    A shingle's weight is its count times ``1 + ln((1 + texts) / (1 + texts with it))``. The shingles that
-    only one text has are merged into one, with a negative id and their summed weight, which changes no
-    weighted Jaccard similarity. No text's similarity to another can exceed its ``shared_weight``.
+    A shingle's weight is its count times its :func:`rarity`. The shingles that only one text has are merged
+    into one, with a negative id and their summed count, which changes no weighted Jaccard similarity.
+    ``shared_weight`` is the part of a text's counts outside that one. As it is the rarest, no similarity of
+    the text to another can exceed that part, by weights or by counts.
 
     Postings are shuffled by shingle to be counted, and only the shared ones travel back to their texts.
     """
@@ -95,6 +96,11 @@ def shingle_vectors(
     return by_text.groupBy("destination").applyInArrow(lambda rows: _assembled(text_count, least_shared, rows), VECTORS)
 
 
+def rarity(text_count: int, documents: np.ndarray | int) -> np.ndarray | float:
+    """The inverse document frequency of a shingle that so many ``documents`` have."""
+    return 1 + np.log((1 + text_count) / (1 + documents))
+
+
 def shingle_counts(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct run of ``words`` lower-cased words in a text: the text's number, a hash, and the count.
 
@@ -183,10 +189,11 @@ def _assembled(text_count: int, least_shared: float, parcels: pa.Table) -> pa.Ta
     order = np.lexsort((postings.shingle, owner))
     order = order[postings.count[order] > 0]
     postings, owner = postings.take(order), owner[order]
-    weight = postings.count * (1 + np.log((1 + text_count) / (1 + postings.documents)))
-    whole = np.bincount(owner, weight, len(ids))
-    shared = np.bincount(owner, weight * (postings.shingle >= 0), len(ids)) / np.maximum(whole, 1)
+    weight = postings.count * rarity(text_count, postings.documents)
+    whole = np.bincount(owner, postings.count, len(ids))
+    shared = np.bincount(owner, postings.count * (postings.shingle >= 0), len(ids)) / np.maximum(whole, 1)
     wanted = shared >= least_shared
     lengths, rows = np.bincount(owner, minlength=len(ids))[wanted], wanted[owner]
-    columns = ids[wanted], shared[wanted], lists_of(postings.shingle[rows], lengths), lists_of(weight[rows], lengths)
-    return pa.table(list(columns), names=["doc_id", "shared_weight", "shingles", "weights"])
+    vectors = {"shingles": postings.shingle, "weights": weight, "counts": postings.count.astype(np.int32)}
+    lists = {name: lists_of(values[rows], lengths) for name, values in vectors.items()}
+    return pa.table({"doc_id": ids[wanted], "shared_weight": shared[wanted], **lists})

@@ -12,19 +12,21 @@ def weighted_samples(elements: np.ndarray, weights: np.ndarray, count: int, seed
     """Draw ``count`` samples from a non-empty set with positive weights, each as a hash of an element and a level.
 
     Two sets agree in a sample with a probability equal to their weighted Jaccard similarity. The random
-    numbers are hashes of the element, so they are the same in every set and need no table.
+    numbers are hashes of the element, so they are the same in every set and need no table. Several rows of
+    ``weights`` give as many rows of samples, for which those numbers are drawn only once.
     """
     salts = scrambled(scrambled(np.array([seed])) + np.arange(count, dtype=np.uint64))[:, None]
-    least, samples, draw = np.full(count, np.inf), np.zeros(count, np.uint64), np.arange(count)
+    shape = (*weights.shape[:-1], count)
+    least, samples, draw = np.full(shape, np.inf), np.zeros(shape, np.uint64), np.indices(shape, sparse=True)
     for start in range(0, len(elements), _BLOCK_ELEMENTS):
         block = scrambled(elements[start : start + _BLOCK_ELEMENTS])
         step, scale, offset = _variates(scrambled(block ^ salts))
-        level = np.floor(np.log(weights[start : start + _BLOCK_ELEMENTS], dtype=np.float32) / step + offset)
+        level = np.floor(np.log(weights[..., None, start : start + _BLOCK_ELEMENTS], dtype=np.float32) / step + offset)
         priority = np.log(scale) - step * (level - offset + 1)
-        best = priority.argmin(axis=1)
-        improves = priority[draw, best] < least
-        least[improves] = priority[draw, best][improves]
-        samples[improves] = (block[best] + level[draw, best].astype(np.int64).view(np.uint64))[improves]
+        best = priority.argmin(axis=-1)
+        improves = priority[*draw, best] < least
+        least[improves] = priority[*draw, best][improves]
+        samples[improves] = (block[best] + level[*draw, best].astype(np.int64).view(np.uint64))[improves]
     return samples
 
 

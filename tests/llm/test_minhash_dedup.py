@@ -22,10 +22,13 @@ from tests.llm.support import (
 from tests.support import frame, rows_of
 
 
+def term_counts(text: str) -> Counter:
+    words = text.lower().split()
+    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+
+
 def tf_idf(texts: list[str]) -> list[dict]:
-    counts = []
-    for words in (text.lower().split() for text in texts):
-        counts.append(Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))))
+    counts = [term_counts(text) for text in texts]
     spread = Counter(shingle for shingles in counts for shingle in shingles)
     rarity = {shingle: 1 + math.log((1 + len(texts)) / (1 + documents)) for shingle, documents in spread.items()}
     return [{shingle: count * rarity[shingle] for shingle, count in shingles.items()} for shingles in counts]
@@ -36,14 +39,16 @@ def jaccard(one: dict, other: dict) -> float:
     return common / (sum(one.values()) + sum(other.values()) - common)
 
 
-def classes_by_brute_force(texts: list[str]) -> list[int]:
+def classes_by_brute_force(texts: list[str], threshold: float = 0.8) -> list[int]:
     first_id = {text: doc_id for doc_id, text in reversed(list(enumerate(texts)))}
     vectors, holders = dict(zip(first_id.values(), tf_idf(list(first_id)))), defaultdict(list)
     for doc_id, vector in vectors.items():
         for shingle in vector:
             holders[shingle].append(doc_id)
     overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in itertools.combinations(ids, 2)}
-    roots = smallest_reachable(vectors, ((a, b) for a, b in overlapping if jaccard(vectors[a], vectors[b]) >= 0.8))
+    weightings = vectors, {doc_id: term_counts(text) for text, doc_id in first_id.items()}
+    links = ((a, b) for a, b in overlapping if any(jaccard(by[a], by[b]) >= threshold for by in weightings))
+    roots = smallest_reachable(vectors, links)
     return [roots[first_id[text]] for text in texts]
 
 
@@ -86,9 +91,24 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     texts = [*family(150, 1), *family(40, 2)]
     texts += [texts[7]] * 100
     expected = classes_by_brute_force(texts)
-    assert 10 < len(set(expected)) < 150
+    assert len(set(expected)) == 2
     assert by_id(near_duplicates(documents(spark, texts), Likeness(tile_shingles=4_000)), "class_id") == expected
 
+    expected = classes_by_brute_force(texts, 0.9)
+    assert 10 < len(set(expected)) < 150
+    assert by_id(near_duplicates(documents(spark, texts), Likeness(0.9, tile_shingles=4_000)), "class_id") == expected
+
+
+def test_a_near_copy_is_found_however_many_others_there_are(spark):
+    original, draw = made_up_words(200, 3), random.Random(3)
+
+    def edited(number: int, edits: int) -> str:
+        places = draw.sample(range(4, 196, 5), edits)
+        return " ".join(f"edit{number}" if place in places else word for place, word in enumerate(original))
+
+    texts = [edited(number, edits) for number, edits in enumerate([0] + [4] * 400 + [12] * 5)]
+    assert by_id(near_duplicates(documents(spark, texts)), "class_id") == [0] * 401 + list(range(401, 406))
+
 
 def test_dropping_reads_whole_texts_and_copes_with_odd_rows(spark):
     head, one_tail, other_tail = (" ".join(made_up_words(60_000, seed)) for seed in range(3))
