@@ -7,6 +7,7 @@ from creditloom.schemas import LABEL
 
 QUERIES = [
     "feature_set_ablation",
+    "walk_forward_backtest",
 ]
 
 
