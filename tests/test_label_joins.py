@@ -8,6 +8,7 @@ from creditloom.schemas import LABEL
 QUERIES = [
     "feature_set_ablation",
     "walk_forward_backtest",
+    "logreg_scaled_odds_ratios",
 ]
 
 
