@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 
-from creditloom.models import forest
+from creditloom.models import forest, training_set
 from creditloom.models.estimators import fit_forest
 from creditloom.models.registry import ModelStore
 from creditloom.models.scorer import Scorer, with_vectors
@@ -79,3 +79,10 @@ def test_the_forest_ranks_as_well_as_mllibs_and_both_can_be_stored(spark, data,
         assert before == after
         aucs.append(pair_auc(*zip(*after)))
     assert aucs[0] >= aucs[1] - 0.005
+
+
+def test_the_rows_of_a_fitting_set_are_stored_once(data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(training_set, "checkpoint", lambda rows: stored.append(rows) or rows)
+    assert fitting_set(data.rows, data.rows).medians == data.medians
+    assert len(stored) == 1
