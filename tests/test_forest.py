@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 
-from creditloom.models import forest, training_set
+from creditloom.models import forest, selection, training_set
 from creditloom.models.estimators import fit_forest
 from creditloom.models.registry import ModelStore
 from creditloom.models.scorer import Scorer, with_vectors
@@ -86,3 +86,13 @@ def test_the_rows_of_a_fitting_set_are_stored_once(data, monkeypatch):
     monkeypatch.setattr(training_set, "checkpoint", lambda rows: stored.append(rows) or rows)
     assert fitting_set(data.rows, data.rows).medians == data.medians
     assert len(stored) == 1
+
+
+def test_the_search_grows_each_level_once_and_rates_every_depth(data, fitted, monkeypatch):
+    fits = []
+    monkeypatch.setattr(selection, "fit_forest", lambda _, *settings: fits.append(settings) or fitted)
+    found = dict(rows_of(selection.search_forests(data, (1, 4), (50,)).select("max_depth", "val_auc")))
+    assert fits == [(4, 50)]
+    for depth, alone in ((1, fit_forest(data, max_depth=1, trees=20)), (4, fitted)):
+        scored = alone.score_aligned(data.validation_rows()).toPandas()
+        assert found[depth] == pytest.approx(pair_auc(scored.pd_score, scored.label_default))
