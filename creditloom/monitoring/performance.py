@@ -10,6 +10,7 @@ from creditloom.monitoring.scores import labelled_scores, limits_reached, typed_
 from creditloom.operators.auc import auc, auc_by, rank_scores
 from creditloom.operators.columns import feature_values
 from creditloom.operators.running import running_totals
+from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, LOAN_MONTH, SCORE
 
 SEGMENT_COLUMNS = ("occupation", "credit_mix", "has_clickstream_data")
@@ -27,7 +28,7 @@ def by_segment(
     scores: DataFrame, labels: DataFrame, features: DataFrame, segments: Sequence[str] = SEGMENT_COLUMNS
 ) -> DataFrame:
     """Per month and value of each segment column: loans, default rate, mean score and AUC."""
-    as_text = features.select(*LOAN_MONTH, *(F.col(name).cast("string") for name in segments))
+    as_text = unbounded(features.select(*LOAN_MONTH, *(F.col(name).cast("string") for name in segments)))
     rows = labelled_scores(scores, labels).join(as_text, list(LOAN_MONTH), "left").fillna(NO_SEGMENT, list(segments))
     memberships = feature_values(rows, segments, ["snapshot_date", SCORE, LABEL]).withColumnsRenamed(
         {"feature": "segment_column", "value": "segment_value"}
@@ -123,7 +124,7 @@ def top_risk(scores: DataFrame, features: DataFrame, loans_per_month: int = 100)
     riskiest_first = Window.partitionBy("snapshot_date").orderBy(F.desc("balance_at_risk"), "loan_id")
     return (
         usable_scores(scores)
-        .join(balances.where(F.col("balance") > 0), list(LOAN_MONTH))
+        .join(unbounded(balances.where(F.col("balance") > 0)), list(LOAN_MONTH))
         .withColumn("balance_at_risk", F.col(SCORE) * F.col("balance"))
         .withColumn("risk_rank", F.row_number().over(riskiest_first))
         .where(F.col("risk_rank") <= loans_per_month)

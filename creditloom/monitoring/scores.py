@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import finite
 from creditloom.operators.columns import require_columns
 from creditloom.operators.running import running_totals
+from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, LOAN_MONTH, SCORE
 
 # A score at or above this predicts a default.
@@ -28,7 +29,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def label_columns(labels: DataFrame) -> DataFrame:
-    return require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL)
+    return unbounded(require_columns(labels, (*LOAN_MONTH, LABEL), "the labels").select(*LOAN_MONTH, LABEL))
 
 
 def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ QUERIES = [
     "feature_set_ablation",
     "walk_forward_backtest",
     "logreg_scaled_odds_ratios",
+    "approx_auc",
 ]
 
 
