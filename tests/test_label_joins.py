@@ -10,6 +10,7 @@ QUERIES = [
     "walk_forward_backtest",
     "logreg_scaled_odds_ratios",
     "approx_auc",
+    "score_decile_gains",
 ]
 
 
