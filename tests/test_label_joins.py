@@ -11,6 +11,7 @@ QUERIES = [
     "logreg_scaled_odds_ratios",
     "approx_auc",
     "score_decile_gains",
+    "stream_scoring",
 ]
 
 
