@@ -12,6 +12,7 @@ QUERIES = [
     "approx_auc",
     "score_decile_gains",
     "stream_scoring",
+    "train_logreg",
 ]
 
 
