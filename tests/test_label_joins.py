@@ -13,6 +13,7 @@ QUERIES = [
     "score_decile_gains",
     "stream_scoring",
     "train_logreg",
+    "training_matrix",
 ]
 
 
