@@ -14,6 +14,7 @@ QUERIES = [
     "stream_scoring",
     "train_logreg",
     "training_matrix",
+    "approx_training_medians",
 ]
 
 
