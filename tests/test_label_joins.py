@@ -15,6 +15,7 @@ QUERIES = [
     "train_logreg",
     "training_matrix",
     "approx_training_medians",
+    "feature_correlations",
 ]
 
 
