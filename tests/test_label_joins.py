@@ -16,6 +16,7 @@ QUERIES = [
     "training_matrix",
     "approx_training_medians",
     "feature_correlations",
+    "threshold_sweep",
 ]
 
 
