@@ -17,6 +17,7 @@ QUERIES = [
     "approx_training_medians",
     "feature_correlations",
     "threshold_sweep",
+    "auc_bootstrap_interval",
 ]
 
 
