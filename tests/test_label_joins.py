@@ -18,6 +18,7 @@ QUERIES = [
     "feature_correlations",
     "threshold_sweep",
     "auc_bootstrap_interval",
+    "auc_by_snapshot",
 ]
 
 
