@@ -19,6 +19,7 @@ QUERIES = [
     "threshold_sweep",
     "auc_bootstrap_interval",
     "auc_by_snapshot",
+    "roc_curve",
 ]
 
 
