@@ -18,6 +18,7 @@ from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import feature_values
 from creditloom.operators.quantiles import medians_to_date
 from creditloom.operators.reports import report_of
+from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, SCORE, SIGNAL_PREFIX
 
 
@@ -51,7 +52,7 @@ def auc_by_familiarity(data: TrainingSet, scorers: Sequence[Scorer]) -> DataFram
     label. A model that has memorised them looks better than it will be on new business.
     """
     seen = data.training_rows().select("loan_id", F.lit(True).alias("seen_in_training")).distinct()
-    marked = data.validation_rows().join(seen, "loan_id", "left").fillna(False, ["seen_in_training"])
+    marked = data.validation_rows().join(unbounded(seen), "loan_id", "left").fillna(False, ["seen_in_training"])
     scored = (
         scorer.score_aligned(marked).select(F.lit(scorer.name).alias("model_name"), "seen_in_training", LABEL, SCORE)
         for scorer in scorers

@@ -24,6 +24,7 @@ QUERIES = [
     "score_latest_snapshot",
     "score_all_snapshots",
     "train_and_select_model",
+    "unseen_loan_auc",
 ]
 
 
