@@ -10,7 +10,7 @@ from creditloom.errors import CreditloomError
 from creditloom.operators.columns import with_absent_as_null
 from creditloom.operators.lineage import scratch_path
 from creditloom.sources.catalog import LEDGER, Source, table_path
-from creditloom.sources.stores import MonthlyTable, PartitionedTable, Table
+from creditloom.sources.stores import MonthlyTable, PartitionedTable, Table, WideMonthlyTable
 
 
 class BronzeTable(Table):
@@ -55,7 +55,7 @@ class Lake:
 
         self.loan_history = MonthlyTable(spark, f"{silver}/loan_daily", "first_snapshot", made_by="silver")
         self.corrected_ledger = MonthlyTable(spark, f"{silver}/ledger", "post_month", schemas.CORRECTED_LEDGER)
-        self.features = MonthlyTable(spark, f"{gold}/feature_store", "snapshot_date", made_by="gold")
+        self.features = WideMonthlyTable(spark, f"{gold}/feature_store", "snapshot_date", made_by="gold")
         self.labels = MonthlyTable(spark, f"{gold}/label_store", "snapshot_date", schemas.LABELS, "gold")
         self.predictions = MonthlyTable(
             spark, f"{gold}/prediction_store", "snapshot_date", schemas.PREDICTIONS, "score"

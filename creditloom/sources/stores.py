@@ -179,10 +179,13 @@ class PartitionedTable(_Store):
         self.finish_rewrite()
 
     def _write_folders(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
-        writer = rows.hint("rebalance", self.folder_column).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._dealt_for_writing(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=self.folder_column)
 
+    def _dealt_for_writing(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each folder files of an even size, and splits a crowded one over many tasks.
+        return rows.hint("rebalance", self.folder_column)
+
     @property
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path}/_merge/staged")
@@ -257,3 +260,13 @@ class MonthlyTable(PartitionedTable):
         if day.isoformat() != text:
             raise ValueError(f"{text!r} is not spelled YYYY-MM-DD")
         return day
+
+
+class WideMonthlyTable(MonthlyTable):
+    """A monthly table whose rows take more bytes to shuffle than to store, and so are written where they lie.
+
+    Each task writes a file to every month that it holds, so the rows should come evenly spread.
+    """
+
+    def _dealt_for_writing(self, rows: DataFrame) -> DataFrame:
+        return rows

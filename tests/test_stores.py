@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import MissingTableError
 from creditloom.sources.keyed import COMPACT_EVERY, KeyedTable
+from creditloom.sources.lake import Lake
 from creditloom.sources.stores import MonthlyTable
 from tests.support import data_files, frame, rows_of
 
@@ -101,3 +102,11 @@ def test_compaction_drops_superseded_and_finished_rows_and_survives_a_replay(spa
         keyed.upsert(last, COMPACT_EVERY)
     assert rows_of(keyed.read()) == [("a", 1, JAN), ("b", 1, FEB)] and january <= data_files(tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path)).where("id != 'd'").select("id")) == [("a",), ("b",)]
+
+
+def test_feature_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    features = Lake(spark, str(tmp_path)).features
+    features.replace(spark.range(30, numPartitions=3).withColumn("snapshot_date", F.lit(JAN)))
+    assert len(data_files(features.path)) == 3
+    features.rewrite([JAN], lambda rows: rows.where("id > 0"))
+    assert rows_of(features.read()) == [(number, JAN) for number in range(1, 30)]
