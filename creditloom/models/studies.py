@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.customers import CLICK_FLAG
-from creditloom.models.estimators import fit_logistic, input_moments
+from creditloom.models.estimators import fit_logistic, fit_logistic_folds, input_moments
 from creditloom.models.inputs import LEAKING_COLUMNS
 from creditloom.models.scorer import Scorer
-from creditloom.models.selection import run_trials
+from creditloom.models.selection import run_trials, validated
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.auc import auc_by
 from creditloom.operators.columns import feature_values
@@ -64,17 +64,20 @@ def walk_forward(data: TrainingSet) -> DataFrame:
     """Replay monthly retraining: each month but the first validates a model fitted on all before it.
 
     Every fold uses only the medians, scaling and class weights of its own training months. The
-    medians of all folds come from a single sort, and the folds are fitted side by side.
+    medians of all folds come from a single sort, and each pass over the rows advances the fits of all folds.
     """
     months = list(data.months)
     medians = [dict.fromkeys(data.inputs) for _ in months[1:]]
     if medians:
-        rows = data.training_rows().withColumn("fold", F.array_position(F.lit(months), F.col("snapshot_date")) - 1)
+        rows = data.training_rows().withColumn("fold", data.month_number())
         values = feature_values(rows, data.inputs, ["fold"])
         for row in medians_to_date(values, ["feature"], "fold", len(medians)).collect():
             medians[row.fold][row.feature] = row.median_value
     folds = [data.validating_on(month, known) for month, known in zip(months[1:], medians)]
-    aucs = _logistic_aucs(folds)
+    usable = list(filter(_can_be_rated, folds))
+    scorers = validated(fit_logistic_folds(usable, scaled=True), usable)
+    rated = {fold.validation_date: scorer.val_auc for fold, scorer in zip(usable, scorers)}
+    aucs = map(rated.get, months[1:])
     return report_of(
         data.rows.sparkSession,
         [(fold.validation_date, *fold.training_sizes, *fold.validation_sizes, auc) for fold, auc in zip(folds, aucs)],
@@ -101,13 +104,13 @@ def ablation(data: TrainingSet, feature_sets: Mapping[str, Sequence[str]]) -> Da
     )
 
 
+def _can_be_rated(data: TrainingSet) -> bool:
+    return data.training_sizes.has_both and data.validation_sizes.has_both
+
+
 def _logistic_aucs(variants: Sequence[TrainingSet]) -> list[float | None]:
     """The validation AUC of each variant; ``None``, and no fit, where either side lacks a class."""
-    usable = {
-        number: data
-        for number, data in enumerate(variants)
-        if data.training_sizes.has_both and data.validation_sizes.has_both
-    }
+    usable = {number: data for number, data in enumerate(variants) if _can_be_rated(data)}
     fit = partial(fit_logistic, scaled=True)
     scorers = run_trials([(fit, data) for data in usable.values()])
     aucs = {number: scorer.val_auc for number, scorer in zip(usable, scorers)}
