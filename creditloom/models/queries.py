@@ -28,9 +28,13 @@ def read_model_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return spread(read_table(spark, data_dir, "loan_profiles")), read_table(spark, data_dir, "loan_outcomes")
 
 
-def _training_set(spark: SparkSession, data_dir: str, with_leaks: bool = False) -> TrainingSet:
+def _labelled(spark: SparkSession, data_dir: str, with_leaks: bool = False) -> DataFrame:
     profiles, outcomes = read_model_book(spark, data_dir)
-    return TrainingSet.of(labelled_rows(profiles, outcomes, candidate_inputs(profiles) if with_leaks else None))
+    return labelled_rows(profiles, outcomes, candidate_inputs(profiles) if with_leaks else None)
+
+
+def _training_set(spark: SparkSession, data_dir: str, with_leaks: bool = False) -> TrainingSet:
+    return TrainingSet.of(_labelled(spark, data_dir, with_leaks))
 
 
 def training_set_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logreg_scaled_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standardised input's effect on the odds of default."""
-    return studies.odds_ratios(_training_set(spark, data_dir).prepared())
+    return studies.odds_ratios(TrainingSet.pinned(_labelled(spark, data_dir)).with_medians())
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +122,12 @@ def unseen_loan_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC that monthly retraining would have reached in each month."""
-    return studies.walk_forward(_training_set(spark, data_dir).pinned())
+    return studies.walk_forward(TrainingSet.pinned(_labelled(spark, data_dir)))
 
 
 def feature_set_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the leaking columns add to the validation AUC, and what the clickstream adds."""
-    data = _training_set(spark, data_dir, with_leaks=True).prepared()
+    data = TrainingSet.pinned(_labelled(spark, data_dir, with_leaks=True)).with_medians()
     return studies.ablation(data, studies.standard_feature_sets(data.inputs))
 
 

@@ -62,6 +62,11 @@ class TrainingSet:
         months = {month: ClassSizes(rows, positives) for month, rows, positives in sorted(sizes)}
         return cls(labelled, tuple(name for name in labelled.columns if name not in (*LOAN_MONTH, LABEL)), months)
 
+    @classmethod
+    def pinned(cls, labelled: DataFrame) -> TrainingSet:
+        """Like :meth:`of`, for rows that are read many times: they are checkpointed first, and so joined only once."""
+        return cls.of(checkpoint(labelled))
+
     @property
     def validation_date(self) -> date | None:
         return max(self.months, default=None)
@@ -104,19 +109,11 @@ class TrainingSet:
             raise NoDataError(f"only {self.validation_date} has labelled rows, so there are no training rows")
         return self
 
-    def pinned(self) -> TrainingSet:
-        """Checkpoint the rows, as fitting reads them many times. No fit needs them in any order."""
-        return replace(self, rows=checkpoint(self.rows))
-
     def with_medians(self) -> TrainingSet:
         """Work out the exact training medians; validation rows have no say in them."""
         medians_of = searched_column_medians if self.training_sizes.rows > _ROWS_WORTH_SEARCHING else column_medians
         return replace(self, medians=medians_of(self.training_rows(), self.inputs))
 
-    def prepared(self) -> TrainingSet:
-        """Ready for fitting."""
-        return self.pinned().with_medians()
-
     def validating_on(self, month: date, medians: Medians) -> TrainingSet:
         """The set as it stood when ``month`` was the latest, given the medians of that time."""
         return replace(self, months={day: sizes for day, sizes in self.months.items() if day <= month}, medians=medians)
@@ -134,7 +131,7 @@ class TrainingSet:
 
 def fitting_set(features: DataFrame, labels: DataFrame) -> TrainingSet:
     """The leak-free training set, ready for fitting; an error unless it has rows on both sides."""
-    return TrainingSet.of(checkpoint(labelled_rows(features, labels))).require_both_sides().with_medians()
+    return TrainingSet.pinned(labelled_rows(features, labels)).require_both_sides().with_medians()
 
 
 def split_report(features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
-from creditloom.models import logistic, studies
+from creditloom.models import logistic, queries, studies
 from creditloom.models.estimators import fit_logistic, fit_logistic_folds
 from creditloom.models.training_set import TrainingSet, fitting_set
 
@@ -57,3 +57,19 @@ def test_odds_ratios_aggregate_the_moments_once(data, results_of):
     assert len(aggregates) == 1
     assert found["tenure"].std_value == pytest.approx(np.std(data.training_rows().toPandas().tenure, ddof=1))
     assert found["fe_1"].odds_ratio == 1
+
+
+@pytest.mark.parametrize("query", ["logreg_scaled_odds_ratios", "walk_forward_backtest", "feature_set_ablation"])
+def test_studies_count_their_months_without_joining_the_labels_again(spark, odd_dir, monkeypatch, capsys, query):
+    class Explained(Exception):
+        pass
+
+    def explain(labelled):
+        labelled.explain()
+        raise Explained
+
+    monkeypatch.setattr(TrainingSet, "of", explain)
+    with pytest.raises(Explained):
+        getattr(queries, query)(spark, odd_dir)
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "Join" not in plan
