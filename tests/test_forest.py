@@ -96,3 +96,14 @@ def test_the_search_grows_each_level_once_and_rates_every_depth(data, fitted, mo
     for depth, alone in ((1, fit_forest(data, max_depth=1, trees=20)), (4, fitted)):
         scored = alone.score_aligned(data.validation_rows()).toPandas()
         assert found[depth] == pytest.approx(pair_auc(scored.pd_score, scored.label_default))
+
+
+def test_the_rows_for_the_bin_borders_are_chosen_after_their_keys_are_hashed(data, monkeypatch, capsys):
+    frame_type = type(data.rows)
+    distinct = frame_type.distinct
+    monkeypatch.setattr(frame_type, "distinct", lambda rows: rows.explain() or distinct(rows))
+    monkeypatch.setattr(forest, "_BORDER_ROWS", 1_000)
+    examples = data.rows.selectExpr("xxhash64(loan_id, age) AS key", "array(age, tenure) AS values")
+    borders = forest._bin_borders(examples, 6_000)
+    assert "Filter" not in capsys.readouterr().out
+    assert np.array_equal(borders, forest._bin_borders(examples.where("pmod(key, 6) = 0"), 1))
