@@ -1,30 +1,46 @@
-"""Exact medians of a few huge groups of stored rows, without sorting or shuffling those rows.
+"""Exact medians of a few huge groups of stored rows, without shuffling those rows.
 
-Each pass counts the values below and inside a bracket around the middle, and a sketch of those inside
-gives a bracket two hundred times narrower. Once few enough are left, they are sorted and the middle is
-read off. The counts are exact, so the sketch decides only where to look. Three billion values take three passes.
+Each pass cuts a bracket around the middle into buckets and counts the values in each. The bucket that holds
+the middle is the next bracket. Buckets follow the 64 bits of a double, 16 at a time, so four passes are enough
+for any number and spread of values. Tasks count block by block, and only the counts are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloom.functions.names import array_of, quoted
 from creditloom.operators.reports import report_of
 
-# The most values of one group and column that a task sorts.
+# In a bracket with no more values than this, each distinct one is a bucket, which ends the search.
 SORTED_VALUES = 50_000
 
-# The steps into which a sketch cuts a bracket. It errs by a tenth of one, and the next bracket spans at most five.
-_STEPS = 1_000
-_SEARCH = "_position int, _size long, _candidates long, _low double, _high double"
+# The bits of a double that one pass settles, and the values that a task holds at once.
+_PASS_BITS, _BLOCK_VALUES = 16, 4_000_000
+
+_BUCKETS = {"search": "long", "bucket": "long", "size": "long", "least": "double", "greatest": "double"}
 
 # A cell is named by its group's keys, followed by its column.
 Cell = tuple
 
 
+class _Search(NamedTuple):
+    """A cell by the numbers of its group and column, and the ``candidates`` from ``low`` to ``high`` for its middle."""
+
+    group: int
+    position: int
+    candidates: int
+    low: float = -math.inf
+    high: float = math.inf
+
+
 def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> dict[Cell, tuple[int, int]]:
     """How many values and how many nulls each column has in each group. Groups with a null key are left out."""
     counts = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in columns)})")
@@ -43,22 +59,21 @@ def searched_medians(
 
     The columns hold finite doubles or null. ``rows`` is read once per pass, and must be the same each time.
     """
-    columns = list(dict.fromkeys(cell[-1] for cell in sizes))
-    schema = T.StructType([*(rows.schema[key] for key in by), *T.StructType.fromDDL(_SEARCH)])
-    whole_range = -float("inf"), float("inf")
-    searches = [(*keys, columns.index(name), size, size, *whole_range) for (*keys, name), size in sizes.items() if size]
-    medians = dict.fromkeys(sizes)
+    medians, cells = dict.fromkeys(sizes), [cell for cell, size in sizes.items() if size]
+    if not cells:
+        return medians
+    groups, columns = _numbered(cell[:-1] for cell in cells), _numbered(cell[-1] for cell in cells)
+    values = _with_group(rows, by, groups).select("_group", array_of(columns).cast("array<double>").alias("_values"))
+    searches = {cell: _Search(groups[cell[:-1]], columns[cell[-1]], sizes[cell]) for cell in cells}
     while searches:
-        values = rows.select(*by, F.posexplode(array_of(columns)).alias("_position", "_value"))
-        # One row per cell, so the groups and columns bound the broadcast.
-        brackets = F.broadcast(report_of(rows.sparkSession, searches, schema))
-        narrowed = _narrowed(values.join(brackets, [*by, "_position"]), by, sorted_values)
-        searches = []
-        for *keys, position, size, inside, is_exact, low, high in narrowed.collect():
-            if is_exact or low == high:
-                medians[(*keys, columns[position])] = low + (high - low) / 2
+        asked, searches = list(searches.items()), {}
+        narrowed = _narrowed(values, [search for _, search in asked], sorted_values)
+        for number, buckets, size, low, high in narrowed.collect():
+            cell, search = asked[number]
+            if buckets == 2 or low == high:
+                medians[cell] = low + (high - low) / 2
             else:
-                searches.append((*keys, position, size, min(inside, 5 * inside // _STEPS + 4), low, high))
+                searches[cell] = search._replace(candidates=size, low=low, high=high)
     return medians
 
 
@@ -68,29 +83,81 @@ def searched_column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str
     return {name: median for (name,), median in searched_medians(rows, [], sizes).items()}
 
 
-def _narrowed(values: DataFrame, by: Sequence[str], sorted_values: int) -> DataFrame:
-    """One pass: for each cell a value at or below its lower middle one, and one at or above its upper middle one."""
-    is_exact = f"_candidates <= {max(sorted_values, 4)}"
-    # One text is planned much faster than a thousand numbers.
-    steps = ",".join(str(step / _STEPS) for step in range(_STEPS + 1))
-    figures = (
-        "count_if(_value <= _low) AS _below",
-        "count_if(_is_inside) AS _inside",
-        f"sort_array(collect_list(_value) FILTER (WHERE _is_inside AND {is_exact})) AS _sorted",
-        f"percentile_approx(_value, split('{steps}', ',')::array<double>, {10 * _STEPS})"
-        f" FILTER (WHERE _is_inside AND NOT {is_exact}) AS _grid",
+def _numbered(items: Iterable) -> dict:
+    return {item: number for number, item in enumerate(dict.fromkeys(items))}
+
+
+def _with_group(rows: DataFrame, by: Sequence[str], groups: Mapping[tuple, int]) -> DataFrame:
+    """The rows of the given groups, each with its group's number."""
+    if not by:
+        return rows.withColumn("_group", F.lit(0))
+    schema = T.StructType([*(rows.schema[key] for key in by), T.StructField("_group", T.IntegerType())])
+    # One row per group, which bounds the broadcast.
+    numbers = report_of(rows.sparkSession, [(*keys, number) for keys, number in groups.items()], schema)
+    return rows.join(F.broadcast(numbers), list(by))
+
+
+def _narrowed(values: DataFrame, searches: Sequence[_Search], sorted_values: int) -> DataFrame:
+    """One pass: for each search, the number of buckets that hold its middle, their size, and two ascending values.
+
+    These are the ends of the one bucket or, if the middle falls between two buckets, the values on either side.
+    """
+    schema = ", ".join(map(" ".join, _BUCKETS.items()))
+    buckets = (
+        values.mapInArrow(partial(_task_buckets, searches, sorted_values), schema)
+        .groupBy("search", "bucket")
+        .agg(F.sum("size").alias("size"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    )
+    whole, ends = Window.partitionBy("search"), (F.max("least"), F.min("greatest"))
+    return (
+        buckets.withColumns({"upto": F.sum("size").over(whole.orderBy("bucket")), "total": F.sum("size").over(whole)})
+        .where("total BETWEEN 2 * (upto - size) AND 2 * upto")
+        .groupBy("search")
+        .agg(F.count("*"), F.sum("size"), F.least(*ends), F.greatest(*ends))
     )
 
-    def bound(rank: str, margin: int, edge: str) -> str:
-        place = f"({rank} - _below)"
-        return (
-            f"CASE WHEN {place} < 0 THEN _low WHEN {place} >= _inside THEN _high"
-            f" WHEN {is_exact} THEN get(_sorted, int({place}))"
-            f" ELSE coalesce(get(_grid, int(({place} + 1) * {_STEPS} DIV _inside) + {margin}), {edge}) END"
-        )
-
-    marked = values.withColumn("_is_inside", F.expr("_value > _low AND _value < _high"))
-    state = (F.any_value(name).alias(name) for name in ("_size", "_candidates", "_low", "_high"))
-    cells = marked.groupBy(*by, "_position").agg(*state, *map(F.expr, figures))
-    edges = bound("(_size - 1) DIV 2", -1, "_low"), bound("_size DIV 2", 2, "_high")
-    return cells.selectExpr(*map(quoted, by), "_position", "_size", "_inside", is_exact, *edges)
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    groups, values = [], []
+    for batch in filter(len, batches):
+        groups.append(batch["_group"].to_numpy())
+        values.append(batch["_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
+        if sum(part.size for part in values) >= _BLOCK_VALUES:
+            yield np.concatenate(groups), np.concatenate(values)
+            groups, values = [], []
+    if groups:
+        yield np.concatenate(groups), np.concatenate(values)
+
+
+def _task_buckets(
+    searches: Sequence[_Search], sorted_values: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for groups, values in _blocks(batches):
+        order = groups.argsort(kind="stable")
+        present, starts = np.unique(groups[order], return_index=True)
+        members, found = dict(zip(present.tolist(), np.split(order, starts[1:]))), []
+        for number, search in enumerate(searches):
+            own = values[members.get(search.group, []), search.position]
+            # Adding 0 turns -0 into 0, whose bits differ.
+            ascending = np.sort(own[~np.isnan(own)]) + 0.0
+            if ascending.size:
+                buckets = _bucket_numbers(ascending, search, sorted_values)
+                edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]])
+                first, last = edges[:-1], edges[1:] - 1
+                figures = buckets[first], np.diff(edges), ascending[first], ascending[last]
+                found.append((np.full(len(first), number), *figures))
+        if found:
+            yield pa.record_batch(dict(zip(_BUCKETS, map(np.concatenate, zip(*found)))))
+
+
+def _bucket_numbers(values: np.ndarray, search: _Search, sorted_values: int) -> np.ndarray:
+    """Numbers that rise with the values. Those below the bracket share one, and so do those above it."""
+    low, high = _ordered_bits(np.array([search.low, search.high])).tolist()
+    shift = max(0, (high - low).bit_length() - _PASS_BITS) if search.candidates > sorted_values else 0
+    outside = [values < search.low, values > search.high]
+    return np.select(outside, [(low >> shift) - 1, (high >> shift) + 1], _ordered_bits(values) >> shift)
+
+
+def _ordered_bits(values: np.ndarray) -> np.ndarray:
+    bits = values.view(np.int64)
+    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
