@@ -16,13 +16,9 @@ from creditloom.models.inputs import Medians, aligned, filled, model_inputs
 from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
 from creditloom.operators.median_search import searched_column_medians
-from creditloom.operators.quantiles import column_medians
 from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, LOAN_MONTH
 
-# With more training rows than this, shuffling their values costs more than reading them a few times.
-_ROWS_WORTH_SEARCHING = 20_000_000
-
 
 class ClassSizes(NamedTuple):
     """How many rows there are, and how many of them are defaults."""
@@ -111,8 +107,7 @@ class TrainingSet:
 
     def with_medians(self) -> TrainingSet:
         """Work out the exact training medians; validation rows have no say in them."""
-        medians_of = searched_column_medians if self.training_sizes.rows > _ROWS_WORTH_SEARCHING else column_medians
-        return replace(self, medians=medians_of(self.training_rows(), self.inputs))
+        return replace(self, medians=searched_column_medians(self.training_rows(), self.inputs))
 
     def validating_on(self, month: date, medians: Medians) -> TrainingSet:
         """The set as it stood when ``month`` was the latest, given the medians of that time."""

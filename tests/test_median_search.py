@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from creditloom.models.inputs import filled_month_by_month
+from creditloom.models.training_set import fitting_set
 from creditloom.operators import median_search
 from creditloom.operators.median_search import searched_medians
 from tests.support import frame
@@ -38,3 +39,10 @@ def test_months_are_filled_without_sorting_a_row_for_every_value(spark, passes,
     passes[0].explain()
     plan = capsys.readouterr().out
     assert "Generate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_training_medians_are_found_without_a_table_of_all_distinct_values(spark, passes):
+    month = "add_months(DATE '2023-01-01', int(id > 60000)) AS snapshot_date"
+    rows = spark.range(60_010).selectExpr("string(id) AS loan_id", month, "sqrt(id) AS age", "1 AS label_default")
+    assert fitting_set(rows, rows).medians == {"age": np.sqrt(30_000)}
+    assert len(passes) == 2
