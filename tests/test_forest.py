@@ -107,3 +107,38 @@ def test_the_rows_for_the_bin_borders_are_chosen_after_their_keys_are_hashed(dat
     borders = forest._bin_borders(examples, 6_000)
     assert "Filter" not in capsys.readouterr().out
     assert np.array_equal(borders, forest._bin_borders(examples.where("pmod(key, 6) = 0"), 1))
+
+
+@pytest.mark.parametrize("depth", [1, 7, 10])
+def test_a_pass_looks_up_only_the_tried_inputs_of_a_row_at_any_depth(monkeypatch, depth):
+    random, looked_up = np.random.default_rng(3), []
+
+    class Watched(np.ndarray):
+        def take(self, rows):
+            looked_up.append(len(rows))
+            return np.asarray(self).take(rows)
+
+    nodes, growing = np.zeros(2, forest._NODE), np.arange(2)
+    nodes["tree"] = growing
+    for _ in range(depth):
+        splits = dict.fromkeys(("gain", "share", "left_share", "right_share"), np.arange(len(growing)) % 7 < 6)
+        splits |= {"input": random.integers(9, size=len(growing)), "bin": random.integers(31, size=len(growing))}
+        first_new, nodes = len(nodes), forest._with_children(nodes, growing, splits, np.zeros((9, 31)))
+        growing = np.arange(first_new, len(nodes))
+    keys, codes = random.integers(1 << 64, size=1_003, dtype=np.uint64), random.integers(64, size=(9, 1_003))
+    tried, salts = random.random((len(growing), 9)).argsort()[:, :3], keys[:2] | np.uint64(1)
+
+    expected, counted_rows = np.zeros((len(growing), 3, 64), np.uint32), 0
+    for tree, salt in enumerate(salts):
+        for row, draws in zip(codes.T, forest._DRAWS[keys * salt >> 48]):
+            node = tree
+            while nodes["left"][node]:
+                node = nodes["left"][node] + (row[nodes["input"][node]] // 2 > nodes["bin"][node])
+            if draws and node >= first_new:
+                expected[node - first_new, range(3), row[tried[node - first_new]]] += draws
+                counted_rows += 1
+
+    monkeypatch.setattr(forest, "_blocks", lambda _: [(keys, codes.astype(np.uint8).view(Watched))])
+    found = forest._task_counts(forest._Pass(nodes, growing, tried, salts, np.ones(2), 1), [])
+    assert b"".join(batch["counts"][0].as_py() for batch in found) == expected.tobytes()
+    assert sum(looked_up) == 3 * counted_rows > 0
