@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
+from creditloom.operators.packed import PackedRows
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +68,14 @@ def newton_fits(examples: DataFrame, folds: Sequence[Fold], scaled: bool = False
     ``examples`` has ``values`` (an array), ``label`` and ``period``, from 0. If ``scaled``, the penalty is on the
     coefficients of the standardised inputs. The fits step together, so one reading of the rows serves them all.
     """
-    models = {}
+    packed, models = PackedRows.of(examples), {}
     for first in range(0, len(folds), _PASS_FITS):
         some = folds[first : first + _PASS_FITS]
-        penalties = _variances(examples, some) if scaled else [np.ones(len(fold.centres)) for fold in some]
+        penalties = _variances(packed, some) if scaled else [np.ones(len(fold.centres)) for fold in some]
         descents = {number: _descent(np.append(0.0, own)) for number, own in enumerate(penalties, first)}
         asked = {number: next(descent) for number, descent in descents.items()}
         while asked:
-            answers = _measured(examples, [(folds[number], measure) for number, measure in asked.items()])
+            answers = _measured(packed, [(folds[number], measure) for number, measure in asked.items()])
             for number, answer in zip(list(asked), answers):
                 try:
                     asked[number] = descents[number].send(answer)
@@ -119,7 +120,7 @@ def _newton_step(slopes: _Slopes) -> np.ndarray:
     return -scale * np.linalg.lstsq(slopes.hessian * np.outer(scale, scale), slopes.gradient * scale, rcond=1e-15)[0]
 
 
-def _variances(examples: DataFrame, folds: Sequence[Fold]) -> list[np.ndarray]:
+def _variances(examples: PackedRows, folds: Sequence[Fold]) -> list[np.ndarray]:
     """The sample variance of each gap-filled input in each fold, or 1 where the input is constant."""
     variances = []
     for figures, _ in _measured(examples, [(fold, _power_sums) for fold in folds]):
@@ -144,9 +145,9 @@ def _loss_sums(
     return sums, np.max(np.abs(design @ step) / (1 + np.abs(margin)))
 
 
-def _measured(examples: DataFrame, wanted: Sequence[tuple[Fold, _Measure]]) -> list[tuple[np.ndarray, float]]:
+def _measured(examples: PackedRows, wanted: Sequence[tuple[Fold, _Measure]]) -> list[tuple[np.ndarray, float]]:
     """One pass: each measure over all rows of its fold."""
-    by_task = examples.mapInArrow(partial(_task_sums, wanted), "fit long, cell long, sum double, peak double")
+    by_task = examples.map(partial(_task_sums, wanted), "fit long, cell long, sum double, peak double")
     cells = by_task.groupBy("fit", "cell").agg(F.sum("sum"), F.max("peak")).toArrow().sort_by("cell")
     fits, _, sums, peaks = (values.to_numpy() for values in cells.columns)
     return [(sums[fits == fit], peaks[fits == fit].max()) for fit in range(len(wanted))]

@@ -73,3 +73,17 @@ def test_studies_count_their_months_without_joining_the_labels_again(spark, odd_
         getattr(queries, query)(spark, odd_dir)
     plan = capsys.readouterr().out
     assert "ExistingRDD" in plan and "Join" not in plan
+
+
+def test_all_newton_steps_share_one_conversion_of_the_rows(spark, data):
+    converted = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            converted.add(len(batch))
+            yield batch
+
+    examples = data.rows.selectExpr("array(age) AS values", "label_default AS label", "0 AS period")
+    (model,) = logistic.newton_fits(examples.mapInArrow(counted, examples.schema), [logistic.Fold(1, [0.0], [1, 1])])
+    assert model.coefficients[0] > 0
+    assert converted.value == 3_000
