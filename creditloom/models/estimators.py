@@ -19,9 +19,6 @@ MAX_DEPTH = 8
 MIN_LEAF_ROWS = 50
 SEED = 42
 
-# One pass of the optimiser over fewer rows than this takes less time than starting a task.
-_ROWS_PER_GRADIENT_TASK = 20_000
-
 
 def ridge_logistic(total_weight: float, **settings) -> LogisticRegression:
     """Minimises the weighted sum of log losses plus half the sum of squared coefficients.
@@ -50,12 +47,8 @@ def fit_logistic_folds(folds: Sequence[TrainingSet], scaled: bool = False) -> li
     if not folds:
         return []
     longest = max(folds, key=lambda fold: len(fold.months))
-    examples = longest.training_rows().select(
-        array_of(longest.inputs).alias("values"), F.col(LABEL).alias("label"), longest.month_number().alias("period")
-    )
-    tasks = math.ceil(longest.training_sizes.rows / _ROWS_PER_GRADIENT_TASK)
     problems = [Fold(len(fold.months) - 1, _centres(fold), fold.training_sizes.weights) for fold in folds]
-    models = newton_fits(examples.coalesce(tasks), problems, scaled)
+    models = newton_fits(longest.examples(), problems, scaled)
     return [Scorer(model, fold.inputs, fold.medians, "logreg") for model, fold in zip(models, folds)]
 
 

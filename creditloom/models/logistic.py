@@ -62,13 +62,13 @@ class _Slopes(NamedTuple):
 _Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, float]]
 
 
-def newton_fits(examples: DataFrame, folds: Sequence[Fold], scaled: bool = False) -> list[LogisticModel]:
+def newton_fits(examples: DataFrame | PackedRows, folds: Sequence[Fold], scaled: bool = False) -> list[LogisticModel]:
     """For each fold, minimise the weighted log losses plus half the sum of squared coefficients.
 
     ``examples`` has ``values`` (an array), ``label`` and ``period``, from 0. If ``scaled``, the penalty is on the
     coefficients of the standardised inputs. The fits step together, so one reading of the rows serves them all.
     """
-    packed, models = PackedRows.of(examples), {}
+    packed, models = examples if isinstance(examples, PackedRows) else PackedRows.of(examples), {}
     for first in range(0, len(folds), _PASS_FITS):
         some = folds[first : first + _PASS_FITS]
         penalties = _variances(packed, some) if scaled else [np.ones(len(fold.centres)) for fold in some]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -15,10 +16,14 @@ from creditloom.functions.names import array_of
 from creditloom.models.inputs import Medians, aligned, filled, model_inputs
 from creditloom.operators.columns import require_columns
 from creditloom.operators.lineage import checkpoint
-from creditloom.operators.median_search import searched_column_medians
+from creditloom.operators.median_search import packed_medians
+from creditloom.operators.packed import PackedRows
 from creditloom.operators.skew import unbounded
 from creditloom.schemas import LABEL, LOAN_MONTH
 
+# One pass over fewer packed rows than this takes less time than starting a task.
+_ROWS_PER_TASK = 20_000
+
 
 class ClassSizes(NamedTuple):
     """How many rows there are, and how many of them are defaults."""
@@ -44,12 +49,13 @@ def labelled_rows(features: DataFrame, labels: DataFrame, inputs: Sequence[str]
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with the class sizes of each month; once prepared, also the training medians."""
+    """Labelled rows with the class sizes of each month; once prepared, also the training medians and examples."""
 
     rows: DataFrame
     inputs: tuple[str, ...]
     months: dict[date, ClassSizes]
     medians: Medians | None = None
+    packed: PackedRows | None = None
 
     @classmethod
     def of(cls, labelled: DataFrame) -> TrainingSet:
@@ -89,6 +95,14 @@ class TrainingSet:
     def training_rows(self) -> DataFrame:
         return self.rows.where(self.is_training())
 
+    def examples(self) -> PackedRows:
+        """The training rows as ``values``, ``label`` and ``period``, converted once for all passes over them."""
+        if self.packed is not None:
+            return self.packed
+        rows = self.training_rows().select(array_of(self.inputs), LABEL, self.month_number())
+        tasks = math.ceil(self.training_sizes.rows / _ROWS_PER_TASK)
+        return PackedRows.of(rows.toDF("values", "label", "period").coalesce(tasks))
+
     def validation_rows(self) -> DataFrame:
         return self.rows.where(F.col("snapshot_date") == F.lit(self.validation_date))
 
@@ -107,15 +121,19 @@ class TrainingSet:
 
     def with_medians(self) -> TrainingSet:
         """Work out the exact training medians; validation rows have no say in them."""
-        return replace(self, medians=searched_column_medians(self.training_rows(), self.inputs))
+        if not (self.inputs and self.training_sizes.rows):
+            return replace(self, medians=dict.fromkeys(self.inputs))
+        packed = self.examples()
+        return replace(self, medians=packed_medians(packed, self.inputs, self.training_sizes.rows), packed=packed)
 
     def validating_on(self, month: date, medians: Medians) -> TrainingSet:
         """The set as it stood when ``month`` was the latest, given the medians of that time."""
-        return replace(self, months={day: sizes for day, sizes in self.months.items() if day <= month}, medians=medians)
+        months = {day: sizes for day, sizes in self.months.items() if day <= month}
+        return TrainingSet(self.rows, self.inputs, months, medians)
 
     def with_inputs(self, inputs: Sequence[str]) -> TrainingSet:
         """The same prepared rows for a model that sees only some of the inputs."""
-        return replace(self, inputs=tuple(inputs), medians={name: self.medians[name] for name in inputs})
+        return TrainingSet(self.rows, tuple(inputs), self.months, {name: self.medians[name] for name in inputs})
 
     def matrix(self) -> DataFrame:
         """Every labelled row with its ``split``, its ``class_weight`` and its gap-filled ``features``."""

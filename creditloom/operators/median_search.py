@@ -6,7 +6,7 @@ for any number and spread of values. Tasks count block by block, and only the co
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloom.functions.names import array_of, quoted
+from creditloom.operators.packed import PackedRows
 from creditloom.operators.reports import report_of
 
 # In a bracket with no more values than this, each distinct one is a bucket, which ends the search.
@@ -30,6 +31,9 @@ _BUCKETS = {"search": "long", "bucket": "long", "size": "long", "least": "double
 # A cell is named by its group's keys, followed by its column.
 Cell = tuple
 
+# One pass over rows with ``values`` and, if there are several groups, ``group``; it is called like ``mapInArrow``.
+_Scan = Callable[[Callable, str], DataFrame]
+
 
 class _Search(NamedTuple):
     """A cell by the numbers of its group and column, and the ``candidates`` from ``low`` to ``high`` for its middle."""
@@ -63,11 +67,28 @@ def searched_medians(
     if not cells:
         return medians
     groups, columns = _numbered(cell[:-1] for cell in cells), _numbered(cell[-1] for cell in cells)
-    values = _with_group(rows, by, groups).select("_group", array_of(columns).cast("array<double>").alias("_values"))
+    values = _with_group(rows, by, groups).select("_group", array_of(columns).cast("array<double>"))
     searches = {cell: _Search(groups[cell[:-1]], columns[cell[-1]], sizes[cell]) for cell in cells}
+    return medians | _searched(values.toDF("group", "values").mapInArrow, searches, sorted_values)
+
+
+def searched_column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The median of each column over all rows; ``None`` for a column without values."""
+    sizes = {cell: size for cell, (size, _) in value_counts(rows, [], columns).items()}
+    return {name: median for (name,), median in searched_medians(rows, [], sizes).items()}
+
+
+def packed_medians(rows: PackedRows, names: Sequence[str], row_count: int) -> dict[str, float | None]:
+    """:func:`searched_column_medians` for rows whose array ``values`` has one entry for each of the ``names``."""
+    searches = {name: _Search(0, position, row_count) for position, name in enumerate(names)}
+    return _searched(rows.map, searches, SORTED_VALUES)
+
+
+def _searched(scan: _Scan, searches: Mapping[Cell | str, _Search], sorted_values: int) -> dict:
+    medians = dict.fromkeys(searches)
     while searches:
         asked, searches = list(searches.items()), {}
-        narrowed = _narrowed(values, [search for _, search in asked], sorted_values)
+        narrowed = _narrowed(scan, [search for _, search in asked], sorted_values)
         for number, buckets, size, low, high in narrowed.collect():
             cell, search = asked[number]
             if buckets == 2 or low == high:
@@ -77,12 +98,6 @@ def searched_medians(
     return medians
 
 
-def searched_column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column over all rows; ``None`` for a column without values."""
-    sizes = {cell: size for cell, (size, _) in value_counts(rows, [], columns).items()}
-    return {name: median for (name,), median in searched_medians(rows, [], sizes).items()}
-
-
 def _numbered(items: Iterable) -> dict:
     return {item: number for number, item in enumerate(dict.fromkeys(items))}
 
@@ -97,14 +112,14 @@ def _with_group(rows: DataFrame, by: Sequence[str], groups: Mapping[tuple, int])
     return rows.join(F.broadcast(numbers), list(by))
 
 
-def _narrowed(values: DataFrame, searches: Sequence[_Search], sorted_values: int) -> DataFrame:
+def _narrowed(scan: _Scan, searches: Sequence[_Search], sorted_values: int) -> DataFrame:
     """One pass: for each search, the number of buckets that hold its middle, their size, and two ascending values.
 
     These are the ends of the one bucket or, if the middle falls between two buckets, the values on either side.
     """
     schema = ", ".join(map(" ".join, _BUCKETS.items()))
     buckets = (
-        values.mapInArrow(partial(_task_buckets, searches, sorted_values), schema)
+        scan(partial(_task_buckets, searches, sorted_values), schema)
         .groupBy("search", "bucket")
         .agg(F.sum("size").alias("size"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
     )
@@ -120,8 +135,8 @@ def _narrowed(values: DataFrame, searches: Sequence[_Search], sorted_values: int
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     groups, values = [], []
     for batch in filter(len, batches):
-        groups.append(batch["_group"].to_numpy())
-        values.append(batch["_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
+        groups.append(batch["group"].to_numpy() if "group" in batch.column_names else np.zeros(len(batch), np.int32))
+        values.append(batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
         if sum(part.size for part in values) >= _BLOCK_VALUES:
             yield np.concatenate(groups), np.concatenate(values)
             groups, values = [], []

@@ -87,3 +87,24 @@ def test_all_newton_steps_share_one_conversion_of_the_rows(spark, data):
     (model,) = logistic.newton_fits(examples.mapInArrow(counted, examples.schema), [logistic.Fold(1, [0.0], [1, 1])])
     assert model.coefficients[0] > 0
     assert converted.value == 3_000
+
+
+def test_the_medians_and_the_logistic_regression_share_one_reading_of_the_rows(spark, data):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = TrainingSet(data.rows.mapInArrow(counted, data.rows.schema), data.inputs, data.months).with_medians()
+    assert fit_logistic(watched).model.coefficients[0] > 0
+    assert read.value == 3_000
+    exact = data.training_rows().toPandas()[list(data.inputs)].median()
+    assert watched.medians == pytest.approx(exact.to_dict(), rel=1e-14)
+
+
+def test_a_narrowed_set_finds_the_medians_of_its_own_rows_and_inputs(data):
+    earlier = data.validating_on(list(data.months)[2], {}).with_medians()
+    assert earlier.medians["age"] == pytest.approx(earlier.training_rows().toPandas().age.median(), rel=1e-14)
+    assert data.with_inputs(["fe_1"]).with_medians().medians == {"fe_1": 0.1}
